@@ -64,7 +64,7 @@ def date_from_parts(year: Column | str, month: Column | str, day: Column | str)
         F.lpad(m.cast("string"), 2, "0"),
         F.lpad(d.cast("string"), 2, "0"),
     )
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def month_key(year: Column | str, month: Column | str) -> Column:

@@ -17,6 +17,7 @@ from tidewire.operators import questions as Q
 from tidewire.operators import reports as R
 from tidewire.operators.mentions import FIRST_YEAR, enrich_mentions, weighted_enrichment
 from tidewire.session import input_table, new_run_id, store_root
+from tidewire.sources.lookups import country_outlines
 from tidewire.sources.tables import (
     append_table,
     load_partitions,
@@ -328,6 +329,11 @@ def bucket_distribution(spark: SparkSession, data_dir: str, buckets: int = 4) ->
     return R.bucket_counts(weighted_enrichment(m, e, columns=[]), "EventId", buckets)
 
 
+def country_outline_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's first outer outline ring as longitude and latitude arrays, by location code."""
+    return country_outlines(input_table(spark, data_dir, "country_outlines"), input_table(spark, data_dir, "countries"))
+
+
 # --- serving store -----------------------------------------------------------------
 
 

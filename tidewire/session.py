@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,22 @@ from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    Only a local-mode session without one gets a fresh scratch folder on its
+    own machine; on a cluster the setting is required.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is the shared folder.
+        scratch = tempfile.mkdtemp(prefix="tidewire-")
+        spark.sparkContext.setCheckpointDir(scratch)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder every executor can reach"

@@ -9,11 +9,6 @@ archive is never split; parallelism comes from many archives at once.
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -27,15 +22,6 @@ LINE_SCHEMA = StructType(
     ]
 )
 
-_ARROW_LINE_SCHEMA = pa.schema(
-    [
-        pa.field("path", pa.string(), False),
-        pa.field("entry", pa.string(), False),
-        pa.field("line_number", pa.int32(), False),
-        pa.field("line", pa.string(), False),
-    ]
-)
-
 # Lines per emitted Arrow batch.
 BATCH_LINES = 8192
 
@@ -45,57 +31,75 @@ def read_archives(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").load(pattern)
 
 
-def _entry_lines(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[str]:
-    """Lines of one entry: split at ``\\n`` only, UTF-8, break removed, nothing else trimmed."""
-    with archive.open(info) as raw:
-        text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
-        for line in text:
-            yield line[:-1] if line.endswith("\n") else line
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    paths: list[str] = []
-    entries: list[str] = []
-    numbers: list[int] = []
-    lines: list[str] = []
-
-    def flush() -> pa.RecordBatch:
-        out = pa.RecordBatch.from_arrays(
-            [
-                pa.array(paths, pa.string()),
-                pa.array(entries, pa.string()),
-                pa.array(numbers, pa.int32()),
-                pa.array(lines, pa.string()),
-            ],
-            schema=_ARROW_LINE_SCHEMA,
-        )
-        paths.clear()
-        entries.clear()
-        numbers.clear()
-        lines.clear()
-        return out
-
-    for batch in batches:
-        path_col = batch.column(batch.schema.get_field_index("path"))
-        content_col = batch.column(batch.schema.get_field_index("content"))
-        for i in range(batch.num_rows):
-            content = content_col[i]
-            if not content.is_valid:
-                continue
-            path = path_col[i].as_py()
-            with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as archive:
-                for info in archive.infolist():
-                    if info.is_dir():
-                        continue
-                    for number, line in enumerate(_entry_lines(archive, info), start=1):
-                        paths.append(path)
-                        entries.append(info.filename)
-                        numbers.append(number)
-                        lines.append(line)
-                        if len(lines) >= BATCH_LINES:
-                            yield flush()
-    if lines:
-        yield flush()
+def _unpacker(batch_lines: int):
+    """Builds the per-partition unpacking function.
+
+    It is a closure so that it is shipped to executors by value: the
+    executors need pyarrow but not this package.
+    """
+    import io
+    import zipfile
+
+    import pyarrow as pa
+
+    schema = pa.schema(
+        [
+            pa.field("path", pa.string(), False),
+            pa.field("entry", pa.string(), False),
+            pa.field("line_number", pa.int32(), False),
+            pa.field("line", pa.string(), False),
+        ]
+    )
+
+    def entry_lines(archive, info):
+        # Lines split at "\n" only, decoded as UTF-8, break removed, nothing else trimmed.
+        with archive.open(info) as raw:
+            text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
+            for line in text:
+                yield line[:-1] if line.endswith("\n") else line
+
+    def unpack(batches):
+        paths, entries, numbers, lines = [], [], [], []
+
+        def flush():
+            out = pa.RecordBatch.from_arrays(
+                [
+                    pa.array(paths, pa.string()),
+                    pa.array(entries, pa.string()),
+                    pa.array(numbers, pa.int32()),
+                    pa.array(lines, pa.string()),
+                ],
+                schema=schema,
+            )
+            paths.clear()
+            entries.clear()
+            numbers.clear()
+            lines.clear()
+            return out
+
+        for batch in batches:
+            path_col = batch.column(batch.schema.get_field_index("path"))
+            content_col = batch.column(batch.schema.get_field_index("content"))
+            for i in range(batch.num_rows):
+                content = content_col[i]
+                if not content.is_valid:
+                    continue
+                path = path_col[i].as_py()
+                with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as archive:
+                    for info in archive.infolist():
+                        if info.is_dir():
+                            continue
+                        for number, line in enumerate(entry_lines(archive, info), start=1):
+                            paths.append(path)
+                            entries.append(info.filename)
+                            numbers.append(number)
+                            lines.append(line)
+                            if len(lines) >= batch_lines:
+                                yield flush()
+        if lines:
+            yield flush()
+
+    return unpack
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
@@ -105,7 +109,7 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     Lines end at ``\\n`` only; a final line break adds no line; an empty entry
     gives no rows; text is kept exactly (tabs, quotes, spaces).
     """
-    return archives.select("path", "content").mapInArrow(_unpack, LINE_SCHEMA)
+    return archives.select("path", "content").mapInArrow(_unpacker(BATCH_LINES), LINE_SCHEMA)
 
 
 def file_name(path_col: str = "path"):

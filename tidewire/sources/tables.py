@@ -109,7 +109,7 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
 _LOADS = "_loads"
 
 
-def load_partitions(df: DataFrame, root: str, partition_by: list[str], fmt: str = "parquet") -> list[str]:
+def load_partitions(df: DataFrame, root: str, partition_by: list[str], fmt: str = "parquet") -> str:
     """Stores ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
 
     The rows are written once, to a fresh folder ``<root>/load=<run id>``.  The
@@ -117,7 +117,8 @@ def load_partitions(df: DataFrame, root: str, partition_by: list[str], fmt: str
     example one feed and month) to that run; partitions of earlier runs that
     this run did not write stay current.  Rerunning a month after a stop
     therefore leaves exactly one copy of it, and nothing is ever rewritten in
-    place.  Returns the partition paths now served from this run.
+    place.  Returns the folder of this load (readable on its own, with the
+    partition columns).
     """
     spark = df.sparkSession
     run = f"load={new_run_id()}"
@@ -134,7 +135,7 @@ def load_partitions(df: DataFrame, root: str, partition_by: list[str], fmt: str
     for part in written:
         current[part] = run
     _commit(spark, f"{root}/{_LOADS}", json.dumps(current, sort_keys=True))
-    return written
+    return f"{root}/{run}"
 
 
 def _read_manifest(spark: SparkSession, root: str) -> dict[str, str]:
@@ -202,3 +203,61 @@ def write_clustered(
     writer.parquet(f"{target}/{version}")
     _commit(spark, f"{target}/{_POINTER}", version)
     return f"{target}/{version}"
+
+
+_BATCHES = "_batches"
+
+
+def commit_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None, fmt: str = "parquet") -> bool:
+    """Adds one streaming micro-batch to the table at ``root`` exactly once.
+
+    If ``batch_id`` is already committed (a replay after a restart) nothing is
+    written and False is returned.  Otherwise the rows go to a fresh folder
+    and a commit file named by the batch id makes them visible.
+    """
+    spark = df.sparkSession
+    fs, _, jvm = _fs(spark, root)
+    marker = jvm.org.apache.hadoop.fs.Path(f"{root}/{_BATCHES}/{batch_id:020d}")
+    if fs.exists(marker):
+        return False
+    attempt = f"attempt={new_run_id()}"
+    writer = df.write.format(fmt).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(f"{root}/{attempt}")
+    out = fs.create(marker, False)
+    out.write(bytearray(attempt.encode("utf-8")))
+    out.close()
+    return True
+
+
+def read_batches(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
+    """All committed micro-batches of a table written by :func:`commit_batch` (None when there are none)."""
+    fs, target, jvm = _fs(spark, f"{root}/{_BATCHES}")
+    if not fs.exists(target):
+        return None
+    attempts = []
+    for st in fs.listStatus(target):
+        stream = fs.open(st.getPath())
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        attempts.append(reader.readLine())
+        reader.close()
+    if not attempts:
+        return None
+    reader = spark.read.format(fmt).option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load([f"{root}/{a}" for a in sorted(attempts)]).drop("attempt")
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts for ``path``.
+
+    The source watches folders; a single file is given as a one-name glob
+    of its folder, so it is read as one new file.
+    """
+    fs, target, _ = _fs(spark, path)
+    if fs.exists(target) and fs.getFileStatus(target).isFile():
+        parent, _, name = path.rstrip("/").rpartition("/")
+        return f"{parent}/{{{name}}}"
+    return path
