@@ -179,12 +179,12 @@ def dashboard_export(counts: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-# CSV options that keep text exactly: no trimming, empty text quoted, null left empty.
+# CSV options that keep text exactly: no trimming, empty text quoted, null written as \N.
 _CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
     "quoteAll": "false",
     "escape": '"',
@@ -250,7 +250,8 @@ def divisiveness_map(totals: DataFrame, countries: DataFrame, bins: int = 5) ->
     elif hi == lo:
         binned = F.when(t.isNotNull(), F.lit(0))
     else:
-        binned = F.least(F.floor(F.lit(float(bins)) * (t - F.lit(lo)) / F.lit(hi - lo)), F.lit(bins - 1)).cast("int")
+        scaled = F.floor(F.lit(float(bins)) * (t - F.lit(lo)) / F.lit(hi - lo))
+        binned = F.when(t.isNotNull(), F.least(scaled, F.lit(bins - 1))).cast("int")
     names = checked_broadcast(countries.select(F.col("FIPS").alias(LOCATION), "SHORT_NAME"), LOOKUP_ROWS)
     return totals.withColumn("bin", binned).join(names, LOCATION).select(LOCATION, "SHORT_NAME", "totalGoldstein", "bin")
 
