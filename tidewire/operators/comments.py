@@ -89,23 +89,13 @@ _STATE = (
 )
 
 
-def apply_changes(movies: DataFrame, comments: DataFrame, changes: DataFrame) -> ChangeResult:
-    """Applies comment inserts and deletes in order of ``changed_at``, then ``change_id``.
+_EFFECTS = "array<struct<change_id:bigint,outcome:string,movie_id:string,delta:int>>"
 
-    An insert is accepted when its movie exists and no current comment has
-    its id; a delete removes the current comment with that id and movie, if
-    any.  Each comment id's changes only touch that id, so they are gathered
-    per id (a handful of rows: the changes to one comment) and folded in
-    order with Spark's ``aggregate`` higher-order function, JVM-side.
 
-    Counters move only for accepted inserts and effective deletes, so a
-    replayed batch changes nothing.  A movie with no effective change keeps
-    its stored counter and array; others get ``stored (null as 0) + inserts -
-    deletes`` and their ten newest comments after the batch.
-    """
-    current = current_comments(comments)
+def _change_lists(movies: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per comment id, its changes sorted by (changed_at, change_id), each marked with whether its movie exists."""
     known = movies.select(F.col("_id").alias("movie_id"), F.lit(True).alias("known"))
-    ops = (
+    return (
         changes.join(known, "movie_id", "left")
         .select(
             F.col("comment_id").alias("_id"),
@@ -124,97 +114,108 @@ def apply_changes(movies: DataFrame, comments: DataFrame, changes: DataFrame) ->
         .groupBy("_id")
         .agg(F.sort_array(F.collect_list("op")).alias("ops"))
     )
-    touched = ops.join(current, "_id", "left")
+
+
+def _step(acc, op):
+    """One change applied to one comment's state (present or not, its fields, the effects so far)."""
+    insert_ok = (op["op"] == "insert") & ~acc["present"] & op["known"]
+    delete_ok = (op["op"] == "delete") & acc["present"] & (acc["movie_id"] == op["movie_id"])
+    outcome = (
+        F.when(insert_ok, F.lit("inserted"))
+        .when(delete_ok, F.lit("deleted"))
+        .when((op["op"] == "insert") & ~op["known"], F.lit("unknown_movie"))
+        .when(op["op"] == "insert", F.lit("already_present"))
+        .otherwise(F.lit("not_found"))
+    )
+    effect = F.struct(
+        op["change_id"].alias("change_id"),
+        outcome.alias("outcome"),
+        F.when(delete_ok, acc["movie_id"]).otherwise(op["movie_id"]).alias("movie_id"),
+        F.when(insert_ok, F.lit(1)).when(delete_ok, F.lit(-1)).otherwise(F.lit(0)).alias("delta"),
+    )
+    effects = F.concat(acc["effects"], F.array(effect))
+    src = {f: F.when(insert_ok, op[f]).otherwise(acc[f]) for f in ("name", "email", "movie_id", "text", "date")}
+    return F.struct(
+        (insert_ok | (acc["present"] & ~delete_ok)).alias("present"),
+        acc["_id"].alias("_id"),
+        *[src[f].alias(f) for f in ("name", "email", "movie_id", "text", "date")],
+        effects.alias("effects"),
+    ).cast(_STATE)
+
+
+def fold_changes(movies: DataFrame, comments: DataFrame, changes: DataFrame) -> DataFrame:
+    """The state of every comment id after a batch: present, its fields, and the effects of its changes.
+
+    The current comments (one per id) are full-joined with the per-id change
+    lists; both sides are partitioned by comment id, so the join adds no
+    shuffle of its own.  Ids without changes pass through unchanged; ids with
+    changes are folded in order of ``changed_at``, then ``change_id``, with
+    Spark's ``aggregate`` higher-order function.  Each change only touches its
+    own comment id, so the fold never needs another id's state; the gathered
+    list is as long as the number of changes to one comment.
+    """
+    current = current_comments(comments).withColumn("_current", F.lit(True))
+    ops = _change_lists(movies, changes)
+    joined = current.join(ops, "_id", "full")
     start = F.struct(
-        F.col("movie_id").isNotNull().alias("present"),
+        F.coalesce(F.col("_current"), F.lit(False)).alias("present"),
         F.col("_id"),
         F.col("name"),
         F.col("email"),
         F.col("movie_id"),
         F.col("text"),
         F.col("date").cast("timestamp_ntz").alias("date"),
-        F.array().cast("array<struct<change_id:bigint,outcome:string,movie_id:string,delta:int>>").alias("effects"),
+        F.array().cast(_EFFECTS).alias("effects"),
     ).cast(_STATE)
+    state = F.when(F.col("ops").isNull(), start).otherwise(F.aggregate("ops", start, _step))
+    return joined.select(state.alias("s")).select("s.*")
 
-    def step(acc, op):
-        insert_ok = (op["op"] == "insert") & ~acc["present"] & op["known"]
-        delete_ok = (op["op"] == "delete") & acc["present"] & (acc["movie_id"] == op["movie_id"])
-        outcome = (
-            F.when(insert_ok, F.lit("inserted"))
-            .when(delete_ok, F.lit("deleted"))
-            .when((op["op"] == "insert") & ~op["known"], F.lit("unknown_movie"))
-            .when(op["op"] == "insert", F.lit("already_present"))
-            .otherwise(F.lit("not_found"))
-        )
-        effect = F.struct(
-            op["change_id"].alias("change_id"),
-            outcome.alias("outcome"),
-            F.when(delete_ok, acc["movie_id"]).otherwise(op["movie_id"]).alias("movie_id"),
-            F.when(insert_ok, F.lit(1)).when(delete_ok, F.lit(-1)).otherwise(F.lit(0)).alias("delta"),
-        )
-        effects = F.concat(acc["effects"], F.array(effect))
-        return F.when(
-            insert_ok,
-            F.struct(
-                F.lit(True).alias("present"),
-                acc["_id"].alias("_id"),
-                op["name"].alias("name"),
-                op["email"].alias("email"),
-                op["movie_id"].alias("movie_id"),
-                op["text"].alias("text"),
-                op["date"].alias("date"),
-                effects.alias("effects"),
-            ),
-        ).otherwise(
-            F.struct(
-                (acc["present"] & ~delete_ok).alias("present"),
-                acc["_id"].alias("_id"),
-                acc["name"].alias("name"),
-                acc["email"].alias("email"),
-                acc["movie_id"].alias("movie_id"),
-                acc["text"].alias("text"),
-                acc["date"].alias("date"),
-                effects.alias("effects"),
-            )
-        ).cast(_STATE)
-
-    folded = touched.select("_id", F.aggregate("ops", start, step).alias("s"))
-    finals = folded.select("s.*")
-    report = finals.select(F.col("_id").alias("comment_id"), F.explode("effects").alias("e")).select(
-        "e.change_id", "comment_id", "e.outcome", "e.movie_id", "e.delta"
-    )
-    kept = finals.where(F.col("present")).select(*COMMENT_FIELDS)
-    next_comments = current.join(finals.select("_id"), "_id", "left_anti").unionByName(kept)
 
+def outcome_of(folded: DataFrame, movies: DataFrame) -> ChangeResult:
+    """The next comment table, movie snapshot and change report from :func:`fold_changes` output."""
+    report = folded.where(F.size("effects") > 0).select(
+        F.col("_id").alias("comment_id"), F.explode("effects").alias("e")
+    ).select("e.change_id", "comment_id", "e.outcome", "e.movie_id", "e.delta")
+    next_comments = folded.where(F.col("present")).select(*COMMENT_FIELDS)
     per_movie = (
         report.where(F.col("delta") != 0)
-        .groupBy("movie_id")
+        .groupBy(F.col("movie_id").alias("_id"))
         .agg(F.sum("delta").alias("delta"))
-        .withColumnRenamed("movie_id", "_id")
     )
-    changed = per_movie.select("_id")
-    fresh = latest_per_parent(next_comments.join(changed.withColumnRenamed("_id", "movie_id"), "movie_id", "left_semi"))
-    fresh = fresh.withColumnRenamed("movie_id", "_id").withColumnRenamed("comments", "fresh")
+    changed = per_movie.select(F.col("_id").alias("movie_id"))
+    fresh = latest_per_parent(next_comments.join(changed, "movie_id", "left_semi"))
+    fresh = fresh.select(F.col("movie_id").alias("_id"), F.col("comments").alias("fresh"))
     updated = movies.join(per_movie, "_id", "left").join(fresh, "_id", "left")
     element = movies.schema["comments"].dataType
     is_changed = F.col("delta").isNotNull()
-    next_movies = updated.select(
-        *[
-            (
+    columns = []
+    for c in movies.columns:
+        if c == "num_comments":
+            value = (
                 F.when(is_changed, (F.coalesce(F.col("num_comments"), F.lit(0)) + F.col("delta")).cast("int"))
                 .otherwise(F.col("num_comments"))
-                .alias("num_comments")
-                if c == "num_comments"
-                else F.when(is_changed, F.coalesce(F.col("fresh"), F.array()).cast(element))
-                .otherwise(F.col("comments"))
-                .alias("comments")
-                if c == "comments"
-                else F.col(c)
             )
-            for c in movies.columns
-        ]
-    )
-    return ChangeResult(next_movies, next_comments, report)
+        elif c == "comments":
+            value = F.when(is_changed, F.coalesce(F.col("fresh"), F.array()).cast(element)).otherwise(F.col("comments"))
+        else:
+            value = F.col(c)
+        columns.append(value.alias(c))
+    return ChangeResult(updated.select(*columns), next_comments, report)
+
+
+def apply_changes(movies: DataFrame, comments: DataFrame, changes: DataFrame) -> ChangeResult:
+    """Applies comment inserts and deletes in order of ``changed_at``, then ``change_id``.
+
+    An insert is accepted when its movie exists and no current comment has
+    its id; a delete removes the current comment with that id and movie, if
+    any.  Counters move only for accepted inserts and effective deletes, so a
+    replayed batch changes nothing.  A movie with no effective change keeps
+    its stored counter and array; others get ``stored (null as 0) + inserts -
+    deletes`` and their ten newest comments after the batch.  Lazy: callers
+    writing several outputs should store :func:`fold_changes` once and call
+    :func:`outcome_of` on the stored rows, as the jobs do.
+    """
+    return outcome_of(fold_changes(movies, comments, changes), movies)
 
 
 def reconcile(movies: DataFrame, comments: DataFrame, n: int = EMBEDDED) -> DataFrame:

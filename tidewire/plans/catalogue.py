@@ -167,17 +167,28 @@ def derive_comment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- comment changes ---------------------------------------------------------------
 
 
+def apply_batch(movies: DataFrame, comments: DataFrame, changes: DataFrame, root: str) -> DataFrame:
+    """Applies one batch of changes and writes its outputs under ``root``; returns the next movie rows.
+
+    The folded comment state is stored once (``state``); the next comment
+    table (``comments``), the change report (``report``) and the next movie
+    snapshot (``movies``) are then derived from the stored state, each
+    written as a new version.
+    """
+    spark = movies.sparkSession
+    state = spark.read.parquet(publish_table(C.fold_changes(movies, comments, changes), f"{root}/state"))
+    result = C.outcome_of(state, movies)
+    publish_table(result.comments, f"{root}/comments")
+    publish_table(result.report, f"{root}/report")
+    return spark.read.parquet(publish_table(result.movies, f"{root}/movies"))
+
+
 def _apply(spark: SparkSession, data_dir: str, ops: list[str], store: str | None, label: str) -> DataFrame:
     root = f"{_store(spark, data_dir, store)}/comments/{label}"
     movies = _movies(spark, data_dir)
     comments = input_table(spark, data_dir, "movie_comments")
     changes = input_table(spark, data_dir, "comment_changes").where(F.col("op").isin(*ops))
-    result = C.apply_changes(movies, comments, changes)
-    comments_path = publish_table(result.comments, f"{root}/comments")
-    publish_table(result.report, f"{root}/report")
-    movies_path = publish_table(result.movies, f"{root}/movies")
-    _ = comments_path
-    return spark.read.parquet(movies_path).select("_id", "num_comments", "comments")
+    return apply_batch(movies, comments, changes, root).select("_id", "num_comments", "comments")
 
 
 def apply_comment_changes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

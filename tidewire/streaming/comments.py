@@ -3,7 +3,7 @@
 ``comment_changes`` is read as a file stream.  Each micro-batch is added
 exactly once to a change log (keyed by batch id), and the next comment table
 and movie snapshot are then rebuilt from the starting snapshot and the whole
-log with :func:`tidewire.operators.comments.apply_changes`.  Changes
+log with :func:`tidewire.plans.catalogue.apply_batch`.  Changes
 therefore take effect in order of ``changed_at`` and ``change_id`` whatever
 order they arrive in, and a restart resumes from the last committed batch.
 """
@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewire.operators.comments import apply_changes
+from tidewire.plans.catalogue import apply_batch
 from tidewire.session import store_root
-from tidewire.sources.tables import commit_batch, path_exists, publish_table, read_batches, read_published, stream_path
+from tidewire.sources.tables import commit_batch, path_exists, read_batches, read_published, stream_path
 
 
 def stream_comment_changes(spark: SparkSession, data_dir: str, store: str | None = None, files_per_batch: int = 1) -> DataFrame:
@@ -28,10 +28,7 @@ def stream_comment_changes(spark: SparkSession, data_dir: str, store: str | None
     def apply(batch: DataFrame, batch_id: int) -> None:
         commit_batch(batch, f"{root}/log", batch_id)
         log = read_batches(spark, f"{root}/log", schema)
-        result = apply_changes(movies, comments, log)
-        publish_table(result.comments, f"{root}/comments")
-        publish_table(result.report, f"{root}/report")
-        publish_table(result.movies, f"{root}/movies")
+        apply_batch(movies, comments, log, root)
 
     query = (
         spark.readStream.schema(schema)
