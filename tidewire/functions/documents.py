@@ -56,6 +56,11 @@ def thousands(c: Column | str) -> Column:
     return F.when(F.coalesce(text.rlike(r"^[0-9]+$"), F.lit(False)), F.format_number(text.cast("decimal(38,0)"), 0))
 
 
+def comment_date_text(ts: Column | str) -> Column:
+    """A comment date as shown on movie pages, such as ``Monday, 01/07/19``."""
+    return F.date_format(_col(ts), "EEEE, MM/dd/yy")
+
+
 _EPOCH = datetime.datetime(1970, 1, 1)
 
 

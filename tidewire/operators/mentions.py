@@ -148,3 +148,18 @@ def weighted_enrichment(
     cols = EVENT_COLUMNS if columns is None else columns
     ev = events.where(F.col("Year") >= year).select("EventId", *cols)
     return mention_summary(mentions, year).join(ev, "EventId", "left")
+
+
+def all_events(english: DataFrame, translated: DataFrame) -> DataFrame:
+    """Both event feeds as one table, keeping duplicates (an id in both feeds stays twice)."""
+    return english.unionByName(translated)
+
+
+def all_mentions(english: DataFrame, translated: DataFrame) -> DataFrame:
+    """Both mention feeds as one table; the English feed's missing translation columns become null."""
+    return english.unionByName(translated, allowMissingColumns=True)
+
+
+def where_tone(df: DataFrame, sign: int, column: str = "AvgTone") -> DataFrame:
+    """Rows with strictly positive (``sign > 0``) or strictly negative tone; zero and null are neither."""
+    return df.where(F.col(column) > 0 if sign > 0 else F.col(column) < 0)

@@ -107,6 +107,15 @@ def project(df: DataFrame, fields: list[str], keep_id: bool = True) -> DataFrame
     return df.select(*[F.col(c) if c in present else F.lit(None).alias(c) for c in cols])
 
 
+def sort_rows(df: DataFrame, fields: list[str], descending: list[bool] | None = None, key: str = "_id") -> DataFrame:
+    """Sorts by plain or nested fields (nulls first ascending, last descending), ending with the unique ``key``."""
+    desc = descending or [False] * len(fields)
+    order = [F.col(f).desc() if d else F.col(f).asc() for f, d in zip(fields, desc)]
+    if key not in fields:
+        order.append(F.col(key).asc())
+    return df.orderBy(*order)
+
+
 # --- aggregates -------------------------------------------------------------------
 
 

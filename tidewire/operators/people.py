@@ -97,6 +97,12 @@ def parse_people(lines: DataFrame, column: str = "line") -> DataFrame:
     )
 
 
+def where_type(df: DataFrame, column: str, path: str, type_name: str) -> DataFrame:
+    """Rows whose JSON text ``column`` holds a value of ``type_name`` (``STRING``, ``OBJECT``, ...) at ``path``."""
+    value = F.try_variant_get(F.try_parse_json(F.col(column)), path, "variant")
+    return df.where(F.coalesce(F.schema_of_variant(value).startswith(type_name), F.lit(False)))
+
+
 PEOPLE_COLUMNS = ["_id", "name", "tags", "birthday_kind", "birthday_date", "birthday_text"]
 
 

@@ -283,3 +283,10 @@ def bucket_counts(weighted: DataFrame, key: str, buckets: int) -> DataFrame:
     """Rows per hash bucket of ``key`` (``pmod(xxhash64(key), buckets)``), weighted by ``n``."""
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     return weighted.groupBy(bucket.alias("bucket")).agg(F.sum("n").cast("bigint").alias("rows"))
+
+
+def relation_for_month(scores: DataFrame, a: str, b: str, month_key: int) -> DataFrame:
+    """Both directions of a location pair in one month (yyyyMM): the a-to-b and b-to-a rows, if present."""
+    a1, a2 = F.col("Actor1Geo_CountryCode"), F.col("Actor2Geo_CountryCode")
+    pair = ((a1 == a) & (a2 == b)) | ((a1 == b) & (a2 == a))
+    return scores.where(pair & (F.col("MonthYear") == month_key))
