@@ -148,12 +148,16 @@ def approx_daily_events(
 ) -> DataFrame:
     """Approximate distinct events per mention date, location and language (HyperLogLog++).
 
-    Same groups as :func:`mention_counts`.  Sketches are built map-side and
-    merged, so no group's event ids are ever gathered in one place; ``rsd`` is
-    the sketch's relative standard deviation.
+    Same groups as :func:`mention_counts`.  Mentions are first reduced to
+    distinct (event, date, language) on the map side, so an event cited by a
+    large share of all mentions reaches the location join as a few rows; the
+    sketches are then built per task and merged, so no group's event ids are
+    gathered in one place.  ``rsd`` is the sketch's relative standard deviation.
     """
-    m = mentions_since(mentions, year).select(
-        "EventId", F.col("MentionTimeDate").alias("mention_date"), LANGUAGE
+    m = (
+        mentions_since(mentions, year)
+        .select("EventId", F.col("MentionTimeDate").alias("mention_date"), LANGUAGE)
+        .distinct()
     )
     located = m.join(event_locations(events, year), "EventId", "left")
     return located.groupBy("mention_date", LOCATION, LANGUAGE).agg(
