@@ -68,27 +68,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(target))
 
 
-def publish_table(df: DataFrame, target: str, fmt: str = "parquet") -> str:
+def publish_table(df: DataFrame, target: str, fmt: str = "parquet", tag: str | None = None) -> str:
     """Replaces the result table ``target`` with ``df`` and returns the folder holding it.
 
     The rows go to ``<target>/v=<run id>``, then a commit file in
-    ``<target>/_commits`` names that folder.  Readers resolve the pointer with
-    :func:`read_published`.  Older versions are left in place for readers
-    still using them.
+    ``<target>/_commits`` names that folder (and ``tag``, a short note such as
+    the stream batch that produced it).  Readers resolve the newest commit
+    with :func:`read_published`.  Older versions are left in place for
+    readers still using them.
     """
     spark = df.sparkSession
     version = f"v={new_run_id()}"
     df.write.format(fmt).mode("errorifexists").save(f"{target}/{version}")
-    _commit(spark, f"{target}/{_POINTER}", version)
+    _commit(spark, f"{target}/{_POINTER}", version if tag is None else f"{version}\n{tag}")
     return f"{target}/{version}"
 
 
+def published_tag(spark: SparkSession, target: str) -> str | None:
+    """The tag of the current version of a published table (None when untagged or unpublished)."""
+    text = _latest(spark, f"{target}/{_POINTER}")
+    if text is None or "\n" not in text:
+        return None
+    return text.split("\n", 1)[1]
+
+
 def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """The current version of a table written by :func:`publish_table`."""
-    version = _latest(spark, f"{target}/{_POINTER}")
-    if version is None:
+    text = _latest(spark, f"{target}/{_POINTER}")
+    if text is None:
         raise FileNotFoundError(f"no published table at {target}")
-    return spark.read.format(fmt).load(f"{target}/{version}")
+    return spark.read.format(fmt).load(f"{target}/{text.splitlines()[0]}")
 
 
 def append_table(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
