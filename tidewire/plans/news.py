@@ -323,6 +323,26 @@ def lookup_actor(spark: SparkSession, layout: str, actor: str) -> DataFrame:
     return index.where((F.col("Actor1Name") == actor) | (F.col("Actor2Name") == actor))
 
 
+def events_for_actor_indexed(
+    spark: SparkSession, data_dir: str, actor: str | None = None, files: int = 4, store: str | None = None
+) -> DataFrame:
+    """Q2 actor lookup served from the stored actor index layout.
+
+    Writes the layout (event ids spread over ``files`` files, rows sorted by
+    actor names, with per-row-group ranges and Bloom filters on both names),
+    then reads it with the actor predicate pushed into the scan, so files and
+    row groups that cannot hold the actor are skipped.  Returns the same rows
+    as :func:`q2_events_for_actor`.
+    """
+    _, events = news_tables(spark, data_dir)
+    if actor is None:
+        actor = busiest_value(events, "Actor1Name", exclude=[""])
+    root = _store(spark, data_dir, store)
+    actor_index_layout(spark, data_dir, files, root)
+    index = lookup_actor(spark, f"{root}/layouts/actor_index", actor)
+    return R.events_for_actor(index, input_table(spark, data_dir, "event_codes"), actor)
+
+
 def bucket_distribution(spark: SparkSession, data_dir: str, buckets: int = 4) -> DataFrame:
     """Enriched mention rows per hash bucket of the event id."""
     m, e = news_tables(spark, data_dir)
