@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidewire.operators import questions as Q
 from tidewire.operators import reports as R
 from tidewire.operators.mentions import FIRST_YEAR, enrich_mentions, weighted_enrichment
+from tidewire.operators.mentions import normalize_mentions as align_mentions
 from tidewire.session import input_table, new_run_id, store_root
 from tidewire.sources.lookups import country_outlines
 from tidewire.sources.tables import (
@@ -176,9 +177,7 @@ def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both mention feeds aligned to the 13 common columns."""
-    from tidewire.operators.mentions import normalize_mentions as norm
-
-    return norm(input_table(spark, data_dir, "news_mentions"))
+    return align_mentions(input_table(spark, data_dir, "news_mentions"))
 
 
 # --- lookups and reports -----------------------------------------------------------
