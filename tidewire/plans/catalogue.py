@@ -17,7 +17,7 @@ from tidewire.operators import people as P
 from tidewire.operators.reports import most_frequent
 from tidewire.functions.documents import comment_id
 from tidewire.session import input_table, store_root
-from tidewire.sources.tables import path_exists, publish_table, read_published
+from tidewire.sources.tables import path_exists, publish_table, publish_tables, read_published
 
 
 def _store(spark: SparkSession, data_dir: str, store: str | None) -> str:
@@ -178,9 +178,10 @@ def apply_batch(movies: DataFrame, comments: DataFrame, changes: DataFrame, root
     spark = movies.sparkSession
     state = spark.read.parquet(publish_table(C.fold_changes(movies, comments, changes), f"{root}/state"))
     result = C.outcome_of(state, movies)
-    publish_table(result.comments, f"{root}/comments")
-    publish_table(result.report, f"{root}/report")
-    return spark.read.parquet(publish_table(result.movies, f"{root}/movies"))
+    paths = publish_tables(
+        {f"{root}/comments": result.comments, f"{root}/report": result.report, f"{root}/movies": result.movies}
+    )
+    return spark.read.parquet(paths[f"{root}/movies"])
 
 
 def _apply(spark: SparkSession, data_dir: str, ops: list[str], store: str | None, label: str) -> DataFrame:

@@ -23,6 +23,7 @@ from tidewire.sources.tables import (
     append_table,
     load_partitions,
     publish_table,
+    publish_tables,
     read_loaded,
     read_published,
     write_clustered,
@@ -144,10 +145,8 @@ def publish_questions(mentions: DataFrame, events: DataFrame, store: str, year:
     spark = mentions.sparkSession
     weighted = weighted_enrichment(mentions, events, year, Q.QUESTION_EVENT_COLUMNS)
     shared = spark.read.parquet(publish_table(weighted, f"{store}/enriched_weighted"))
-    counts = []
-    for name, df in questions_from(shared).items():
-        path = publish_table(df, f"{store}/results/{name}")
-        counts.append((name, spark.read.parquet(path).count()))
+    paths = publish_tables({f"{store}/results/{name}": df for name, df in questions_from(shared).items()})
+    counts = [(name, spark.read.parquet(paths[f"{store}/results/{name}"]).count()) for name in QUESTION_NAMES]
     return spark.createDataFrame(counts, "name string, rows bigint")
 
 

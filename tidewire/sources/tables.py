@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,19 @@ def publish_table(df: DataFrame, target: str, fmt: str = "parquet", tag: str | N
     return f"{target}/{version}"
 
 
+def publish_tables(tables: dict[str, DataFrame], fmt: str = "parquet", parallelism: int = 8) -> dict[str, str]:
+    """Publishes several independent tables at once (``target -> DataFrame``); returns ``target -> folder``.
+
+    The writes are submitted from a small thread pool, so Spark runs their
+    jobs side by side and short stages of one overlap with those of others.
+    """
+    if not tables:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tables))) as pool:
+        futures = {target: pool.submit(publish_table, df, target, fmt) for target, df in tables.items()}
+        return {target: f.result() for target, f in futures.items()}
+
+
 def published_tag(spark: SparkSession, target: str) -> str | None:
     """The tag of the current version of a published table (None when untagged or unpublished)."""
     text = _latest(spark, f"{target}/{_POINTER}")
