@@ -71,3 +71,14 @@ def test_small_operators(spark, tmp_path):
     (tmp_path / "codes.tsv").write_text("CAMEOEVENTCODE\tEVENTDESCRIPTION\n010\tMake statement\n10\tOther\n")
     codes = read_lookup(spark, str(tmp_path / "codes.tsv"), "code string, description string")
     assert sorted(r[0] for r in codes.collect()) == ["010", "10"]
+
+
+def test_number_rows_matches_sorted_positions(spark):
+    from tidewire.operators.ordering import number_rows
+
+    rows = [(i % 7, f"k{i:03d}") for i in range(200)] + [(None, "z")]
+    df = spark.createDataFrame(rows, "v int, k string")
+    numbered = number_rows(df, [F.desc("v"), F.asc("k")], partitions=5)
+    got = [(r["position"], r["k"]) for r in numbered.collect()]
+    expected = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    assert sorted(got) == [(i + 1, r[1]) for i, r in enumerate(expected)]

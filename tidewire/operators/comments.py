@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewire.operators.ordering import number_rows
+
 COMMENT_FIELDS = ["_id", "name", "email", "movie_id", "text", "date"]
 EMBEDDED = 10
 
@@ -60,13 +62,15 @@ def embedded_comments(movies: DataFrame, comments: DataFrame, n: int = EMBEDDED)
 
 
 def comment_history(comments: DataFrame, movie_id: str | None) -> DataFrame:
-    """All comments of one movie, newest first, with a 1-based ``position``; copies appear once."""
+    """All comments of one movie, newest first, with a 1-based ``position``; copies appear once.
+
+    Positions are assigned by :func:`tidewire.operators.ordering.number_rows`,
+    so even the busiest movie's history is sorted and numbered across many
+    tasks.
+    """
     one = comments.where(F.col("movie_id") == movie_id) if movie_id is not None else comments.where(F.lit(False))
-    distinct = current_comments(one)
-    order = Window.partitionBy("movie_id").orderBy(*_newest_first())
-    return distinct.withColumn("position", F.row_number().over(order).cast("bigint")).select(
-        "position", "_id", "name", "email", "text", "date"
-    )
+    numbered = number_rows(current_comments(one), _newest_first())
+    return numbered.select("position", "_id", "name", "email", "text", "date")
 
 
 @dataclass
