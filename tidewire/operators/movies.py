@@ -22,6 +22,7 @@ from tidewire.functions.documents import (
     thousands,
     word_tokens,
 )
+from tidewire.operators.ordering import number_rows
 
 # Shown when a movie has no poster.
 DEFAULT_POSTER = "https://img.example.net/p/no-poster.png"
@@ -137,10 +138,10 @@ def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
 def sort_by_count(df: DataFrame, field: str) -> DataFrame:
     """Values of ``field`` with their row counts and 1-based rank, most frequent first, ties by value.
 
-    The rank window runs over the aggregated values only.
+    Ranks are numbered across tasks (:func:`tidewire.operators.ordering.number_rows`).
     """
     counted = df.groupBy(field).agg(F.count(F.lit(1)).alias("count"))
-    return counted.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("count"), F.asc(field))))
+    return number_rows(counted, [F.desc("count"), F.asc(field)]).withColumnRenamed("position", "rank")
 
 
 # --- paging -----------------------------------------------------------------------
