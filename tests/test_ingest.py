@@ -182,3 +182,26 @@ def test_fetch_files_copies_and_reports(spark, tmp_path):
     assert status["missing.zip"]["status"] == "error"
     assert (dest / "two.zip").read_bytes() == b"hello"
     assert sorted(p.name for p in dest.iterdir() if not p.name.startswith(".")) == ["one.zip", "two.zip"]
+
+
+def test_archive_lines_from_files(spark, tmp_path):
+    from tidewire.sources.archives import archive_lines_from_files
+
+    files = [
+        ("20190101000000.mentions.CSV.zip", _zip([("a.CSV", "x\ty\nz\n"), ("a.md5", "")])),
+        ("20190101001500.export.CSV.zip", _zip([("b.CSV", "1\n\n2")])),
+    ]
+    for name, content in files:
+        (tmp_path / name).write_bytes(content)
+    df = archive_lines_from_files(spark, f"file://{tmp_path}/*.zip", partitions=3)
+    got = sorted((r["path"].rsplit("/", 1)[-1], r["entry"], r["line_number"], r["line"]) for r in df.collect())
+    assert got == _brute_lines(files)
+
+
+def test_ingest_archive_files_equals_listing_ingest(spark, sf001, tmp_path, store):
+    listing = spark.read.parquet(f"{sf001}/feed_archives.parquet")
+    for r in listing.collect():
+        (tmp_path / r["path"].rsplit("/", 1)[-1]).write_bytes(bytes(r["content"]))
+    from_files = ingest.ingest_archive_files(spark, f"file://{tmp_path}/*.zip", "mentions", f"{store}/files")
+    from_rows = ingest.ingest_mention_archives(spark, sf001, store=f"{store}/rows")
+    assert spark_rows(from_files) == spark_rows(from_rows)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewire.operators.parse import EVENT_OUTPUT, MENTION_OUTPUT, QUARANTINE_COLUMNS, parse_events, parse_mentions
 from tidewire.session import input_table, store_root
 from tidewire.sources.archives import archive_lines as unpack_lines
+from tidewire.sources.archives import archive_lines_from_files
 from tidewire.sources.tables import load_partitions
 
 # Archive kinds by file-name suffix.
@@ -49,17 +50,21 @@ def data_lines(archives: DataFrame) -> DataFrame:
 
 
 def ingest(
-    archives: DataFrame, kind: str, store: str
+    archives: DataFrame | None, kind: str, store: str, lines: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Parses archives of one kind and stores accepted rows and quarantined lines.
 
-    Returns (accepted rows of this load, rejected lines of this load), both
-    read back from storage.  The parsed lines are persisted while both are
-    written, so each archive is unpacked once.
+    Takes either an archive listing with contents (``archives``) or their
+    already unpacked ``lines``.  Returns (accepted rows of this load, rejected
+    lines of this load), both read back from storage.  The parsed lines are
+    persisted while both are written, so each archive is unpacked once.
     """
-    spark = archives.sparkSession
+    if lines is None:
+        lines = data_lines(archives)
+    else:
+        lines = lines.where(~F.col("entry").endswith(".md5"))
+    spark = lines.sparkSession
     table = "news_events" if kind == "events" else "news_mentions"
-    lines = data_lines(archives)
     parsed = (parse_events(lines) if kind == "events" else parse_mentions(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         output = EVENT_OUTPUT if kind == "events" else MENTION_OUTPUT
@@ -93,6 +98,22 @@ def ingest_event_archives(spark: SparkSession, data_dir: str, month: int | None
     return accepted
 
 
+def ingest_archive_files(spark: SparkSession, pattern: str, kind: str, store: str) -> DataFrame:
+    """Ingests the archives of ``kind`` matching the file glob ``pattern``, each opened on an executor.
+
+    For archives too large to travel as rows; stored and quarantined as the
+    other ingestion jobs.  Returns the accepted rows of this load.
+    """
+    suffixes = EVENT_SUFFIXES if kind == "events" else MENTION_SUFFIXES
+    lines = archive_lines_from_files(spark, pattern)
+    name = F.substring_index(F.col("path"), "/", -1)
+    chosen = F.lit(False)
+    for suffix in suffixes:
+        chosen = chosen | name.endswith(suffix)
+    accepted, _ = ingest(None, kind, store, lines.where(chosen))
+    return accepted
+
+
 def monthly_refresh(spark: SparkSession, data_dir: str, month: int = 201901, store: str | None = None) -> DataFrame:
     """Ingests one month of raw archives, adds it to the feeds and republishes the five questions.
 

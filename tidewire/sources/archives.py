@@ -31,11 +31,14 @@ def read_archives(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").load(pattern)
 
 
-def _unpacker(batch_lines: int):
+def _unpacker(batch_lines: int, open_paths: bool = False):
     """Builds the per-partition unpacking function.
 
-    It is a closure so that it is shipped to executors by value: the
-    executors need pyarrow but not this package.
+    With ``open_paths`` the input rows carry only ``path`` and each archive is
+    opened from storage on the executor (seekable, so a ZIP of any size is
+    streamed entry by entry); otherwise the rows carry the archive bytes in
+    ``content``.  It is a closure so that it is shipped to executors by
+    value: the executors need pyarrow but not this package.
     """
     import io
     import zipfile
@@ -77,15 +80,24 @@ def _unpacker(batch_lines: int):
             lines.clear()
             return out
 
+        def source(batch, i):
+            if open_paths:
+                import pyarrow.fs as pafs
+
+                fs, inner = pafs.FileSystem.from_uri(path_col[i].as_py())
+                return fs.open_input_file(inner)
+            content = content_col[i]
+            return pa.BufferReader(content.as_buffer()) if content.is_valid else None
+
         for batch in batches:
             path_col = batch.column(batch.schema.get_field_index("path"))
-            content_col = batch.column(batch.schema.get_field_index("content"))
+            content_col = None if open_paths else batch.column(batch.schema.get_field_index("content"))
             for i in range(batch.num_rows):
-                content = content_col[i]
-                if not content.is_valid:
+                raw_file = source(batch, i)
+                if raw_file is None:
                     continue
                 path = path_col[i].as_py()
-                with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as archive:
+                with raw_file, zipfile.ZipFile(raw_file) as archive:
                     for info in archive.infolist():
                         if info.is_dir():
                             continue
@@ -112,6 +124,21 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInArrow(_unpacker(BATCH_LINES), LINE_SCHEMA)
 
 
+def archive_lines_from_files(spark: SparkSession, pattern: str, partitions: int | None = None) -> DataFrame:
+    """Every line of every archive matching ``pattern``, reading each archive on an executor.
+
+    Only the file listing (paths and sizes) is read on the way in; the paths
+    are spread over ``partitions`` tasks (default: the session's shuffle
+    partition count) and each task opens its archives from storage and
+    streams them entry by entry.  No archive's bytes ever sit in a row, so
+    archives larger than a row can hold are read too.
+    """
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    listing = spark.read.format("binaryFile").load(pattern).select("path", "length")
+    spread = listing.repartition(n, "path").select("path")
+    return spread.mapInArrow(_unpacker(BATCH_LINES, open_paths=True), LINE_SCHEMA)
+
+
 def file_name(path_col: str = "path"):
     """Base name of a file path column."""
     return F.substring_index(F.col(path_col), "/", -1)
