@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tidewire.functions.news import date_from_parts
 from tidewire.session import checked_broadcast
-from tidewire.sources.tables import _commit, new_run_id
+from tidewire.sources.tables import publish_table
 
 LANGUAGE = "MentionDocTranslationInfo"
 LOCATION = "ActionGeo_CountryCode"
@@ -198,10 +198,7 @@ def write_and_read_csv(df: DataFrame, target: str, schema: StructType = EXPORT_S
 
     The written header is skipped on reading and replaced by ``schema``.
     """
-    version = f"v={new_run_id()}"
-    path = f"{target}/{version}"
-    df.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
-    _commit(df.sparkSession, f"{target}/_commits", version)
+    path = publish_table(df, target, fmt="csv", options=_CSV_OPTIONS)
     return read_export_csv(df.sparkSession, path, schema)
 
 

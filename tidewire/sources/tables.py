@@ -69,18 +69,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(target))
 
 
-def publish_table(df: DataFrame, target: str, fmt: str = "parquet", tag: str | None = None) -> str:
+def publish_table(
+    df: DataFrame, target: str, fmt: str = "parquet", tag: str | None = None, options: dict[str, str] | None = None
+) -> str:
     """Replaces the result table ``target`` with ``df`` and returns the folder holding it.
 
     The rows go to ``<target>/v=<run id>``, then a commit file in
     ``<target>/_commits`` names that folder (and ``tag``, a short note such as
     the stream batch that produced it).  Readers resolve the newest commit
     with :func:`read_published`.  Older versions are left in place for
-    readers still using them.
+    readers still using them.  ``options`` go to the writer (for example
+    CSV header and quoting).
     """
     spark = df.sparkSession
     version = f"v={new_run_id()}"
-    df.write.format(fmt).mode("errorifexists").save(f"{target}/{version}")
+    df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(f"{target}/{version}")
     _commit(spark, f"{target}/{_POINTER}", version if tag is None else f"{version}\n{tag}")
     return f"{target}/{version}"
 
