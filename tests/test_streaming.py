@@ -83,3 +83,19 @@ def test_stream_ingest_archives(spark, sf001, tmp_path, store):
     assert sum(r["rows_loaded"] for r in status.values() if r["kind"] == "mentions") == batch_loaded
     again = {r["path"]: tuple(r) for r in stream_ingest_archives(spark, str(d), store).collect()}
     assert again == {p: tuple(r) for p, r in status.items()}
+
+
+def test_stream_comment_changes_late_arrivals(spark, odd, tmp_path, store):
+    """Changes of the same comments split over batches in reverse time order still end as the batch job."""
+    d = tmp_path / "late"
+    d.mkdir()
+    changes = spark.read.parquet(f"{odd}/comment_changes.parquet")
+    cut = changes.approxQuantile("change_id", [0.5], 0.0)[0]
+    changes.where(F.col("change_id") > cut).write.parquet(f"{d}/comment_changes.parquet/part=1")
+    for t in ("movies", "movie_comments"):
+        shutil.copy(f"{odd}/{t}.parquet", d / f"{t}.parquet")
+    stream_comment_changes(spark, str(d), f"{store}/stream")
+    changes.where(F.col("change_id") <= cut).write.parquet(f"{d}/comment_changes.parquet/part=2")
+    streamed = stream_comment_changes(spark, str(d), f"{store}/stream")
+    batch = catalogue.apply_comment_changes(spark, odd, f"{store}/batch")
+    assert spark_rows(streamed) == spark_rows(batch)

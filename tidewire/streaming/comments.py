@@ -1,41 +1,80 @@
 """Applying comment changes continuously as they arrive.
 
 ``comment_changes`` is read as a file stream.  Each micro-batch is added
-exactly once to a change log (keyed by batch id), and the next comment table
-and movie snapshot are then rebuilt from the starting snapshot and the whole
-log with :func:`tidewire.plans.catalogue.apply_batch`.  Changes
-therefore take effect in order of ``changed_at`` and ``change_id`` whatever
-order they arrive in, and a restart resumes from the last committed batch.
+exactly once to a change log (keyed by batch id).  The folded state of every
+comment id (present or not, its fields, the effects of its changes) is kept
+as a published table.  A micro-batch refolds only the comment ids it
+touches, from the starting snapshot over their whole logged history, so
+changes take effect in order of ``changed_at`` and ``change_id`` whatever
+order they arrive in; every other id keeps its stored state.  The next
+comment table, change report and movie snapshot are then derived from the
+state.  Commits record the batch they cover, so a restart resumes from the
+last committed batch and applies no change twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewire.plans.catalogue import apply_batch
+from tidewire.operators import comments as C
 from tidewire.session import store_root
-from tidewire.sources.tables import commit_batch, path_exists, read_batches, read_published, stream_path
+from tidewire.sources.tables import (
+    commit_batch,
+    path_exists,
+    published_tag,
+    publish_table,
+    publish_tables,
+    read_batches,
+    read_published,
+    stream_path,
+)
+
+
+def _batch_of(spark: SparkSession, target: str) -> int:
+    tag = published_tag(spark, target) if path_exists(spark, target) else None
+    return -1 if tag is None else int(tag.split("=", 1)[1])
+
+
+def apply_stream_batch(
+    batch: DataFrame, batch_id: int, movies: DataFrame, comments: DataFrame, root: str, schema
+) -> None:
+    """Logs one micro-batch of changes, refolds the ids it touches and republishes the outputs."""
+    spark = batch.sparkSession
+    commit_batch(batch, f"{root}/log", batch_id)
+    state_path = f"{root}/state"
+    done = _batch_of(spark, state_path)
+    if batch_id > done:
+        log = read_batches(spark, f"{root}/log", schema)
+        if done < 0:
+            folded = C.fold_changes(movies, comments, log)
+        else:
+            touched = batch.select(F.col("comment_id").alias("_id")).distinct()
+            history = log.join(touched.withColumnRenamed("_id", "comment_id"), "comment_id", "left_semi")
+            base = comments.join(touched, "_id", "left_semi")
+            kept = read_published(spark, state_path).join(touched, "_id", "left_anti")
+            folded = kept.unionByName(C.fold_changes(movies, base, history))
+        publish_table(folded, state_path, tag=f"batch={batch_id}")
+    if _batch_of(spark, f"{root}/movies") < batch_id:
+        result = C.outcome_of(read_published(spark, state_path), movies)
+        publish_tables({f"{root}/comments": result.comments, f"{root}/report": result.report})
+        publish_table(result.movies, f"{root}/movies", tag=f"batch={batch_id}")
 
 
 def stream_comment_changes(spark: SparkSession, data_dir: str, store: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Applies a stream of comment changes to the starting snapshot; returns the final movie rows."""
-    root = f"{store or store_root(spark, data_dir)}/streams/comment_changes"
+    root = f"{store or store_root(spark, data_dir)}/streams/comment_changes_state"
     changes_path = f"{data_dir}/comment_changes.parquet"
     schema = spark.read.parquet(changes_path).schema
     movies = spark.read.parquet(f"{data_dir}/movies.parquet")
     comments = spark.read.parquet(f"{data_dir}/movie_comments.parquet")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch, f"{root}/log", batch_id)
-        log = read_batches(spark, f"{root}/log", schema)
-        apply_batch(movies, comments, log, root)
-
     query = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(stream_path(spark, changes_path))
         .writeStream.option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(apply)
+        .foreachBatch(lambda batch, batch_id: apply_stream_batch(batch, batch_id, movies, comments, root, schema))
         .trigger(availableNow=True)
         .start()
     )
