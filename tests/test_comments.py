@@ -90,6 +90,7 @@ def test_replayed_batch_changes_nothing(spark, odd):
 
 
 def test_out_of_order_changes_follow_change_time(spark):
+    # Movies, commenters and emails below are made up for the test.
     movies = spark.createDataFrame(
         [("m1", 1, None), ("m2", None, None)],
         "_id string, num_comments int, comments array<struct<_id:string,name:string,email:string,movie_id:string,text:string,date:timestamp_ntz>>",

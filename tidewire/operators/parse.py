@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.functions.news import compact_date, to_flag
+from tidewire.functions.news import base_name, compact_date, to_flag, to_number
 
 # Field names of the 61-field event export, in file order, with their types.
 _ACTOR_FIELDS = [
@@ -99,7 +99,7 @@ def _typed(raw: Column, kind: str) -> Column:
         return F.when(raw.isNotNull(), to_flag(raw))
     if kind == "date14":
         return compact_date(raw)
-    return raw.try_cast(kind)
+    return to_number(raw, kind)
 
 
 def _feed_of(name: Column) -> Column:
@@ -119,7 +119,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
     stays ``''``; ``FractionDate`` may be null.
     """
     fields = split_fields(F.col("line"))
-    name = F.substring_index(F.col("path"), "/", -1)
+    name = base_name("path")
     typed = [_typed(F.get(F.col("_f"), i), kind).alias(n) for i, (n, kind) in enumerate(EVENT_FIELDS)]
     out = lines.withColumn("_f", fields).select(
         "path", "entry", "line_number", "line", *typed, _feed_of(name).alias("feed"), _batch_month(name).alias("batch_month")
@@ -139,7 +139,7 @@ def parse_mentions(lines: DataFrame) -> DataFrame:
     numbers become null and missing text is null.
     """
     fields = split_fields(F.col("line"))
-    name = F.substring_index(F.col("path"), "/", -1)
+    name = base_name("path")
     feed = _feed_of(name)
     translated = feed == F.lit("translation")
     typed = []

@@ -256,7 +256,7 @@ def divisiveness_map(totals: DataFrame, countries: DataFrame, bins: int = 5) ->
 def relation_series(scores: DataFrame, a: str | None, b: str | None, year: int) -> DataFrame:
     """Twelve rows, months 1-12 of ``year``: the a→b and b→a scores side by side (null when absent)."""
     spark = scores.sparkSession
-    lo, hi = year * 100 + 1, year * 100 + 12
+    lo, hi = year * 100 + 1, year * 100 + 12  # yyyyMM keys of the year's first and last month
     a1, a2 = F.col("Actor1Geo_CountryCode"), F.col("Actor2Geo_CountryCode")
     if a is None or b is None:
         pair = F.lit(False)

@@ -72,8 +72,3 @@ def checked_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materializes ``df`` in the shared checkpoint folder (reliable, survives executor loss)."""
-    return df.checkpoint(eager=True)

@@ -10,7 +10,6 @@ archive is never split; parallelism comes from many archives at once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 LINE_SCHEMA = StructType(
@@ -137,8 +136,3 @@ def archive_lines_from_files(spark: SparkSession, pattern: str, partitions: int
     listing = spark.read.format("binaryFile").load(pattern).select("path", "length")
     spread = listing.repartition(n, "path").select("path")
     return spread.mapInArrow(_unpacker(BATCH_LINES, open_paths=True), LINE_SCHEMA)
-
-
-def file_name(path_col: str = "path"):
-    """Base name of a file path column."""
-    return F.substring_index(F.col(path_col), "/", -1)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tidewire.functions.news import base_name
+
 MANIFEST_SCHEMA = StructType(
     [
         StructField("size", LongType()),
@@ -39,7 +41,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def select_files(manifest: DataFrame, text: str = "export.CSV") -> DataFrame:
     """Manifest rows whose URL contains ``text`` (case-sensitive), with ``file_name``, the URL's base name."""
-    return manifest.where(F.col("url").contains(text)).withColumn("file_name", F.substring_index("url", "/", -1))
+    return manifest.where(F.col("url").contains(text)).withColumn("file_name", base_name("url"))
 
 
 def _fetcher(dest: str, timeout: float):
