@@ -106,3 +106,28 @@ def test_equality_presence_and_month_pruning(spark, tmp_path):
     load_partitions(rows, root, ["feed", "batch_month"])
     load_partitions(rows.where("batch_month = 201802").withColumn("x", F.col("x") * 10), root, ["feed", "batch_month"])
     assert sorted(r["x"] for r in read_loaded(spark, root).collect()) == [1, 20, 30]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from tidewire.operators.skew import salted_join
+
+    # Made-up rows for the test: key 1 is hot, key 3 has no partner, key 2 has two partners.
+    large = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 100), (2, 100), (3, 7), (None, 8)], "k int, v int")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (4, "d")], "k int, w string")
+    for how in ("left", "inner"):
+        salted = salted_join(large, small, "k", how, hot_rows=10, salts=4)
+        plain = large.join(small, "k", how)
+        assert sorted(map(tuple, salted.select("k", "v", "w").collect()), key=repr) == sorted(
+            map(tuple, plain.select("k", "v", "w").collect()), key=repr
+        )
+
+
+def test_enrichment_with_low_hot_threshold_is_unchanged(spark, odd):
+    from tidewire.operators.mentions import enrich_mentions
+
+    m = spark.read.parquet(f"{odd}/news_mentions.parquet")
+    e = spark.read.parquet(f"{odd}/news_events.parquet")
+    salted = enrich_mentions(m, e, hot_rows=5, salts=8)
+    plain = enrich_mentions(m, e, hot_rows=10**12)
+    assert salted.columns == plain.columns
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0

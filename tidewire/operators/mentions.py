@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.news import article_language, since
+from tidewire.operators.skew import salted_join
 
 # The 13 columns both mention feeds are aligned to.
 MENTION_COLUMNS = [
@@ -105,15 +106,21 @@ def events_since(events: DataFrame, year: int = FIRST_YEAR) -> DataFrame:
     return project_events(events.where(F.col("Year") >= year))
 
 
-def enrich_mentions(mentions: DataFrame, events: DataFrame, year: int = FIRST_YEAR) -> DataFrame:
+def enrich_mentions(
+    mentions: DataFrame, events: DataFrame, year: int = FIRST_YEAR, hot_rows: int = 1_000_000, salts: int = 64
+) -> DataFrame:
     """Every mention row with its event's columns attached (left join on the event id).
 
     A mention matching k event rows (an id in both feeds, or loaded twice)
     gives k rows; an unmatched mention keeps null event columns.  This is the
     full-width table; the questions use :func:`weighted_enrichment`, which
-    carries the same information in far fewer rows.
+    carries the same information in far fewer rows.  Events with more than
+    ``hot_rows`` mentions are split over ``salts`` tasks
+    (:func:`tidewire.operators.skew.salted_join`).
     """
-    return mentions_since(mentions, year).join(events_since(events, year), "EventId", "left")
+    return salted_join(
+        mentions_since(mentions, year), events_since(events, year), "EventId", "left", hot_rows, salts
+    ).select(*MENTION_COLUMNS, *EVENT_COLUMNS)
 
 
 # Mention-side keys the five questions group or join by.
