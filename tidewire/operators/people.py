@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.documents import epoch_offset
+from tidewire.operators.skew import salted_join
 
 # --- users ------------------------------------------------------------------------
 
@@ -18,7 +19,8 @@ def register_users(requests: DataFrame, existing: DataFrame | None = None) -> Da
     replayed (accepted again, nothing new), any other is a duplicate.
     Returns ``_id, email, accepted, kept_id``.  The winner per email is a
     ``min`` aggregate (combined map-side, so one very common email costs
-    no more than others), then joined back by email.
+    no more than others), then joined back by email with a salted join that
+    splits such an email's requests over several tasks.
     """
     first = requests.groupBy("email").agg(F.min(F.struct("registered_at", "_id"))["_id"].alias("winner"))
     if existing is not None:
@@ -26,7 +28,7 @@ def register_users(requests: DataFrame, existing: DataFrame | None = None) -> Da
         first = first.join(held, "email", "left").select(
             "email", F.coalesce(F.col("holder"), F.col("winner")).alias("winner")
         )
-    decided = requests.select("_id", "email").join(first, "email", "left")
+    decided = salted_join(requests.select("_id", "email"), first, "email", "left")
     return decided.select(
         "_id",
         "email",
