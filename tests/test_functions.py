@@ -70,9 +70,9 @@ def test_small_operators(spark, tmp_path):
         "Actor1Geo_CountryCode string, Actor2Geo_CountryCode string, MonthYear int, avgGoldsteinScale double",
     )
     assert sorted(r[3] for r in relation_for_month(scores, "A", "B", 201801).collect()) == [1.0, 2.0]
-    (tmp_path / "codes.tsv").write_text("CAMEOEVENTCODE\tEVENTDESCRIPTION\n010\tMake statement\n10\tOther\n")
+    (tmp_path / "codes.tsv").write_bytes(b"CAMEOEVENTCODE\tEVENTDESCRIPTION\r\n010\tMake statement\r\n10\tOther\r\n")
     codes = read_lookup(spark, str(tmp_path / "codes.tsv"), "code string, description string")
-    assert sorted(r[0] for r in codes.collect()) == ["010", "10"]
+    assert sorted(tuple(r) for r in codes.collect()) == [("010", "Make statement"), ("10", "Other")]
 
 
 def test_number_rows_matches_sorted_positions(spark):
