@@ -41,20 +41,21 @@ def _commit(spark: SparkSession, folder: str, text: str) -> None:
     out.close()
 
 
-def _latest(spark: SparkSession, folder: str) -> str | None:
-    """The text of the newest commit file in ``folder``, or None when there is none."""
-    fs, target, jvm = _fs(spark, folder)
+def _commit_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the commit files in ``folder``, oldest first (hidden checksum files left out)."""
+    fs, target, _ = _fs(spark, folder)
     if not fs.exists(target):
-        return None
-    names = sorted(
+        return []
+    return sorted(
         st.getPath().getName()
         for st in fs.listStatus(target)
         if st.isFile() and not st.getPath().getName().startswith(".")
     )
-    if not names:
-        return None
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{folder}/{names[-1]}"))
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, target, jvm = _fs(spark, path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(target), "UTF-8"))
     lines = []
     line = reader.readLine()
     while line is not None:
@@ -64,6 +65,17 @@ def _latest(spark: SparkSession, folder: str) -> str | None:
     return "\n".join(lines)
 
 
+def _latest(spark: SparkSession, folder: str) -> str | None:
+    """The text of the newest commit file in ``folder``, or None when there is none."""
+    names = _commit_names(spark, folder)
+    return _read_text(spark, f"{folder}/{names[-1]}") if names else None
+
+
+def _all_commits(spark: SparkSession, folder: str) -> list[str]:
+    """The texts of all commit files in ``folder``, oldest first."""
+    return [_read_text(spark, f"{folder}/{name}") for name in _commit_names(spark, folder)]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, target, _ = _fs(spark, path)
     return bool(fs.exists(target))
@@ -138,10 +150,12 @@ _LOADS = "_loads"
 def load_partitions(df: DataFrame, root: str, partition_by: list[str], fmt: str = "parquet") -> str:
     """Stores ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
 
-    The rows are written once, to a fresh folder ``<root>/load=<run id>``.  The
-    manifest committed to ``<root>/_loads`` then maps each partition written (for
-    example one feed and month) to that run; partitions of earlier runs that
-    this run did not write stay current.  Rerunning a month after a stop
+    The rows are written once, to a fresh folder ``<root>/load=<run id>``.  A
+    commit added to ``<root>/_loads`` then maps each partition written (for
+    example one feed and month) to that run.  Readers apply the commits in
+    order, so the latest load of a partition wins, partitions this run did not
+    write stay as they were, and two loads of different months at the same
+    time cannot undo each other.  Rerunning a month after a stop
     therefore leaves exactly one copy of it, and nothing is ever rewritten in
     place.  Returns the folder of this load (readable on its own, with the
     partition columns).
@@ -157,16 +171,15 @@ def load_partitions(df: DataFrame, root: str, partition_by: list[str], fmt: str
             for child in _list_dirs(spark, f"{root}/{run}/{prefix}" if prefix else f"{root}/{run}")
             if "=" in child
         ]
-    current = _read_manifest(spark, root)
-    for part in written:
-        current[part] = run
-    _commit(spark, f"{root}/{_LOADS}", json.dumps(current, sort_keys=True))
+    _commit(spark, f"{root}/{_LOADS}", json.dumps({part: run for part in written}, sort_keys=True))
     return f"{root}/{run}"
 
 
 def _read_manifest(spark: SparkSession, root: str) -> dict[str, str]:
-    text = _latest(spark, f"{root}/{_LOADS}")
-    return json.loads(text) if text else {}
+    current: dict[str, str] = {}
+    for text in _all_commits(spark, f"{root}/{_LOADS}"):
+        current.update(json.loads(text))
+    return current
 
 
 def read_loaded(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame:
@@ -259,15 +272,7 @@ def commit_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str
 
 def read_batches(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
     """All committed micro-batches of a table written by :func:`commit_batch` (None when there are none)."""
-    fs, target, jvm = _fs(spark, f"{root}/{_BATCHES}")
-    if not fs.exists(target):
-        return None
-    attempts = []
-    for st in fs.listStatus(target):
-        stream = fs.open(st.getPath())
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        attempts.append(reader.readLine())
-        reader.close()
+    attempts = _all_commits(spark, f"{root}/{_BATCHES}")
     if not attempts:
         return None
     reader = spark.read.format(fmt).option("basePath", root)
