@@ -2,22 +2,26 @@
 
 Some jobs ship a SQL statement (``*.sql`` beside the job code) stating what
 they return in plain SQL over the input tables; :func:`load_sql` reads one,
-inlining the shared ``{enriched_mentions}`` statement.
+inlining the statements it names in braces (such as ``{enriched_mentions}``).
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 
 
 def load_sql(name: str) -> str:
-    """The SQL statement ``<name>.sql`` of this folder, with shared statements inlined."""
+    """The SQL statement ``<name>.sql`` of this folder, with the statements it names in braces inlined."""
     text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
-    if "{enriched_mentions}" in text:
-        text = text.replace("{enriched_mentions}", (_HERE / "enriched_mentions.sql").read_text(encoding="utf-8"))
-    return text
+
+    def inline(match: re.Match) -> str:
+        inner = match.group(1)
+        return load_sql(inner) if (_HERE / f"{inner}.sql").exists() else match.group(0)
+
+    return re.sub(r"\{([a-z_]+)\}", inline, text)
 
 
 def sql_statements() -> list[str]:
