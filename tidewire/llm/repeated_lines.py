@@ -25,7 +25,7 @@ WINDOW = 3
 WORDS_A_LINE = 17
 
 # A line with the blanks before it, or as many of its words as a line may have, and its line end.
-_LINE = re.compile(r"[ \n]*+(?:[^ \n]++ *+){1,%d}\n*+" % WORDS_A_LINE)
+_LINE = re.compile(r"[ \n]*+(?:[^ \n]++ *+){1,%d}(?:[ \n]*+\Z|\n*+)" % WORDS_A_LINE)
 
 
 def lines(text: str) -> list[str]:
@@ -80,7 +80,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("removed_lines")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "place")
     windows = stored(_windows(docs), "windows")
-    repeated = windows.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    counted = windows.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    # Stored, so that the join deals out its sides anew and a very common window can be split.
+    repeated = stored(counted.where("n > 1"), "repeated")
     later = windows.join(repeated, "hash").where(~place.eqNullSafe(F.col("first")))
     removed = later.groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash")).agg(
         F.collect_set("place").alias("_places")
