@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.llm.storage import stored
@@ -50,7 +50,7 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """A Bloom filter for each of up to 64 languages, one bit of a slot's mask each."""
+    """A Bloom filter for each language, one bit of a slot's mask each; a row of masks holds 64 languages."""
 
     languages: list[str]
     masks: np.ndarray
@@ -58,15 +58,19 @@ class LanguageFilters:
     @classmethod
     def of(cls, members: dict[str, np.ndarray]) -> LanguageFilters:
         """Filters that hold the given n-grams of each language."""
-        masks = np.zeros(1 << SLOTS_BITS, np.uint64)
-        for bit, grams in enumerate(members.values()):
+        masks = np.zeros((len(members) // 64 + 1, 1 << SLOTS_BITS), np.uint64)
+        for number, grams in enumerate(members.values()):
             for slots in _slots(grams):
-                masks[slots] |= np.uint64(1 << bit)
+                masks[number // 64, slots] |= np.uint64(1 << number % 64)
         return cls(list(members), masks)
 
     def __post_init__(self) -> None:
-        bits = np.arange(len(self.languages), dtype=np.uint64)
-        self.false_positives = np.array([(self.masks >> b & np.uint64(1)).mean() for b in bits]) ** len(_MULTIPLIERS)
+        filled = np.array([self._members(self.masks, i).mean() for i in range(len(self.languages))])
+        self.false_positives = filled ** len(_MULTIPLIERS)
+
+    @staticmethod
+    def _members(masks: np.ndarray, language: int) -> np.ndarray:
+        return masks[language // 64] >> np.uint64(language % 64) & np.uint64(1)
 
     def shares(self, text: bytes) -> np.ndarray:
         """For each language, the share of a text's n-grams that it has, corrected for false positives."""
@@ -74,8 +78,8 @@ class LanguageFilters:
         for at in range(0, len(text), _AT_ONCE):
             grams = ngrams(text[at : at + _AT_ONCE])
             first, second = _slots(grams)
-            found = self.masks[first] & self.masks[second]
-            hits += [np.count_nonzero(found >> np.uint64(b) & np.uint64(1)) for b in range(len(hits))]
+            found = self.masks[:, first] & self.masks[:, second]
+            hits += [np.count_nonzero(self._members(found, i)) for i in range(len(hits))]
             total += len(grams)
         return np.clip((hits / max(total, 1) - self.false_positives) / (1 - self.false_positives), 0, 1)
 
@@ -89,15 +93,19 @@ class LanguageFilters:
 
 
 def learn_filters(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageFilters:
-    """Filters learned from ``docs`` (doc_id, text, lang): whole texts of ``per_language`` documents of each language.
+    """Filters learned from ``docs`` (doc_id, text, lang): whole texts of about ``per_language`` documents of each language.
 
-    The sample is picked by a hash of the id.  Rows with a null id, text or
+    The sample is picked by a hash of the id, as the same share of each
+    language's documents wherever they are.  Rows with a null id, text or
     language are left out.  N-grams are counted by Spark; what comes back is a
     list for each language that LEAST_SHARE bounds.
     """
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.select("doc_id", "lang", place.alias("place")).where(F.col("place") <= per_language).select("doc_id").distinct()
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageFilters.of({})
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < F.element_at(share, F.col("lang")) * (1 << 32))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,8 +114,8 @@ def learn_filters(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> L
                 arrays = [pa.array([language] * len(grams), pa.string()), pa.array(grams.astype(np.int64)), pa.array(counts)]
                 yield pa.RecordBatch.from_arrays(arrays, ["lang", "gram", "n"])
 
-    sample = known.join(chosen, "doc_id", "left_semi").select("lang", F.col("text").cast("binary"))
-    counts = sample.mapInArrow(counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    texts = sample.select("lang", F.col("text").cast("binary"))
+    counts = texts.mapInArrow(counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = stored(counts, "ngrams")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     common = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= F.greatest(F.lit(2), F.col("total") * LEAST_SHARE))
