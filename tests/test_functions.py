@@ -71,7 +71,7 @@ def test_small_operators(spark, tmp_path):
     )
     assert sorted(r[3] for r in relation_for_month(scores, "A", "B", 201801).collect()) == [1.0, 2.0]
     (tmp_path / "codes.tsv").write_bytes(b"CAMEOEVENTCODE\tEVENTDESCRIPTION\r\n010\tMake statement\r\n10\tOther\r\n")
-    codes = read_lookup(spark, str(tmp_path / "codes.tsv"), "code string, description string")
+    codes = read_lookup(spark, str(tmp_path / "codes.tsv"), {"CAMEOEVENTCODE": "code", "EVENTDESCRIPTION": "label"})
     assert sorted(tuple(r) for r in codes.collect()) == [("010", "Make statement"), ("10", "Other")]
 
 
@@ -95,13 +95,11 @@ def test_equality_presence_and_month_pruning(spark, tmp_path):
     assert where_equal(trips, {"start station id": 1, "bikeid": 7}).count() == 1
     assert where_present(trips, "tag", ["null"]).count() == 1
     rows = spark.createDataFrame([(1, "eng", 201801), (2, "eng", 201802), (3, "translation", 201802)], "x int, feed string, batch_month int")
-    rows.write.partitionBy("feed", "batch_month").parquet(str(tmp_path / "feeds"))
+    load_partitions(rows, str(tmp_path / "feeds"), ["feed", "batch_month"])
+    load_partitions(rows, str(tmp_path / "feeds"), ["feed", "batch_month"])
     picked = read_months(spark, str(tmp_path / "feeds"), [201802], ["eng"])
     assert [r["x"] for r in picked.collect()] == [2]
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        picked.explain(mode="formatted")
-    assert "PartitionFilters: [isnotnull(batch_month" in out.getvalue()
+    assert len(picked.inputFiles()) == 1 and "feed=eng/batch_month=201802" in picked.inputFiles()[0]
     root = str(tmp_path / "loads")
     load_partitions(rows, root, ["feed", "batch_month"])
     load_partitions(rows.where("batch_month = 201802").withColumn("x", F.col("x") * 10), root, ["feed", "batch_month"])

@@ -11,6 +11,7 @@ from conftest import assert_same_rows, duck, spark_rows
 from tidewire.plans import ingest
 from tidewire.sources.archives import archive_lines
 from tidewire.sources.manifest import fetch_files, read_manifest, select_files
+from tidewire.sources.tables import read_loaded, read_months
 
 
 def _zip(entries):
@@ -132,22 +133,89 @@ def test_event_parsing(spark, store):
 def test_ingest_rerun_keeps_one_copy(spark, sf001, store):
     first = ingest.ingest_mention_archives(spark, sf001, store=store).count()
     second = ingest.ingest_mention_archives(spark, sf001, store=store).count()
-    from tidewire.sources.tables import read_loaded
-
     stored = read_loaded(spark, f"{store}/feeds/news_mentions")
     assert first == second == stored.count() > 0
     assert set(stored.columns) >= {"feed", "batch_month", "GlobalEventID"}
 
 
-def test_monthly_refresh(spark, sf001, store):
+def mention_archive(stamp, lines):
+    """An English mention archive of made-up lines."""
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as z:
+        z.writestr(f"{stamp}.mentions.CSV", b"".join(line + b"\n" for line in lines))
+    return f"{stamp}.mentions.CSV.zip", packed.getvalue()
+
+
+def mention_line(event, flag=b"1", host=b"a.example"):
+    fields = [b"%d" % event, b"20190101000000", b"20190102000000", b"1", host, b"url", b"1", b"-1", b"-1", b"5", flag, b"50", b"900", b"1.5"]
+    return b"\t".join(fields)
+
+
+def test_refreshed_months_add_up(spark, sf001, store, tmp_path):
+    from tidewire.plans import news
+
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name in ("news_events", "news_mentions"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    months = {201901: [910001, 910002], 201902: [920001]}
+    files = [mention_archive(f"{month}01000000", [mention_line(e) for e in events]) for month, events in months.items()]
+    _archives(spark, files).write.parquet(f"{tables}/feed_archives.parquet")
+    found = lambda: {r["GlobalEventID"] for r in news.news_tables(spark, str(tables), store)[0].where("batch_month > 201812").collect()}
+
+    first = {r["name"]: r["rows"] for r in ingest.monthly_refresh(spark, str(tables), 201901, store).collect()}
+    assert set(first) == set(news.QUESTION_NAMES)
+    assert found() == {910001, 910002}
+    second = ingest.monthly_refresh(spark, str(tables), 201902, store).collect()
+    assert found() == {910001, 910002, 920001}
+    assert ingest.monthly_refresh(spark, str(tables), 201902, store).collect() == second
+
+
+def test_a_reload_replaces_what_it_covers(spark, store):
+    good, bad = mention_line(1), b"x1\tcut short"
+    ingest.ingest(_archives(spark, [mention_archive("20190101000000", [good, bad])]), "mentions", store)
+    ingest.ingest(_archives(spark, [mention_archive("20190201000000", [good])]), "mentions", store)
+    rows = lambda kind: sorted(r["batch_month"] for r in read_loaded(spark, f"{store}/{kind}/news_mentions", "batch_month int").collect())
+    assert (rows("feeds"), rows("quarantine")) == ([201901, 201902], [201901])
+    ingest.ingest(_archives(spark, [mention_archive("20190101000000", [good, good])]), "mentions", store)
+    assert (rows("feeds"), rows("quarantine")) == ([201901, 201901, 201902], [])
+    ingest.ingest(_archives(spark, [mention_archive("20190101000000", [])]), "mentions", store)
+    assert rows("feeds") == [201902]
+    assert [r["batch_month"] for r in read_months(spark, f"{store}/feeds/news_mentions", [201902]).collect()] == [201902]
+
+
+def test_damaged_archives_and_odd_lines(spark, store):
+    name, content = mention_archive("20190101000000", [mention_line(1)])
+    odd = [mention_line(2, host=b"\xff.example"), mention_line(3, flag=b""), mention_line(4) + b"\r", mention_line(5)[:-4]]
+    files = [("20190102000000.mentions.CSV.zip", content[: len(content) // 2]), (name, content), mention_archive("20190103000000", odd)]
+    accepted, rejected = ingest.ingest(_archives(spark, files), "mentions", store)
+    kept = {r["GlobalEventID"]: r for r in accepted.collect()}
+    assert set(kept) == {1, 2, 3, 4, 5}
+    assert kept[3]["InRawText"] is False and kept[5]["MentionDocTone"] is None
+    reported = [r["line"] for r in rejected.collect()]
+    assert len(reported) == 2
+    assert any(line.startswith("damaged archive: ") for line in reported) and any("\ufffd" in line for line in reported)
+
+
+def test_month_without_rows(spark, sf001, store):
+    from tidewire.plans import news
+
+    assert news.load_month_to_store(spark, sf001, 199901, store).collect() == []
+
+
+def test_lookups_read_the_published_result(spark, sf001, store):
     from tidewire.plans import news
 
-    counts = {r["name"]: r["rows"] for r in ingest.monthly_refresh(spark, sf001, 201901, store).collect()}
-    assert set(counts) == set(news.QUESTION_NAMES)
-    again = {r["name"]: r["rows"] for r in ingest.monthly_refresh(spark, sf001, 201901, store).collect()}
-    assert counts == again
-    # The refresh adds January 2019 rows, so Q2 covers at least what the stored feeds alone give.
-    assert counts["q2_actor_event_index"] >= news.actor_event_index_rows(spark, sf001).count()
+    news.q3_top_actors(spark, sf001, store=store)
+    later = news.q3_top_actors(spark, sf001, store=store)
+    assert not [f for f in later.inputFiles() if "news_mentions" in f]
+    news.events_for_actor_indexed(spark, sf001, "POLICE", store=store).count()
+    layout = news.read_published(spark, f"{store}/layouts/actor_index").inputFiles()
+    news.events_for_actor_indexed(spark, sf001, "COMPANY", store=store).count()
+    assert news.read_published(spark, f"{store}/layouts/actor_index").inputFiles() == layout
+    before = news.q1_daily_series(spark, sf001, store=store).inputFiles()
+    news.load_month_to_store(spark, sf001, 201806, store)
+    assert news.q1_daily_series(spark, sf001, store=store).inputFiles() != before
 
 
 def test_manifest_selection(spark, tmp_path):

@@ -92,3 +92,14 @@ def test_clean_birthdays_job(spark, odd, store):
     assert statuses <= {"date", "parsed", "failed", "null", "missing"}
     assert df.where("status = 'parsed' AND birthday IS NULL").count() == 0
     assert df.where("status IN ('null', 'missing') AND birthday IS NOT NULL").count() == 0
+
+
+def test_sign_ups_after_a_stopped_run(spark, sf001, tmp_path):
+    from tidewire.plans import catalogue
+
+    store = str(tmp_path / "store")
+    # A run that stopped after writing its table and before making it current.
+    spark.read.parquet(f"{sf001}/site_users.parquet").limit(3).write.parquet(f"{store}/users/table/v=stopped")
+    accepted = catalogue.register_users(spark, sf001, store=store).where("accepted").count()
+    assert accepted > 0
+    assert catalogue.register_users(spark, sf001, store=store).where("accepted").count() == accepted

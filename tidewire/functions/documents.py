@@ -58,7 +58,7 @@ def thousands(c: Column | str) -> Column:
 
 def comment_date_text(ts: Column | str) -> Column:
     """A comment date as shown on movie pages, such as ``Monday, 01/07/19``."""
-    return F.date_format(_col(ts), "EEEE, MM/dd/yy")
+    return F.date_format(_col(ts).cast("date"), "EEEE, MM/dd/yy")
 
 
 _EPOCH = datetime.datetime(1970, 1, 1)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewire.functions.documents import comment_date_text
 from tidewire.operators.ordering import number_rows
 
 COMMENT_FIELDS = ["_id", "name", "email", "movie_id", "text", "date"]
@@ -73,6 +74,22 @@ def comment_history(comments: DataFrame, movie_id: str | None) -> DataFrame:
     return numbered.select("position", "_id", "name", "email", "text", "date")
 
 
+def comment_pages(movies: DataFrame, comments: DataFrame) -> DataFrame:
+    """Each known movie's comments with their place on its page (newest first) and the date as display text.
+
+    Places are counted across tasks: comments are sorted by movie and date as a
+    whole, and a movie's first position is taken off.
+    """
+    titled = current_comments(comments).join(movies.select(F.col("_id").alias("movie_id"), "title"), "movie_id")
+    order = [F.asc("movie_id"), F.desc("date"), F.asc("_id")]
+    numbered = number_rows(titled, order).withColumnRenamed("position", "overall")
+    first = numbered.groupBy("movie_id").agg(F.min("overall").alias("first"))
+    return numbered.join(first, "movie_id").select(
+        "movie_id", "title", (F.col("overall") - F.col("first") + 1).alias("position"), "_id", "name",
+        comment_date_text("date").alias("date_text"), "text",
+    )
+
+
 @dataclass
 class ChangeResult:
     """The outcome of applying a batch of comment changes.
@@ -187,7 +204,8 @@ def outcome_of(folded: DataFrame, movies: DataFrame) -> ChangeResult:
         .agg(F.sum("delta").alias("delta"))
     )
     changed = per_movie.select(F.col("_id").alias("movie_id"))
-    fresh = latest_per_parent(next_comments.join(changed, "movie_id", "left_semi"))
+    # Each task keeps the newest ten of a movie before any row of it moves, so a busy movie stays small.
+    fresh = latest_per_parent(next_comments).join(changed, "movie_id", "left_semi")
     fresh = fresh.select(F.col("movie_id").alias("_id"), F.col("comments").alias("fresh"))
     updated = movies.join(per_movie, "_id", "left").join(fresh, "_id", "left")
     element = movies.schema["comments"].dataType

@@ -226,6 +226,15 @@ def search(movies: DataFrame, query: str, genre: str | None = None, page_no: int
     return rows.select("position", "_id", "title", "score", F.lit(total).cast("bigint").alias("total"))
 
 
+def search_all(movies: DataFrame, query: str, genre: str | None = None) -> DataFrame:
+    """All movies matching ``query``, numbered by score (equal to nine digits: by ``_id``), with their total."""
+    base = movies if genre is None else where_contains(movies, "genres", genre)
+    scored = relevance(base.select("_id", "title", "cast", "directors"), query).where(F.col("hits") > 0)
+    scored = scored.select("_id", "title", "score")
+    numbered = number_rows(scored, [F.round("score", 9).desc(), F.asc("_id")])
+    return numbered.select("position", "_id", "title", "score", F.lit(numbered.count()).cast("bigint").alias("total"))
+
+
 # --- display ----------------------------------------------------------------------
 
 

@@ -89,24 +89,24 @@ TRANSLATED_MENTION_REQUIRED = ["GlobalEventID", "EventTimeDate", "MentionTimeDat
 
 def split_fields(line: Column) -> Column:
     """Tab-separated fields; empty fields at the end of the line are dropped (they count as missing)."""
-    return F.split(F.regexp_replace(line, "\t+$", ""), "\t", -1)
+    return F.split(F.regexp_replace(line, r"\t+\z", ""), "\t", -1)
 
 
 def _typed(raw: Column, kind: str) -> Column:
     if kind == "string":
         return raw
     if kind == "flag":
-        return F.when(raw.isNotNull(), to_flag(raw))
+        return to_flag(raw)
     if kind == "date14":
         return compact_date(raw)
     return to_number(raw, kind)
 
 
-def _feed_of(name: Column) -> Column:
+def feed_of(name: Column) -> Column:
     return F.when(F.instr(name, ".translation.") > 0, F.lit("translation")).otherwise(F.lit("eng"))
 
 
-def _batch_month(name: Column) -> Column:
+def batch_month_of(name: Column) -> Column:
     return F.substring(name, 1, 6).try_cast("int")
 
 
@@ -122,7 +122,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
     name = base_name("path")
     typed = [_typed(F.get(F.col("_f"), i), kind).alias(n) for i, (n, kind) in enumerate(EVENT_FIELDS)]
     out = lines.withColumn("_f", fields).select(
-        "path", "entry", "line_number", "line", *typed, _feed_of(name).alias("feed"), _batch_month(name).alias("batch_month")
+        "path", "entry", "line_number", "line", *typed, feed_of(name).alias("feed"), batch_month_of(name).alias("batch_month")
     )
     ok = F.lit(True)
     for n in EVENT_REQUIRED:
@@ -140,25 +140,24 @@ def parse_mentions(lines: DataFrame) -> DataFrame:
     """
     fields = split_fields(F.col("line"))
     name = base_name("path")
-    feed = _feed_of(name)
+    feed = feed_of(name)
     translated = feed == F.lit("translation")
     typed = []
-    present = []
     for i, (n, kind) in enumerate(MENTION_FIELDS):
         raw = F.get(F.col("_f"), i)
         value = _typed(raw, kind)
         if n in ("MentionDocTranslationInfo", "Extras"):
             value = F.when(translated, value)
         typed.append(value.alias(n))
-        present.append((n, kind, raw))
     out = lines.withColumn("_f", fields).select(
-        "path", "entry", "line_number", "line", "_f", *typed, feed.alias("feed"), _batch_month(name).alias("batch_month")
+        "path", "entry", "line_number", "line", "_f", *typed, feed.alias("feed"), batch_month_of(name).alias("batch_month")
     )
     english_ok = F.lit(True)
-    for n, kind, _ in present[:14]:
+    for i, (n, kind) in enumerate(MENTION_FIELDS[:14]):
         if n in ENGLISH_MENTION_OPTIONAL:
             continue
-        english_ok = english_ok & F.col(n).isNotNull()
+        # A missing flag reads as false, so the text itself must be there.
+        english_ok = english_ok & (F.get("_f", F.lit(i)) if kind == "flag" else F.col(n)).isNotNull()
     translated_ok = F.lit(True)
     for n in TRANSLATED_MENTION_REQUIRED:
         translated_ok = translated_ok & F.col(n).isNotNull()

@@ -36,9 +36,9 @@ def daily_series(volume: DataFrame, countries: DataFrame, language: str, locatio
 
     Rows whose year, month and event day name no real date are dropped.  A
     location listed twice in ``countries`` gives two rows per date; an unlisted
-    one gives none.  ``'null'`` never qualifies as a location.
+    one gives none.  ``'null'`` never qualifies as a location or language.
     """
-    if location is None or location == "null":
+    if location is None or "null" in (location, language):
         location_match = F.lit(False)
     else:
         location_match = F.col(LOCATION) == location
@@ -287,3 +287,47 @@ def relation_for_month(scores: DataFrame, a: str, b: str, month_key: int) -> Dat
     a1, a2 = F.col("Actor1Geo_CountryCode"), F.col("Actor2Geo_CountryCode")
     pair = ((a1 == a) & (a2 == b)) | ((a1 == b) & (a2 == a))
     return scores.where(pair & (F.col("MonthYear") == month_key))
+
+
+def country_profiles(
+    countries: DataFrame, volume: DataFrame, tone: DataFrame, totals: DataFrame, relations: DataFrame
+) -> DataFrame:
+    """Per country: article volume, most positive and most negative actor, divisiveness and worst relation.
+
+    The four inputs are published question tables.  The worst relation is the
+    lowest monthly score towards another listed country.
+    """
+    names = countries.select("FIPS", "SHORT_NAME").distinct()
+    codes = countries.select("FIPS").distinct()
+    articles = volume.groupBy(F.col(LOCATION).alias("FIPS")).agg(F.sum("nb_articles").alias("nb_articles"))
+    actors = (
+        tone.where(~F.col("Actor1Code").isin("", "null") & F.coalesce(F.col(LANGUAGE) != "null", F.lit(True)))
+        .groupBy(F.col(LOCATION).alias("FIPS"), "Actor1Code")
+        .agg(F.sum("nb_articles_positifs").alias("positive"), F.sum("nb_articles_negatifs").alias("negative"))
+        .groupBy("FIPS")
+        .agg(*[
+            F.min(F.struct((-F.col(sign)).alias("n"), "Actor1Code"))["Actor1Code"].alias(f"top_{sign}_actor")
+            for sign in ("positive", "negative")
+        ])
+    )
+    partner = codes.withColumnRenamed("FIPS", "Actor2Geo_CountryCode")
+    lowest = (
+        relations.where(F.col("avgGoldsteinScale").isNotNull() & (F.col("Actor1Geo_CountryCode") != F.col("Actor2Geo_CountryCode")))
+        .join(partner, "Actor2Geo_CountryCode")
+        .groupBy(F.col("Actor1Geo_CountryCode").alias("FIPS"))
+        .agg(F.min(F.struct("avgGoldsteinScale", "Actor2Geo_CountryCode")).alias("lowest"))
+    )
+    divisive = totals.select(F.col(LOCATION).alias("FIPS"), "totalGoldstein")
+    joined = names
+    for part in (articles, divisive, actors, lowest):
+        joined = joined.join(part, "FIPS", "left")
+    return joined.select(
+        "FIPS",
+        "SHORT_NAME",
+        "nb_articles",
+        "totalGoldstein",
+        "top_positive_actor",
+        "top_negative_actor",
+        F.col("lowest.avgGoldsteinScale").alias("lowest_relation"),
+        F.col("lowest.Actor2Geo_CountryCode").alias("lowest_partner"),
+    )

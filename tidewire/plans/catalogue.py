@@ -17,7 +17,7 @@ from tidewire.operators import people as P
 from tidewire.operators.reports import most_frequent
 from tidewire.functions.documents import comment_id
 from tidewire.session import input_table, store_root
-from tidewire.sources.tables import path_exists, publish_table, publish_tables, read_published
+from tidewire.sources.tables import is_published, publish_table, publish_tables, read_published
 
 
 def _store(spark: SparkSession, data_dir: str, store: str | None) -> str:
@@ -164,6 +164,22 @@ def derive_comment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select(F.col("change_id").cast("bigint"), comment_id("movie_id", "name", "date").alias("derived_id"))
 
 
+def comment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments of every movie, newest first, with their dates as display text."""
+    return C.comment_pages(_movies(spark, data_dir), input_table(spark, data_dir, "movie_comments"))
+
+
+def reshape_then_search(
+    spark: SparkSession, data_dir: str, query: str | None = None, genre: str | None = None
+) -> DataFrame:
+    """Every reshaped first-import movie that matches ``query``, best first (default: the most frequent actor's name)."""
+    movies = M.reshape_movies(input_table(spark, data_dir, "raw_movies"))
+    if query is None:
+        found = most_frequent(movies.select(F.explode("actors").alias("actor")), "actor", [""]).collect()
+        query = found[0]["actor"] if found else ""
+    return M.search_all(movies.withColumnRenamed("actors", "cast"), query, genre)
+
+
 # --- comment changes ---------------------------------------------------------------
 
 
@@ -223,7 +239,7 @@ def register_users(spark: SparkSession, data_dir: str, store: str | None = None)
     """
     root = f"{_store(spark, data_dir, store)}/users"
     requests = input_table(spark, data_dir, "site_users")
-    existing = read_published(spark, f"{root}/table") if path_exists(spark, f"{root}/table") else None
+    existing = read_published(spark, f"{root}/table") if is_published(spark, f"{root}/table") else None
     decisions = spark.read.parquet(publish_table(P.register_users(requests, existing), f"{root}/decisions"))
     accepted = P.accepted_users(requests, decisions)
     if existing is not None:

@@ -12,10 +12,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.operators.parse import EVENT_OUTPUT, MENTION_OUTPUT, QUARANTINE_COLUMNS, parse_events, parse_mentions
+from tidewire.operators.parse import (
+    EVENT_OUTPUT,
+    MENTION_OUTPUT,
+    QUARANTINE_COLUMNS,
+    batch_month_of,
+    feed_of,
+    parse_events,
+    parse_mentions,
+)
 from tidewire.session import input_table, store_root
 from tidewire.sources.archives import archive_lines as unpack_lines
-from tidewire.sources.archives import archive_lines_from_files
+from tidewire.sources.archives import archive_lines_from_files, read_archives
 from tidewire.sources.tables import load_partitions
 
 # Archive kinds by file-name suffix.
@@ -23,8 +31,9 @@ EVENT_SUFFIXES = (".export.CSV.zip",)
 MENTION_SUFFIXES = (".mentions.CSV.zip",)
 
 
-def _store(spark: SparkSession, data_dir: str, store: str | None) -> str:
-    return store or store_root(spark, data_dir)
+def _store(spark: SparkSession, data_dir: str, store: str | None, area: str) -> str:
+    """``store``, or by default a store for one job, so its result depends on its input alone."""
+    return store or f"{store_root(spark, data_dir)}/{area}"
 
 
 def feed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +58,21 @@ def data_lines(archives: DataFrame) -> DataFrame:
     return unpack_lines(archives).where(~F.col("entry").endswith(".md5"))
 
 
-def ingest(
-    archives: DataFrame | None, kind: str, store: str, lines: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
+def covered_partitions(archives: DataFrame) -> list[str]:
+    """The feeds and load months of an archive listing, as partition names."""
+    name = F.substring_index(F.col("path"), "/", -1)
+    found = archives.select(feed_of(name).alias("feed"), batch_month_of(name).alias("batch_month")).where("batch_month IS NOT NULL")
+    return sorted(f"feed={r['feed']}/batch_month={r['batch_month']}" for r in found.distinct().collect())
+
+
+def ingest(archives: DataFrame, kind: str, store: str, lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Parses archives of one kind and stores accepted rows and quarantined lines.
 
-    Takes either an archive listing with contents (``archives``) or their
-    already unpacked ``lines``.  Returns (accepted rows of this load, rejected
+    ``archives`` lists what is loaded, with contents unless their unpacked
+    ``lines`` are given.  The load replaces every feed and month that an archive
+    stands for, also where no line of it is accepted or rejected.  Lines with
+    bytes that are not UTF-8 are listed with the rejected ones even if they
+    parse.  Returns (accepted rows of this load, rejected
     lines of this load), both read back from storage.  The parsed lines are
     persisted while both are written, so each archive is unpacked once.
     """
@@ -69,9 +86,11 @@ def ingest(
     try:
         output = EVENT_OUTPUT if kind == "events" else MENTION_OUTPUT
         good = parsed.where(F.col("accepted")).select(*output)
-        bad = parsed.where(~F.col("accepted")).select(*QUARANTINE_COLUMNS, "feed", "batch_month")
-        accepted_path = load_partitions(good, f"{store}/feeds/{table}", ["feed", "batch_month"])
-        rejected_path = load_partitions(bad, f"{store}/quarantine/{table}", ["feed", "batch_month"])
+        unclear = F.col("line").contains("\ufffd")  # what bytes that are not UTF-8 became
+        bad = parsed.where(~F.col("accepted") | unclear).select(*QUARANTINE_COLUMNS, "feed", "batch_month")
+        keys, covers = ["feed", "batch_month"], covered_partitions(archives)
+        accepted_path = load_partitions(good, f"{store}/feeds/{table}", keys, covers=covers)
+        rejected_path = load_partitions(bad, f"{store}/quarantine/{table}", keys, covers=covers)
     finally:
         parsed.unpersist()
     accepted = spark.read.schema(good.schema).option("basePath", accepted_path).parquet(accepted_path)
@@ -87,14 +106,14 @@ def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_mention_archives(spark: SparkSession, data_dir: str, month: int | None = None, store: str | None = None) -> DataFrame:
     """Typed mention rows from the raw mention archives (both feeds), stored by feed and load month."""
     archives = archives_of_kind(feed_archives(spark, data_dir), "mentions", month)
-    accepted, _ = ingest(archives, "mentions", _store(spark, data_dir, store))
+    accepted, _ = ingest(archives, "mentions", _store(spark, data_dir, store, "mention_archives"))
     return accepted
 
 
 def ingest_event_archives(spark: SparkSession, data_dir: str, month: int | None = None, store: str | None = None) -> DataFrame:
     """Typed event rows from the raw event archives (both feeds), stored by feed and load month."""
     archives = archives_of_kind(feed_archives(spark, data_dir), "events", month)
-    accepted, _ = ingest(archives, "events", _store(spark, data_dir, store))
+    accepted, _ = ingest(archives, "events", _store(spark, data_dir, store, "event_archives"))
     return accepted
 
 
@@ -110,25 +129,22 @@ def ingest_archive_files(spark: SparkSession, pattern: str, kind: str, store: st
     chosen = F.lit(False)
     for suffix in suffixes:
         chosen = chosen | name.endswith(suffix)
-    accepted, _ = ingest(None, kind, store, lines.where(chosen))
+    listing = read_archives(spark, pattern).select("path").where(chosen)
+    accepted, _ = ingest(listing, kind, store, lines.where(chosen))
     return accepted
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str, month: int = 201901, store: str | None = None) -> DataFrame:
     """Ingests one month of raw archives, adds it to the feeds and republishes the five questions.
 
-    The combined feeds are the input tables without any rows loaded for
-    ``month``, plus the rows just ingested for it.  Returns ``(name, rows)``
-    per published question.
+    The questions cover the input tables and every month refreshed so far; a
+    refreshed month stands in place of the input tables' rows for it.  Returns
+    ``(name, rows)`` per published question.
     """
-    from tidewire.plans.news import publish_questions
+    from tidewire.plans.news import publish_stored
 
-    root = _store(spark, data_dir, store)
+    root = _store(spark, data_dir, store, "monthly_refresh")
     archives = feed_archives(spark, data_dir)
-    events_new, _ = ingest(archives_of_kind(archives, "events", month), "events", root)
-    mentions_new, _ = ingest(archives_of_kind(archives, "mentions", month), "mentions", root)
-    events = input_table(spark, data_dir, "news_events").where(F.col("batch_month") != month)
-    mentions = input_table(spark, data_dir, "news_mentions").where(F.col("batch_month") != month)
-    events_all = events.unionByName(events_new.where(F.col("batch_month") == month), allowMissingColumns=False)
-    mentions_all = mentions.unionByName(mentions_new.where(F.col("batch_month") == month), allowMissingColumns=False)
-    return publish_questions(mentions_all, events_all, root)
+    for kind in ("events", "mentions"):
+        ingest(archives_of_kind(archives, kind, month), kind, root)
+    return publish_stored(spark, data_dir, root)

@@ -10,6 +10,8 @@ never recompute the question.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,17 @@ from tidewire.operators import questions as Q
 from tidewire.operators import reports as R
 from tidewire.operators.mentions import FIRST_YEAR, enrich_mentions, weighted_enrichment
 from tidewire.operators.mentions import normalize_mentions as align_mentions
-from tidewire.session import input_table, new_run_id, store_root
-from tidewire.sources.lookups import country_outlines
+from tidewire.session import input_table, store_root
+from tidewire.operators.feeds import audit, load_log, stories
+from tidewire.sources.lookups import country_outlines, read_lookup
 from tidewire.sources.tables import (
-    append_table,
+    content_tag,
     load_partitions,
+    loaded_partitions,
     publish_table,
     publish_tables,
+    published_tag,
+    read_batches,
     read_loaded,
     read_published,
     write_clustered,
@@ -38,63 +44,109 @@ QUESTION_NAMES = [
 ]
 
 
-def _store(spark: SparkSession, data_dir: str, store: str | None) -> str:
-    return store or store_root(spark, data_dir)
+def _store(spark: SparkSession, data_dir: str, store: str | None, area: str = "questions") -> str:
+    """``store``, or by default a store for one kind of job, so no other kind changes what it finds there."""
+    return store or f"{store_root(spark, data_dir)}/{area}"
+
+
+FEED_TABLES = ("news_mentions", "news_events")
 
 
-def news_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The mention and event tables of ``data_dir``."""
-    return input_table(spark, data_dir, "news_mentions"), input_table(spark, data_dir, "news_events")
+def news_tables(spark: SparkSession, data_dir: str, store: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The mention and event tables of ``data_dir``, with what was loaded into ``store``.
 
+    A month loaded there (:func:`load_month_to_store` and the archive jobs)
+    stands in place of the input table's; archives that arrived as a stream are
+    added.
+    """
+    tables = []
+    for name in FEED_TABLES:
+        rows = input_table(spark, data_dir, name)
+        if store:
+            months = {int(part.rsplit("=", 1)[1]) for part in loaded_partitions(spark, f"{store}/feeds/{name}")}
+            streamed = read_batches(spark, f"{store}/streams/archives/feeds/{name}", rows.schema)
+            if months:
+                stored = read_loaded(spark, f"{store}/feeds/{name}", rows.schema)
+                rows = rows.where(~F.col("batch_month").isin(months)).unionByName(stored)
+            if streamed is not None:
+                rows = rows.unionByName(streamed)
+        tables.append(rows)
+    return tables[0], tables[1]
+
+
+def _input_tag(spark: SparkSession, data_dir: str, store: str) -> str:
+    """Changes when the tables that :func:`news_tables` reads do."""
+    stored = [f"{store}/{kind}/{name}" for kind in ("feeds", "streams/archives/feeds") for name in FEED_TABLES]
+    return content_tag(spark, [*(f"{data_dir.rstrip('/')}/{name}.parquet" for name in FEED_TABLES), *stored])
+
+
+def _publish(spark: SparkSession, data_dir: str, store: str | None, name: str, rows: Callable[..., DataFrame]) -> DataFrame:
+    """Computes a question and publishes it as ``results/<name>``."""
+    root = _store(spark, data_dir, store)
+    tag = _input_tag(spark, data_dir, root)
+    return spark.read.parquet(publish_table(rows(spark, data_dir, store=root), f"{root}/results/{name}", tag=tag))
 
-def _publish(df: DataFrame, store: str, name: str) -> DataFrame:
-    path = publish_table(df, f"{store}/results/{name}")
-    return df.sparkSession.read.parquet(path)
+
+def _published(spark: SparkSession, data_dir: str, store: str | None, name: str, rows: Callable[..., DataFrame]) -> DataFrame:
+    """A question's published result; it is computed only if there is none or its input has changed since."""
+    root = _store(spark, data_dir, store)
+    target = f"{root}/results/{name}"
+    if published_tag(spark, target) == _input_tag(spark, data_dir, root):
+        return read_published(spark, target)
+    return _publish(spark, data_dir, store, name, rows)
 
 
 # --- the five questions ------------------------------------------------------------
 
 
-def article_volume_rows(spark: SparkSession, data_dir: str, year: int = FIRST_YEAR) -> DataFrame:
-    m, e = news_tables(spark, data_dir)
+def article_volume_rows(
+    spark: SparkSession, data_dir: str, year: int = FIRST_YEAR, store: str | None = None
+) -> DataFrame:
+    m, e = news_tables(spark, data_dir, store)
     return Q.article_volume(weighted_enrichment(m, e, year, Q.VOLUME_EVENT_COLUMNS))
 
 
-def actor_event_index_rows(spark: SparkSession, data_dir: str, year: int = FIRST_YEAR) -> DataFrame:
-    m, e = news_tables(spark, data_dir)
+def actor_event_index_rows(
+    spark: SparkSession, data_dir: str, year: int = FIRST_YEAR, store: str | None = None
+) -> DataFrame:
+    m, e = news_tables(spark, data_dir, store)
     return Q.actor_event_index(weighted_enrichment(m, e, year, Q.INDEX_EVENT_COLUMNS))
 
 
 def actor_tone_count_rows(
-    spark: SparkSession, data_dir: str, year: int = FIRST_YEAR, keep_one_sided: bool = False
+    spark: SparkSession, data_dir: str, year: int = FIRST_YEAR, keep_one_sided: bool = False, store: str | None = None
 ) -> DataFrame:
-    m, e = news_tables(spark, data_dir)
+    m, e = news_tables(spark, data_dir, store)
     return Q.actor_tone_counts(weighted_enrichment(m, e, year, Q.TONE_EVENT_COLUMNS), keep_one_sided)
 
 
-def divisiveness_rows(spark: SparkSession, data_dir: str, year: int = FIRST_YEAR) -> DataFrame:
-    m, e = news_tables(spark, data_dir)
+def divisiveness_rows(
+    spark: SparkSession, data_dir: str, year: int = FIRST_YEAR, store: str | None = None
+) -> DataFrame:
+    m, e = news_tables(spark, data_dir, store)
     return Q.divisiveness(weighted_enrichment(m, e, year, Q.DIVISIVENESS_EVENT_COLUMNS))
 
 
-def relation_score_rows(spark: SparkSession, data_dir: str, year: int = FIRST_YEAR) -> DataFrame:
-    m, e = news_tables(spark, data_dir)
+def relation_score_rows(
+    spark: SparkSession, data_dir: str, year: int = FIRST_YEAR, store: str | None = None
+) -> DataFrame:
+    m, e = news_tables(spark, data_dir, store)
     return Q.relation_scores(weighted_enrichment(m, e, year, Q.RELATION_EVENT_COLUMNS))
 
 
 def q1_article_volume(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Q1 (original definition), published as ``results/q1_article_volume``."""
-    return _publish(article_volume_rows(spark, data_dir), _store(spark, data_dir, store), "q1_article_volume")
+    return _publish(spark, data_dir, store, "q1_article_volume", article_volume_rows)
 
 
 def q2_actor_event_index(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Q2 event index, published as ``results/q2_actor_event_index``."""
-    return _publish(actor_event_index_rows(spark, data_dir), _store(spark, data_dir, store), "q2_actor_event_index")
+    return _publish(spark, data_dir, store, "q2_actor_event_index", actor_event_index_rows)
 
 
 def q3_actor_tone_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Q3 tone counts (both signs required), published as ``results/q3_actor_tone_counts``."""
-    return _publish(actor_tone_count_rows(spark, data_dir), _store(spark, data_dir, store), "q3_actor_tone_counts")
+    return _publish(spark, data_dir, store, "q3_actor_tone_counts", actor_tone_count_rows)
 
 
 def q3_actor_tone_counts_one_sided(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +156,12 @@ def q3_actor_tone_counts_one_sided(spark: SparkSession, data_dir: str) -> DataFr
 
 def q4_divisiveness(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Q4 totals per location, published as ``results/q4_divisiveness``."""
-    return _publish(divisiveness_rows(spark, data_dir), _store(spark, data_dir, store), "q4_divisiveness")
+    return _publish(spark, data_dir, store, "q4_divisiveness", divisiveness_rows)
 
 
 def q5_relation_scores(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Q5 directed monthly relation scores, published as ``results/q5_relation_scores``."""
-    return _publish(relation_score_rows(spark, data_dir), _store(spark, data_dir, store), "q5_relation_scores")
+    return _publish(spark, data_dir, store, "q5_relation_scores", relation_score_rows)
 
 
 def q1_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +187,9 @@ def questions_from(weighted: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def publish_questions(mentions: DataFrame, events: DataFrame, store: str, year: int = FIRST_YEAR) -> DataFrame:
+def publish_questions(
+    mentions: DataFrame, events: DataFrame, store: str, year: int = FIRST_YEAR, tag: str | None = None
+) -> DataFrame:
     """Computes the five questions over the same enriched rows and publishes each.
 
     The weighted enrichment is stored once (``enriched_weighted``) and all five
@@ -145,27 +199,27 @@ def publish_questions(mentions: DataFrame, events: DataFrame, store: str, year:
     spark = mentions.sparkSession
     weighted = weighted_enrichment(mentions, events, year, Q.QUESTION_EVENT_COLUMNS)
     shared = spark.read.parquet(publish_table(weighted, f"{store}/enriched_weighted"))
-    paths = publish_tables({f"{store}/results/{name}": df for name, df in questions_from(shared).items()})
+    paths = publish_tables({f"{store}/results/{name}": df for name, df in questions_from(shared).items()}, tag=tag)
     counts = [(name, spark.read.parquet(paths[f"{store}/results/{name}"]).count()) for name in QUESTION_NAMES]
     return spark.createDataFrame(counts, "name string, rows bigint")
 
 
 def publish_all_questions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Runs the five questions in one job and publishes all five result tables."""
-    m, e = news_tables(spark, data_dir)
-    return publish_questions(m, e, _store(spark, data_dir, store))
+    return publish_stored(spark, data_dir, _store(spark, data_dir, store))
 
 
-def enrich_mentions_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Appends this load's full-width enriched mention rows to ``enriched_mentions`` and returns them.
+def publish_stored(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Publishes the five questions over the input tables and all months loaded into ``store``."""
+    m, e = news_tables(spark, data_dir, store)
+    return publish_questions(m, e, store, tag=_input_tag(spark, data_dir, store))
 
-    Each run is appended as its own ``load_id`` partition of the stored table.
-    """
-    m, e = news_tables(spark, data_dir)
-    run = new_run_id()
-    target = f"{_store(spark, data_dir, store)}/enriched_mentions"
-    append_table(enrich_mentions(m, e).withColumn("load_id", F.lit(run)), target, partition_by=["load_id"])
-    return spark.read.parquet(target).where(F.col("load_id") == run).drop("load_id")
+
+def enrich_mentions_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Stores the full-width enriched mention rows as ``enriched_mentions``, replacing earlier ones, and returns them."""
+    root = _store(spark, data_dir, store)
+    m, e = news_tables(spark, data_dir, root)
+    return spark.read.parquet(publish_table(enrich_mentions(m, e), f"{root}/enriched_mentions"))
 
 
 def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +246,7 @@ def busiest_value(df: DataFrame, column: str, exclude: list[str] | None = None,
 
 
 def q1_daily_series(
-    spark: SparkSession, data_dir: str, language: str = "eng", location: str | None = None
+    spark: SparkSession, data_dir: str, language: str = "eng", location: str | None = None, store: str | None = None
 ) -> DataFrame:
     """Daily Q1 volume for one language and one location, with the country name.
 
@@ -200,12 +254,14 @@ def q1_daily_series(
     """
     _, events = news_tables(spark, data_dir)
     if location is None:
-        location = busiest_value(events, "ActionGeo_CountryCode")
+        location = busiest_value(events, "ActionGeo_CountryCode", exclude=["", "null"])
     countries = input_table(spark, data_dir, "countries")
-    return R.daily_series(article_volume_rows(spark, data_dir), countries, language, location)
+    return R.daily_series(_published(spark, data_dir, store, "q1_article_volume", article_volume_rows), countries, language, location)
 
 
-def q2_events_for_actor(spark: SparkSession, data_dir: str, actor: str | None = None) -> DataFrame:
+def q2_events_for_actor(
+    spark: SparkSession, data_dir: str, actor: str | None = None, store: str | None = None
+) -> DataFrame:
     """Indexed events naming ``actor`` in either position, with the event code's description.
 
     ``actor`` defaults to the most frequent non-empty ``Actor1Name``.
@@ -214,13 +270,16 @@ def q2_events_for_actor(spark: SparkSession, data_dir: str, actor: str | None =
     if actor is None:
         actor = busiest_value(events, "Actor1Name", exclude=[""])
     codes = input_table(spark, data_dir, "event_codes")
-    return R.events_for_actor(actor_event_index_rows(spark, data_dir), codes, actor)
+    index = _published(spark, data_dir, store, "q2_actor_event_index", actor_event_index_rows)
+    return R.events_for_actor(index, codes, actor)
 
 
-def q3_top_actors(spark: SparkSession, data_dir: str, language: str = "eng", month: int = 1, k: int = 10) -> DataFrame:
+def q3_top_actors(
+    spark: SparkSession, data_dir: str, language: str = "eng", month: int = 1, k: int = 10, store: str | None = None
+) -> DataFrame:
     """The ``k`` actors with most positive and most negative rows for one language and month."""
     countries = input_table(spark, data_dir, "countries")
-    rows = R.dashboard_rows(actor_tone_count_rows(spark, data_dir), countries)
+    rows = R.dashboard_rows(_published(spark, data_dir, store, "q3_actor_tone_counts", actor_tone_count_rows), countries)
     return R.top_actors(rows.where((F.col(Q.LANGUAGE) == language) & (F.col("monthmention") == month)), k)
 
 
@@ -232,6 +291,7 @@ def q3_dashboard_ranks(
     location: str | None = None,
     positive: tuple[int, int] = (2, 8),
     negative: tuple[int, int] = (2, 5),
+    store: str | None = None,
 ) -> DataFrame:
     """Dashboard bars for one month, language and location, skipping the leader by default.
 
@@ -239,7 +299,7 @@ def q3_dashboard_ranks(
     the most dashboard rows.
     """
     countries = input_table(spark, data_dir, "countries")
-    rows = R.dashboard_rows(actor_tone_count_rows(spark, data_dir), countries)
+    rows = R.dashboard_rows(_published(spark, data_dir, store, "q3_actor_tone_counts", actor_tone_count_rows), countries)
     if month is None or language is None or location is None:
         month, language, location = R.busiest_slice(rows)
     sliced = rows.where(
@@ -248,19 +308,21 @@ def q3_dashboard_ranks(
     return R.rank_windows(sliced, positive, negative)
 
 
-def q3_actor_trend(spark: SparkSession, data_dir: str, actor: str | None = None) -> DataFrame:
+def q3_actor_trend(
+    spark: SparkSession, data_dir: str, actor: str | None = None, store: str | None = None
+) -> DataFrame:
     """Monthly positive and negative totals for one actor (defaults to the actor with most Q3 rows)."""
     countries = input_table(spark, data_dir, "countries")
-    counts = actor_tone_count_rows(spark, data_dir)
+    counts = _published(spark, data_dir, store, "q3_actor_tone_counts", actor_tone_count_rows)
     if actor is None:
-        actor = busiest_value(counts, "Actor1Code")
+        actor = busiest_value(counts, "Actor1Code", exclude=["", "null"])
     return R.actor_trend(R.dashboard_rows(counts, countries), actor)
 
 
 def q3_dashboard_export(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Writes Q3 counts with country names as a headed CSV file and returns it read back."""
     countries = input_table(spark, data_dir, "countries")
-    export = R.dashboard_export(actor_tone_count_rows(spark, data_dir), countries)
+    export = R.dashboard_export(_published(spark, data_dir, store, "q3_actor_tone_counts", actor_tone_count_rows), countries)
     return R.write_and_read_csv(export, f"{_store(spark, data_dir, store)}/exports/q3_dashboard")
 
 
@@ -277,12 +339,12 @@ def dashboard_sample_rows(spark: SparkSession, data_dir: str, seed: int = 7, n:
 def q4_divisiveness_map(spark: SparkSession, data_dir: str, bins: int = 5, store: str | None = None) -> DataFrame:
     """Q4 totals in ``bins`` equal-width bins between the global extremes, with country names."""
     countries = input_table(spark, data_dir, "countries")
-    totals = q4_divisiveness(spark, data_dir, store)
+    totals = _published(spark, data_dir, store, "q4_divisiveness", divisiveness_rows)
     return R.divisiveness_map(totals, countries, bins)
 
 
 def q5_relation_series(
-    spark: SparkSession, data_dir: str, a: str | None = None, b: str | None = None, year: int = 2018
+    spark: SparkSession, data_dir: str, a: str | None = None, b: str | None = None, year: int = 2018, store: str | None = None
 ) -> DataFrame:
     """Twelve monthly relation scores between ``a`` and ``b`` in ``year``, both directions.
 
@@ -293,7 +355,7 @@ def q5_relation_series(
         a = busiest_value(events, "Actor1Geo_CountryCode", exclude=[""])
     if b is None:
         b = busiest_value(events, "Actor1Geo_CountryCode", exclude=[""], rank=2)
-    return R.relation_series(relation_score_rows(spark, data_dir), a, b, year)
+    return R.relation_series(_published(spark, data_dir, store, "q5_relation_scores", relation_score_rows), a, b, year)
 
 
 def actor_index_layout(spark: SparkSession, data_dir: str, files: int = 4, store: str | None = None) -> DataFrame:
@@ -304,13 +366,15 @@ def actor_index_layout(spark: SparkSession, data_dir: str, files: int = 4, store
     ranges and Bloom filters on both names so actor lookups skip data.
     """
     target = f"{_store(spark, data_dir, store)}/layouts/actor_index"
+    root = _store(spark, data_dir, store)
     path = write_clustered(
-        actor_event_index_rows(spark, data_dir),
+        _published(spark, data_dir, root, "q2_actor_event_index", actor_event_index_rows),
         target,
         hash_by="EventId",
         sort_by=["Actor1Name", "Actor2Name"],
         files=files,
         bloom_columns=["Actor1Name", "Actor2Name"],
+        tag=_input_tag(spark, data_dir, root),
     )
     return spark.read.parquet(path)
 
@@ -327,8 +391,8 @@ def events_for_actor_indexed(
     """Q2 actor lookup served from the stored actor index layout.
 
     Writes the layout (event ids spread over ``files`` files, rows sorted by
-    actor names, with per-row-group ranges and Bloom filters on both names),
-    then reads it with the actor predicate pushed into the scan, so files and
+    actor names, with per-row-group ranges and Bloom filters on both names)
+    unless it stands and its input is unchanged, then reads it with the actor predicate pushed into the scan, so files and
     row groups that cannot hold the actor are skipped.  Returns the same rows
     as :func:`q2_events_for_actor`.
     """
@@ -336,7 +400,8 @@ def events_for_actor_indexed(
     if actor is None:
         actor = busiest_value(events, "Actor1Name", exclude=[""])
     root = _store(spark, data_dir, store)
-    actor_index_layout(spark, data_dir, files, root)
+    if published_tag(spark, f"{root}/layouts/actor_index") != _input_tag(spark, data_dir, root):
+        actor_index_layout(spark, data_dir, files, root)
     index = lookup_actor(spark, f"{root}/layouts/actor_index", actor)
     return R.events_for_actor(index, input_table(spark, data_dir, "event_codes"), actor)
 
@@ -352,21 +417,75 @@ def country_outline_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_outlines(input_table(spark, data_dir, "country_outlines"), input_table(spark, data_dir, "countries"))
 
 
-# --- serving store -----------------------------------------------------------------
+def load_lookup_files(spark: SparkSession, event_codes: str, countries: str, store: str) -> DataFrame:
+    """Loads the event-code (tabs) and country (semicolons) files as the lookup tables ``lookups/events`` and ``/countries``.
+
+    Each replaces the previous one.  Returns every code with its label.
+    """
+    files = {
+        "events": read_lookup(spark, event_codes, {"CAMEOEVENTCODE": "code", "EVENTDESCRIPTION": "label"}),
+        "countries": read_lookup(spark, countries, {"FIPS": "code", "SHORT_NAME": "label"}, sep=";"),
+    }
+    paths = publish_tables({f"{store}/lookups/{name}": rows for name, rows in files.items()})
+    loaded = [spark.read.parquet(paths[f"{store}/lookups/{name}"]).select(F.lit(name).alias("lookup"), "code", "label") for name in files]
+    return loaded[0].unionByName(loaded[1])
+
+
+# --- stored months -----------------------------------------------------------------
+
+
+def load_month(spark: SparkSession, data_dir: str, month: int, root: str) -> None:
+    """Copies one load month of both tables and feeds into ``<root>/feeds``, in place of what was there for it."""
+    covers = [f"feed={feed}/batch_month={month}" for feed in ("eng", "translation")]
+    for table in FEED_TABLES:
+        rows = input_table(spark, data_dir, table).where(F.col("batch_month") == month)
+        load_partitions(rows, f"{root}/feeds/{table}", ["feed", "batch_month"], covers=covers)
 
 
 def load_month_to_store(spark: SparkSession, data_dir: str, month: int = 201806, store: str | None = None) -> DataFrame:
-    """Copies one load month of events and mentions, both feeds, into the serving tables.
+    """Copies one load month of events and mentions, both feeds, into the store that the questions read.
 
-    Rows land in ``serving/news_events`` and ``serving/news_mentions``,
-    partitioned by feed and load month; loading the same month again
-    replaces it, leaving one copy.  Returns rows copied per (table, feed).
+    Loading the same month again replaces it, leaving one copy.  Returns the
+    rows copied per (table, feed); a month without rows returns none.
     """
-    root = f"{_store(spark, data_dir, store)}/serving"
-    out = []
-    for table in ("news_events", "news_mentions"):
-        rows = input_table(spark, data_dir, table).where(F.col("batch_month") == month)
-        load_partitions(rows, f"{root}/{table}", ["feed", "batch_month"])
-        stored = read_loaded(spark, f"{root}/{table}").where(F.col("batch_month") == month)
-        out.append(stored.groupBy("feed").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "feed", "rows"))
-    return out[0].unionByName(out[1])
+    root = _store(spark, data_dir, store, "month_loads")
+    load_month(spark, data_dir, month, root)
+    counts = []
+    for table in FEED_TABLES:
+        stored = read_loaded(
+            spark, f"{root}/feeds/{table}", input_table(spark, data_dir, table).schema, only=lambda p: p.endswith(f"={month}")
+        )
+        counts.append(stored.groupBy(F.lit(table).alias("table"), "feed").agg(F.count(F.lit(1)).alias("rows")))
+    return counts[0].unionByName(counts[1])
+
+
+def backfill_months(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Loads every month into the store in turn, publishes the questions, and tells what stood there after each load."""
+    root = _store(spark, data_dir, store, "backfill")
+    months = [input_table(spark, data_dir, table).select("batch_month").distinct() for table in FEED_TABLES]
+    for row in months[0].union(months[1]).distinct().orderBy("batch_month").collect():
+        load_month(spark, data_dir, row["batch_month"], root)
+    publish_stored(spark, data_dir, root)
+    mentions, events = news_tables(spark, data_dir, root)
+    return load_log(mentions, events)
+
+
+def country_profiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """One profile per country from the published volume, tone, divisiveness and relation tables."""
+    return R.country_profiles(
+        input_table(spark, data_dir, "countries"),
+        _published(spark, data_dir, store, "q1_article_volume", article_volume_rows),
+        _published(spark, data_dir, store, "q3_actor_tone_counts", actor_tone_count_rows),
+        _published(spark, data_dir, store, "q4_divisiveness", divisiveness_rows),
+        _published(spark, data_dir, store, "q5_relation_scores", relation_score_rows),
+    )
+
+
+def event_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long, how widely and in what tone each event was told."""
+    return stories(input_table(spark, data_dir, "news_mentions"))
+
+
+def audit_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would distort the questions, per feed and load month."""
+    return audit(*news_tables(spark, data_dir))

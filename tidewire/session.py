@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -48,7 +49,9 @@ def store_root(spark: SparkSession, data_dir: str) -> str:
     progress computed from one set of tables never mix with another's.
     """
     path = data_dir.rstrip("/")
-    digest = hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
+    # A URI means the same everywhere; a plain path depends on the working folder.
+    place = path if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", path) else os.path.abspath(path)
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     label = os.path.basename(path) or "data"
     return f"{shared_dir(spark)}/tidewire/{label}-{digest}"
 

@@ -24,6 +24,9 @@ LINE_SCHEMA = StructType(
 # Lines per emitted Arrow batch.
 BATCH_LINES = 8192
 
+# How the line (number 0) begins that stands for what can't be read of a damaged archive.
+DAMAGED = "damaged archive: "
+
 
 def read_archives(spark: SparkSession, pattern: str) -> DataFrame:
     """Lists archive files matching ``pattern`` as ``binaryFile`` rows (path, modificationTime, length, content)."""
@@ -41,9 +44,11 @@ def _unpacker(batch_lines: int, open_paths: bool = False):
     """
     import io
     import zipfile
+    import zlib
 
     import pyarrow as pa
 
+    damaged = DAMAGED
     schema = pa.schema(
         [
             pa.field("path", pa.string(), False),
@@ -60,6 +65,19 @@ def _unpacker(batch_lines: int, open_paths: bool = False):
             for line in text:
                 yield line[:-1] if line.endswith("\n") else line
 
+    def archive_rows(raw_file):
+        # What can be read before the damage is kept; the rest is one row that says what is wrong.
+        entry = ""
+        try:
+            with zipfile.ZipFile(raw_file) as archive:
+                for info in archive.infolist():
+                    entry = info.filename
+                    if not info.is_dir():
+                        for number, line in enumerate(entry_lines(archive, info), start=1):
+                            yield entry, number, line
+        except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError) as damage:
+            yield entry, 0, f"{damaged}{type(damage).__name__}: {damage}"
+
     def unpack(batches):
         paths, entries, numbers, lines = [], [], [], []
 
@@ -96,17 +114,14 @@ def _unpacker(batch_lines: int, open_paths: bool = False):
                 if raw_file is None:
                     continue
                 path = path_col[i].as_py()
-                with raw_file, zipfile.ZipFile(raw_file) as archive:
-                    for info in archive.infolist():
-                        if info.is_dir():
-                            continue
-                        for number, line in enumerate(entry_lines(archive, info), start=1):
-                            paths.append(path)
-                            entries.append(info.filename)
-                            numbers.append(number)
-                            lines.append(line)
-                            if len(lines) >= batch_lines:
-                                yield flush()
+                with raw_file:
+                    for entry, number, line in archive_rows(raw_file):
+                        paths.append(path)
+                        entries.append(entry)
+                        numbers.append(number)
+                        lines.append(line)
+                        if len(lines) >= batch_lines:
+                            yield flush()
         if lines:
             yield flush()
 
@@ -118,7 +133,9 @@ def archive_lines(archives: DataFrame) -> DataFrame:
 
     ``archives`` has ``path`` and ``content`` columns, as ``binaryFile`` gives.
     Lines end at ``\\n`` only; a final line break adds no line; an empty entry
-    gives no rows; text is kept exactly (tabs, quotes, spaces).
+    gives no rows; text is kept exactly (tabs, quotes, spaces), but for bytes that
+    are not UTF-8, which become U+FFFD.  A damaged archive gives the lines before
+    the damage and one line with number 0 that begins with ``DAMAGED``.
     """
     return archives.select("path", "content").mapInArrow(_unpacker(BATCH_LINES), LINE_SCHEMA)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidewire.functions.news import base_name
+from tidewire.sources.tables import publish_table
 
 MANIFEST_SCHEMA = StructType(
     [
@@ -100,3 +101,8 @@ def fetch_files(manifest: DataFrame, dest: str, parallelism: int = 100, timeout:
     """
     urls = manifest.select("url").repartition(parallelism)
     return urls.mapInArrow(_fetcher(dest, timeout), FETCH_SCHEMA)
+
+
+def copy_listed_files(manifest: DataFrame, dest: str, status: str, parallelism: int = 100, timeout: float = 5.0) -> DataFrame:
+    """Copies every listed URL into ``dest``, once, and returns the status rows stored at ``status``."""
+    return manifest.sparkSession.read.parquet(publish_table(fetch_files(manifest, dest, parallelism, timeout), status))

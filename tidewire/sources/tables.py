@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,9 +77,26 @@ def _all_commits(spark: SparkSession, folder: str) -> list[str]:
     return [_read_text(spark, f"{folder}/{name}") for name in _commit_names(spark, folder)]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, target, _ = _fs(spark, path)
-    return bool(fs.exists(target))
+def is_published(spark: SparkSession, target: str) -> bool:
+    """Whether ``target`` has a version to read; a write that stopped before its commit doesn't count."""
+    return _latest(spark, f"{target}/{_POINTER}") is not None
+
+
+def content_tag(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when files of ``paths`` are added, removed or replaced.
+
+    It holds each path's total size, number of files and time of change, which
+    the file system answers at once however many files there are.
+    """
+    parts = []
+    for path in paths:
+        fs, target, _ = _fs(spark, path)
+        if fs.exists(target):
+            summary = fs.getContentSummary(target)
+            parts.append(f"{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(target).getModificationTime()}")
+        else:
+            parts.append("none")
+    return ",".join(parts)
 
 
 def publish_table(
@@ -100,7 +118,9 @@ def publish_table(
     return f"{target}/{version}"
 
 
-def publish_tables(tables: dict[str, DataFrame], fmt: str = "parquet", parallelism: int = 8) -> dict[str, str]:
+def publish_tables(
+    tables: dict[str, DataFrame], fmt: str = "parquet", parallelism: int = 8, tag: str | None = None
+) -> dict[str, str]:
     """Publishes several independent tables at once (``target -> DataFrame``); returns ``target -> folder``.
 
     The writes are submitted from a small thread pool, so Spark runs their
@@ -109,7 +129,7 @@ def publish_tables(tables: dict[str, DataFrame], fmt: str = "parquet", paralleli
     if not tables:
         return {}
     with ThreadPoolExecutor(max_workers=min(parallelism, len(tables))) as pool:
-        futures = {target: pool.submit(publish_table, df, target, fmt) for target, df in tables.items()}
+        futures = {target: pool.submit(publish_table, df, target, fmt, tag) for target, df in tables.items()}
         return {target: f.result() for target, f in futures.items()}
 
 
@@ -129,14 +149,6 @@ def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> Da
     return spark.read.format(fmt).load(f"{target}/{text.splitlines()[0]}")
 
 
-def append_table(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Appends ``df`` to a stored table."""
-    writer = df.write.format(fmt).mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(target)
-
-
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, target, _ = _fs(spark, path)
     if not fs.exists(target):
@@ -147,8 +159,13 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
 _LOADS = "_loads"
 
 
-def load_partitions(df: DataFrame, root: str, partition_by: list[str], fmt: str = "parquet") -> str:
-    """Stores ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
+def load_partitions(
+    df: DataFrame, root: str, partition_by: list[str], fmt: str = "parquet", covers: list[str] | None = None
+) -> str:
+    """Stores ``df`` partitioned by ``partition_by``, replacing only the partitions it holds or ``covers``.
+
+    ``covers`` names partitions (``feed=eng/batch_month=201901``) that this
+    load stands for even where it has no row for them; those become empty.
 
     The rows are written once, to a fresh folder ``<root>/load=<run id>``.  A
     commit added to ``<root>/_loads`` then maps each partition written (for
@@ -171,47 +188,49 @@ def load_partitions(df: DataFrame, root: str, partition_by: list[str], fmt: str
             for child in _list_dirs(spark, f"{root}/{run}/{prefix}" if prefix else f"{root}/{run}")
             if "=" in child
         ]
-    _commit(spark, f"{root}/{_LOADS}", json.dumps({part: run for part in written}, sort_keys=True))
+    _commit(spark, f"{root}/{_LOADS}", json.dumps(dict.fromkeys(covers or []) | dict.fromkeys(written, run), sort_keys=True))
     return f"{root}/{run}"
 
 
-def _read_manifest(spark: SparkSession, root: str) -> dict[str, str]:
-    current: dict[str, str] = {}
+def loaded_partitions(spark: SparkSession, root: str) -> dict[str, str | None]:
+    """Each partition ever loaded into ``root`` and the load that holds its rows (None: it is empty)."""
+    current: dict[str, str | None] = {}
     for text in _all_commits(spark, f"{root}/{_LOADS}"):
         current.update(json.loads(text))
     return current
 
 
-def read_loaded(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame:
+def read_loaded(
+    spark: SparkSession, root: str, schema=None, fmt: str = "parquet", only: Callable[[str], bool] | None = None
+) -> DataFrame:
     """Reads the current partitions of a table written by :func:`load_partitions`.
 
     Partition columns come back as columns, as with any partitioned table.
+    ``only`` picks partitions by name; the files of others aren't opened.  With
+    a ``schema``, a table without rows is an empty one.
     """
-    current = _read_manifest(spark, root)
-    if not current:
+    current = loaded_partitions(spark, root)
+    paths = [f"{root}/{run}/{part}" for part, run in sorted(current.items()) if run and (only is None or only(part))]
+    if not paths and schema is not None:
+        return spark.createDataFrame([], schema)
+    if not paths:
         raise FileNotFoundError(f"no loaded partitions at {root}")
-    paths = [f"{root}/{run}/{part}" for part, run in sorted(current.items())]
     reader = spark.read.format(fmt).option("basePath", root)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(paths).drop("load")
 
 
-def read_table(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    """Scans a whole stored table."""
-    return spark.read.format(fmt).load(source)
-
-
 def read_months(
     spark: SparkSession, root: str, months: list[int] | None = None, feeds: list[str] | None = None
 ) -> DataFrame:
-    """Scans a feed table partitioned by ``feed`` and ``batch_month``; the lists prune partitions."""
-    df = spark.read.parquet(root)
-    if months is not None:
-        df = df.where(F.col("batch_month").isin(list(months)))
-    if feeds is not None:
-        df = df.where(F.col("feed").isin(list(feeds)))
-    return df
+    """The current rows of a feed table loaded by ``feed`` and ``batch_month``; only the named partitions are read."""
+
+    def chosen(partition: str) -> bool:
+        values = dict(part.split("=", 1) for part in partition.split("/"))
+        return (months is None or int(values["batch_month"]) in months) and (feeds is None or values["feed"] in feeds)
+
+    return read_loaded(spark, root, only=chosen)
 
 
 def write_clustered(
@@ -221,6 +240,7 @@ def write_clustered(
     sort_by: list[str],
     files: int,
     bloom_columns: list[str] | None = None,
+    tag: str | None = None,
 ) -> str:
     """Stores ``df`` in ``files`` files, each key of ``hash_by`` in exactly one file, rows sorted by ``sort_by``.
 
@@ -240,7 +260,7 @@ def write_clustered(
     for c in bloom_columns or []:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     writer.parquet(f"{target}/{version}")
-    _commit(spark, f"{target}/{_POINTER}", version)
+    _commit(spark, f"{target}/{_POINTER}", version if tag is None else f"{version}\n{tag}")
     return f"{target}/{version}"
 
 

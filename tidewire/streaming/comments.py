@@ -21,7 +21,7 @@ from tidewire.operators import comments as C
 from tidewire.session import store_root
 from tidewire.sources.tables import (
     commit_batch,
-    path_exists,
+    is_published,
     published_tag,
     publish_table,
     publish_tables,
@@ -32,7 +32,7 @@ from tidewire.sources.tables import (
 
 
 def _batch_of(spark: SparkSession, target: str) -> int:
-    tag = published_tag(spark, target) if path_exists(spark, target) else None
+    tag = published_tag(spark, target) if is_published(spark, target) else None
     return -1 if tag is None else int(tag.split("=", 1)[1])
 
 
@@ -79,6 +79,6 @@ def stream_comment_changes(spark: SparkSession, data_dir: str, store: str | None
         .start()
     )
     query.awaitTermination()
-    if path_exists(spark, f"{root}/movies"):
+    if is_published(spark, f"{root}/movies"):
         return read_published(spark, f"{root}/movies").select("_id", "num_comments", "comments")
     return movies.select("_id", "num_comments", "comments")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tidewire.operators import questions as Q
 from tidewire.operators.mentions import FIRST_YEAR, weighted_enrichment
 from tidewire.session import store_root
-from tidewire.sources.tables import path_exists, published_tag, publish_table, read_published, stream_path
+from tidewire.sources.tables import is_published, published_tag, publish_table, read_published, stream_path
 
 
 def mention_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -57,13 +57,13 @@ def run_merging_stream(
     totals_path, result_path = f"{target}/totals", f"{target}/result"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        done = _batch_of(published_tag(spark, totals_path)) if path_exists(spark, totals_path) else -1
+        done = _batch_of(published_tag(spark, totals_path)) if is_published(spark, totals_path) else -1
         tag = f"batch={batch_id}"
         if batch_id > done:
             fresh = partial(batch)
             combined = fresh if done < 0 else read_published(spark, totals_path).unionByName(fresh)
             publish_table(merge(combined), totals_path, tag=tag)
-        if _batch_of(published_tag(spark, result_path) if path_exists(spark, result_path) else None) < batch_id:
+        if _batch_of(published_tag(spark, result_path) if is_published(spark, result_path) else None) < batch_id:
             publish_table(finish(read_published(spark, totals_path)), result_path, tag=tag)
 
     query = (
@@ -73,7 +73,7 @@ def run_merging_stream(
         .start()
     )
     query.awaitTermination()
-    if path_exists(spark, result_path):
+    if is_published(spark, result_path):
         return read_published(spark, result_path)
     return spark.createDataFrame([], empty_schema)
 
