@@ -46,6 +46,20 @@ def test_weighted_join_sees_collapsed_mentions(spark, sf001):
     assert head.count("HashAggregate") >= 2
 
 
+@pytest.mark.parametrize("job", [news.divisiveness_rows, news.relation_score_rows, news.bucket_distribution], ids=lambda j: j.__name__)
+def test_mentions_move_once_before_the_join(spark, sf001, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(job(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The tree is printed from the result down: below the join, one exchange for each side.
+    tree = text.partition("== Initial Plan ==")[2] or text
+    below = tree[tree.index("Join") :].partition("\n\n")[0]
+    assert below.count("Exchange") == 2
+
+
 def test_newest_comments_use_group_limit(spark, sf001):
     comments = current_comments(spark.read.parquet(f"{sf001}/movie_comments.parquet"))
     text = plan(latest_per_parent(comments))

@@ -127,8 +127,8 @@ def enrich_mentions(
 SUMMARY_KEYS = ["EventId", "yearmention", "monthmention", "daymonthevent", "MentionDocTranslationInfo"]
 
 
-def mention_summary(mentions: DataFrame, year: int = FIRST_YEAR) -> DataFrame:
-    """Mentions collapsed to one row per (event, mention month, event day, language).
+def mention_summary(mentions: DataFrame, year: int = FIRST_YEAR, keys: list[str] | None = None) -> DataFrame:
+    """Mentions collapsed to one row per (event, mention month, event day, language), or per ``keys``.
 
     ``n`` counts the mention rows folded into each row.  The aggregation runs
     partially on the map side, so an event cited by a large share of all
@@ -136,13 +136,17 @@ def mention_summary(mentions: DataFrame, year: int = FIRST_YEAR) -> DataFrame:
     """
     return (
         mentions_since(mentions, year)
-        .groupBy(*SUMMARY_KEYS)
+        .groupBy(*(keys or SUMMARY_KEYS))
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
 def weighted_enrichment(
-    mentions: DataFrame, events: DataFrame, year: int = FIRST_YEAR, columns: list[str] | None = None
+    mentions: DataFrame,
+    events: DataFrame,
+    year: int = FIRST_YEAR,
+    columns: list[str] | None = None,
+    keys: list[str] | None = None,
 ) -> DataFrame:
     """The enriched rows in weighted form: :func:`mention_summary` left-joined to the events.
 
@@ -150,11 +154,13 @@ def weighted_enrichment(
     restricted to the summary keys and the chosen event ``columns``.  Sums,
     counts and averages over enriched rows are sums weighted by ``n``; distinct
     values are the same.  The join input is bounded by distinct keys, not by
-    mention volume, which removes the hot-event skew from the join.
+    mention volume, which removes the hot-event skew from the join.  A question
+    that needs nothing of a mention but its event passes ``keys=["EventId"]``;
+    the summary is then dealt out as the join needs it and moves once.
     """
     cols = EVENT_COLUMNS if columns is None else columns
     ev = events.where(F.col("Year") >= year).select("EventId", *cols)
-    return mention_summary(mentions, year).join(ev, "EventId", "left")
+    return mention_summary(mentions, year, keys).join(ev, "EventId", "left")
 
 
 def all_events(english: DataFrame, translated: DataFrame) -> DataFrame:

@@ -124,14 +124,14 @@ def divisiveness_rows(
     spark: SparkSession, data_dir: str, year: int = FIRST_YEAR, store: str | None = None
 ) -> DataFrame:
     m, e = news_tables(spark, data_dir, store)
-    return Q.divisiveness(weighted_enrichment(m, e, year, Q.DIVISIVENESS_EVENT_COLUMNS))
+    return Q.divisiveness(weighted_enrichment(m, e, year, Q.DIVISIVENESS_EVENT_COLUMNS, ["EventId"]))
 
 
 def relation_score_rows(
     spark: SparkSession, data_dir: str, year: int = FIRST_YEAR, store: str | None = None
 ) -> DataFrame:
     m, e = news_tables(spark, data_dir, store)
-    return Q.relation_scores(weighted_enrichment(m, e, year, Q.RELATION_EVENT_COLUMNS))
+    return Q.relation_scores(weighted_enrichment(m, e, year, Q.RELATION_EVENT_COLUMNS, ["EventId"]))
 
 
 def q1_article_volume(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -409,7 +409,7 @@ def events_for_actor_indexed(
 def bucket_distribution(spark: SparkSession, data_dir: str, buckets: int = 4) -> DataFrame:
     """Enriched mention rows per hash bucket of the event id."""
     m, e = news_tables(spark, data_dir)
-    return R.bucket_counts(weighted_enrichment(m, e, columns=[]), "EventId", buckets)
+    return R.bucket_counts(weighted_enrichment(m, e, columns=[], keys=["EventId"]), "EventId", buckets)
 
 
 def country_outline_rings(spark: SparkSession, data_dir: str) -> DataFrame:
