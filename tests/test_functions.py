@@ -1,8 +1,6 @@
 """Column expressions and small operators on rows built in the test."""
 
-import contextlib
 import datetime
-import io
 
 from pyspark.sql import functions as F
 
