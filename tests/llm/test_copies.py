@@ -118,10 +118,17 @@ def test_a_repeated_passage_stays_once(spark):
     assert sorted(texts, key=repr) == sorted([(d, expected[d]) for d, _ in rows], key=repr)
 
 
+def test_a_passage_within_a_paragraph_is_found():
+    passage = " ".join(" ".join(f"s{i}w{j}" for j in range(9)) + "." for i in range(7))
+    beginnings = ["", "A word. ", "Five words stand here first. ", "A beginning without an end ", " ".join(["many"] * 40) + ". "]
+    windows = [set(repeated_lines.window_hashes(f"{start}{passage} Its own end {n}.")) for n, start in enumerate(beginnings)]
+    assert all(len(windows[0] & other) >= 3 for other in windows)
+
+
 def test_lines_make_up_the_text():
     random.seed(5)
     for _ in range(500):
-        text = "".join(random.choices("ab  \n\t", k=random.randint(0, 120)))
+        text = "".join(random.choices("ab.  \n\t", k=random.randint(0, 120)))
         assert "".join(repeated_lines.lines(text)) == text or not text.strip(" \n")
 
 

@@ -1,9 +1,11 @@
 """Removal of passages that appeared before, found by windows of three lines.
 
 Every three consecutive lines are hashed, the first place of each hash in the
-corpus is kept, and lines covered by the other places are removed.  Lines of
-more than 17 words count as several, so a paragraph of over 50 words is at
-least one window even where it is a single line.
+corpus is kept, and lines covered by the other places are removed.  A long line
+counts as several: each ends at the first sentence end after seven words, or
+after 17 words.  So a paragraph of over 50 words is at least one window even
+where it is a single line, and the lines of a passage are the same soon after
+its beginning, whatever stands before it in its paragraph.
 """
 
 from __future__ import annotations
@@ -22,10 +24,14 @@ from tidewire.llm.storage import stored
 from tidewire.session import input_table
 
 WINDOW = 3
-WORDS_A_LINE = 17
-
-# A line with the blanks before it, or as many of its words as a line may have, and its line end.
-_LINE = re.compile(r"[ \n]*+(?:[^ \n]++ *+){1,%d}(?:[ \n]*+\Z|\n*+)" % WORDS_A_LINE)
+# A line of more words than the first is cut at a sentence end, one of more than the second anywhere.
+SENTENCE_WORDS, MOST_WORDS = 7, 17
+
+# The blanks before a line, its words (the last may end a sentence) and its line end.
+_LINE = re.compile(
+    r"[ \n]*+(?:[^ \n]++ ++){0,%d}(?:[^ \n]++(?<![.?!]) ++){0,%d}[^ \n]++ *+(?:[ \n]*+\Z|\n*+)"
+    % (SENTENCE_WORDS, MOST_WORDS - SENTENCE_WORDS - 1)
+)
 
 
 def lines(text: str) -> list[str]:
