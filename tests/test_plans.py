@@ -6,7 +6,7 @@ import io
 import pytest
 
 from tidewire.operators.comments import current_comments, latest_per_parent
-from tidewire.plans import catalogue, news
+from tidewire.plans import catalogue, ingest, news
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -71,6 +71,12 @@ def test_top_actors_use_group_limit(spark, sf001):
     assert "WindowGroupLimit" in text
 
 
+def test_archive_month_reaches_the_scan(spark, sf001):
+    text = plan(ingest.archives_of_kind(ingest.feed_archives(spark, sf001), "events", 201901))
+    assert "StringContains(path,201901)" in text
+    assert "StringEndsWith(path,.export.CSV.zip)" in text
+
+
 def test_lookups_are_broadcast(spark, sf001):
     text = plan(news.q1_daily_series(spark, sf001, "eng", "XX"))
     assert "BroadcastExchange" in text

@@ -1,7 +1,8 @@
 """Reports and lookups over the question results: charts, dashboard data, maps.
 
 Lookups (countries, event codes) are joined after aggregation, so a code
-listed twice can never inflate a total, and only behind a checked broadcast.
+listed twice can never inflate a total.  Their joins carry no hint: Spark knows
+the size of both sides and picks the join.
 """
 
 from __future__ import annotations
@@ -11,15 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tidewire.functions.news import date_from_parts
-from tidewire.session import checked_broadcast
 from tidewire.sources.tables import publish_table
 
 LANGUAGE = "MentionDocTranslationInfo"
 LOCATION = "ActionGeo_CountryCode"
 
-# Countries and event codes are fixed lookups of a few hundred rows.
-LOOKUP_ROWS = 100_000
-
 
 def most_frequent(df: DataFrame, column: str, exclude: list[str], rank: int = 1) -> DataFrame:
     """The ``rank`` most frequent non-null values of ``column``, ties broken by value."""
@@ -47,7 +44,7 @@ def daily_series(volume: DataFrame, countries: DataFrame, language: str, locatio
         F.col(LOCATION).alias("FIPS"),
         "nb_articles",
     )
-    names = checked_broadcast(countries.select("FIPS", "SHORT_NAME"), LOOKUP_ROWS)
+    names = countries.select("FIPS", "SHORT_NAME")
     return rows.where(F.col("date").isNotNull()).join(names, "FIPS").select("date", "SHORT_NAME", "nb_articles")
 
 
@@ -60,9 +57,7 @@ def events_for_actor(index: DataFrame, codes: DataFrame, actor: str | None) -> D
         hit = F.lit(False)
     else:
         hit = (F.col("Actor1Name") == actor) | (F.col("Actor2Name") == actor)
-    lookup = checked_broadcast(
-        codes.select(F.col("CAMEOEVENTCODE").alias("EventCode"), "EVENTDESCRIPTION"), LOOKUP_ROWS
-    )
+    lookup = codes.select(F.col("CAMEOEVENTCODE").alias("EventCode"), "EVENTDESCRIPTION")
     return index.where(hit).join(lookup, "EventCode").select(
         "EventId", "Actor1Name", "Actor2Name", "EventCode", "QuadClass", "daymonthevent", "SOURCEURL", "EVENTDESCRIPTION"
     )
@@ -75,7 +70,7 @@ def dashboard_rows(counts: DataFrame, countries: DataFrame) -> DataFrame:
     and locations not listed in ``countries`` (a semi join, so a code listed
     twice still counts once).
     """
-    listed = checked_broadcast(countries.select(F.col("FIPS").alias(LOCATION)), LOOKUP_ROWS)
+    listed = countries.select(F.col("FIPS").alias(LOCATION))
     return counts.where(
         ~F.col("Actor1Code").isin("", "null") & (F.col(LANGUAGE) != "null") & (F.col(LOCATION) != "null")
     ).join(listed, LOCATION, "left_semi")
@@ -162,7 +157,7 @@ def dashboard_export(counts: DataFrame, countries: DataFrame) -> DataFrame:
     country row with the location's code (a code listed twice gives two rows)
     and adds ``tot_art``, the total of negative and positive rows.
     """
-    names = checked_broadcast(countries.select(F.col("FIPS"), "SHORT_NAME"), LOOKUP_ROWS)
+    names = countries.select(F.col("FIPS"), "SHORT_NAME")
     kept = counts.where(
         ~F.col("Actor1Code").isin("", "null") & (F.col(LANGUAGE) != "null") & (F.col(LOCATION) != "null")
     )
@@ -249,7 +244,7 @@ def divisiveness_map(totals: DataFrame, countries: DataFrame, bins: int = 5) ->
     else:
         scaled = F.floor(F.lit(float(bins)) * (t - F.lit(lo)) / F.lit(hi - lo))
         binned = F.when(t.isNotNull(), F.least(scaled, F.lit(bins - 1))).cast("int")
-    names = checked_broadcast(countries.select(F.col("FIPS").alias(LOCATION), "SHORT_NAME"), LOOKUP_ROWS)
+    names = countries.select(F.col("FIPS").alias(LOCATION), "SHORT_NAME")
     return totals.withColumn("bin", binned).join(names, LOCATION).select(LOCATION, "SHORT_NAME", "totalGoldstein", "bin")
 
 

@@ -43,13 +43,14 @@ def feed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archives_of_kind(archives: DataFrame, kind: str, month: int | None = None) -> DataFrame:
     """Archives of ``kind`` ('events' or 'mentions'), optionally only those stamped in ``month`` (yyyyMM)."""
-    name = F.substring_index(F.col("path"), "/", -1)
     suffixes = EVENT_SUFFIXES if kind == "events" else MENTION_SUFFIXES
     cond = F.lit(False)
     for s in suffixes:
-        cond = cond | name.endswith(s)
+        cond = cond | F.col("path").endswith(s)
     if month is not None:
-        cond = cond & name.startswith(str(month))
+        # The scan can test the whole path only, so it is given a test that every such path passes.
+        name = F.substring_index(F.col("path"), "/", -1)
+        cond = cond & F.col("path").contains(str(month)) & name.startswith(str(month))
     return archives.where(cond)
 
 
