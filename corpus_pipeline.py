@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.llm.decontamination import without_leaks
-from tidewire.llm.near_copies import near_copies
+from tidewire.llm.near_copies import without_near_copies
 from tidewire.llm.packing import pack, read_ranks, token_pieces
-from tidewire.llm.quality import quality_scores
+from tidewire.llm.quality import without_poor_documents
 from tidewire.llm.repeated_lines import without_repeated_lines
 from tidewire.llm.storage import stored
 from tidewire.session import input_table
@@ -22,9 +22,7 @@ from tidewire.session import input_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
-    scores = quality_scores(docs, input_table(spark, tables, "labels"))
-    rejected = scores.where("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return without_poor_documents(docs, input_table(spark, tables, "labels"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -38,8 +36,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
-    later = near_copies(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    return without_near_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -94,6 +94,16 @@ def test_near_copies_give_the_smallest_id(spark):
     assert components[2] == components[None] == 2
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    long, other = " ".join(f"w{i}" for i in range(300)), " ".join(f"v{i}" for i in range(300))
+    rows = [(3, long), (3, long), (None, long), (9, long), (5, other), (3, other), (9, "own words of it"), (None, None), (None, "")]
+    docs = table(spark, rows)
+    got = near_copies.without_near_copies(docs)
+    assert got.columns == docs.columns
+    kept = [(r["doc_id"], r["text"] or "") for r in got.collect()]
+    assert sorted(kept, key=repr) == sorted([(3, long), (3, other), (9, "own words of it"), (None, "")], key=repr)
+
+
 PASSAGE = "first line of a passage\nsecond line of it\nthird line of it\nfourth line\n"
 
 
@@ -136,4 +146,5 @@ def test_empty_tables(spark):
     none = table(spark, [])
     assert exact_copies.exact_copies(none).count() == 0
     assert near_copies.near_copies(none).count() == 0
+    assert near_copies.without_near_copies(none).count() == 0
     assert repeated_lines.without_repeated_lines(none).count() == 0

@@ -31,3 +31,12 @@ def test_the_run_packs_every_document_left(spark):
         assert len(r["ids"]) == 4 * r["length"]
         lengths[r["sequence_id"]] += r["length"]
     assert lengths and max(lengths.values()) <= 2048
+
+
+def test_stages_take_null_and_repeated_rows(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, odd), "stage")
+    assert docs.groupBy("doc_id", "text").count().where("count > 1").count() == 0
+    assert near_copies.near_copies(docs).where("NOT kept").count() == 0
+    assert corpus_pipeline.run(spark, odd).where("piece = 0").count() == docs.count() > 0

@@ -51,16 +51,18 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint of each row of ``docs`` (doc_id, text); a null text is an empty one."""
+    """doc_id, text_hash and fingerprint of each row of ``docs`` (doc_id, text); a null text is an empty one."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1)
+            texts = batch.column(2)
             values = pa.array([fingerprint(texts[i].as_py() or b"", words) for i in range(len(texts))], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), values], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], values], ["doc_id", "text_hash", "fingerprint"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").cast("binary"))
-    return texts.mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
+    texts = docs.select(
+        F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").cast("binary")
+    )
+    return texts.mapInArrow(hashed, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def _signed(bits: int) -> int:
@@ -171,19 +173,45 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX
     ``component_id`` is the smallest doc_id that links reach (null if all are
     null).  Documents with the same fingerprint are handled as one until the
     end.  Null and empty texts have the fingerprint 0, linked like any other.
-    Columns other than doc_id and text are ignored.
+    ``kept`` tells the document that stands for its component, and
+    ``text_hash`` tells documents with the same or no id apart; rows equal in
+    both are one document.  Columns other than doc_id and text are ignored.
     """
+    document = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     hashed = stored(fingerprints(docs, words), "fingerprints")
-    distinct = stored(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
+    distinct = stored(hashed.groupBy("fingerprint").agg(F.min(document).alias("first")), "distinct")
     rooted = distinct.join(components(links(distinct, distance)).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return hashed.join(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
+    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint")).select("fingerprint", "root", "first")
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("standing"))
+    return hashed.join(rooted.join(smallest, "root").select("fingerprint", "standing"), "fingerprint").select(
+        "doc_id",
+        "fingerprint",
+        F.col("standing.doc_id").alias("component_id"),
+        "text_hash",
+        document.eqNullSafe(F.col("standing")).alias("kept"),
     )
 
 
+def without_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates: the one with the smallest doc_id, null last.
+
+    All columns are kept as they are.  Of rows with the same doc_id and text
+    any one stays.  Eager: decisions are stored when called.
+    """
+    found = stored(near_copies(docs, words, distance).select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "kept"), "members")
+    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash"))
+    standing = docs.join(found.where("NOT kept").drop("kept").distinct(), same, "left_anti")
+    counted = found.where("kept").groupBy("_doc_id", "_text_hash").agg(F.count(F.lit(1)).alias("n"))
+    repeated = stored(counted.where("n > 1").drop("n"), "repeated")
+    if repeated.isEmpty():
+        return standing
+    once = standing.join(repeated, same, "left_semi").withColumn("_text_hash", F.xxhash64("text"))
+    once = once.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    return standing.join(repeated, same, "left_anti").unionByName(once)
+
+
 def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """The fingerprint of every document and the near-duplicates it belongs to."""
     found = near_copies(input_table(spark, tables, "documents"))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return found.select("doc_id", digits, "component_id", "kept")

@@ -62,16 +62,19 @@ def statistics(text: bytes) -> np.ndarray:
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and the statistics of each row of ``docs``; a null text is an empty one."""
+    """doc_id, text_hash and the statistics of each row of ``docs``; a null text is an empty one."""
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1)
+            texts = batch.column(2)
             rows = [statistics(texts[i].as_py() or b"") for i in range(len(texts))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float32()))], ["doc_id", "statistics"])
+            columns = [*batch.columns[:2], pa.array(rows, pa.list_(pa.float32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "statistics"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").cast("binary"))
-    return texts.mapInArrow(measured, "doc_id bigint, statistics array<float>")
+    texts = docs.select(
+        F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").cast("binary")
+    )
+    return texts.mapInArrow(measured, "doc_id bigint, text_hash bigint, statistics array<float>")
 
 
 @dataclass
@@ -142,12 +145,13 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """doc_id, held_out, score and predicted for each row of ``docs`` (doc_id, text).
+    """doc_id, held_out, score, predicted and text_hash for each row of ``docs`` (doc_id, text).
 
     Learns from ``labels`` (doc_id, quality 0 or 1) of documents that aren't
     held out: ``sample_rows`` of them at most, picked by a hash of the id.  Rows
     with a null id or label are not learned from.  Null texts are scored as
-    empty ones.  Eager: statistics are stored and the trees fitted when called.
+    empty ones, and ``text_hash`` tells rows with the same or no id apart.
+    Eager: statistics are stored and the trees fitted when called.
     """
     measured = stored(document_statistics(docs), "statistics")
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -159,10 +163,19 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     def score(values: pd.Series) -> pd.Series:
         return pd.Series(trees.score(np.array(values.tolist(), np.float32)))
 
-    scored = measured.select("doc_id", held_out().alias("held_out"), score("statistics").alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    scored = measured.select("doc_id", held_out().alias("held_out"), score("statistics").alias("score"), "text_hash")
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "score", predicted, "text_hash")
+
+
+def without_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the classifier accepts; all columns are kept as they are."""
+    scores = quality_scores(docs, labels).where("predicted = 0")
+    rejected = scores.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash")).distinct()
+    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash"))
+    return docs.join(rejected, same, "left_anti")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """The quality score of every document."""
-    return quality_scores(input_table(spark, tables, "documents"), input_table(spark, tables, "labels"))
+    return quality_scores(input_table(spark, tables, "documents"), input_table(spark, tables, "labels")).drop("text_hash")
