@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import spark_rows
 from tidewire.plans import catalogue, ingest, news
+from tidewire.sources import tables
 from tidewire.streaming.archives import stream_ingest_archives
 from tidewire.streaming.comments import stream_comment_changes
 from tidewire.streaming.mentions import stream_actor_tone_counts, stream_article_volume
@@ -29,9 +30,9 @@ def split_news(spark, odd, tmp_path):
 
 def test_stream_article_volume_equals_batch(spark, split_news, store):
     expected = spark_rows(news.article_volume_rows(spark, split_news))
-    assert spark_rows(stream_article_volume(spark, split_news, store)) == expected
+    assert spark_rows(stream_article_volume(spark, split_news, store, files_per_batch=1)) == expected
     # A restart finds nothing new and counts nothing twice.
-    assert spark_rows(stream_article_volume(spark, split_news, store)) == expected
+    assert spark_rows(stream_article_volume(spark, split_news, store, files_per_batch=1)) == expected
 
 
 def test_stream_actor_tone_counts_equals_batch(spark, split_news, store):
@@ -46,9 +47,9 @@ def test_stream_resumes_with_new_files(spark, odd, tmp_path, store):
     first, second = mentions.randomSplit([0.5, 0.5], seed=3)
     first.write.parquet(f"{d}/news_mentions.parquet/part=a")
     shutil.copy(f"{odd}/news_events.parquet", d / "news_events.parquet")
-    stream_article_volume(spark, str(d), store)
+    stream_article_volume(spark, str(d), store, files_per_batch=1)
     second.write.parquet(f"{d}/news_mentions.parquet/part=b")
-    got = spark_rows(stream_article_volume(spark, str(d), store))
+    got = spark_rows(stream_article_volume(spark, str(d), store, files_per_batch=1))
     full = tmp_path / "full"
     full.mkdir()
     shutil.copy(f"{odd}/news_mentions.parquet", full / "news_mentions.parquet")
@@ -64,7 +65,7 @@ def test_stream_comment_changes_equals_batch(spark, odd, tmp_path, store):
     for t in ("movies", "movie_comments"):
         shutil.copy(f"{odd}/{t}.parquet", d / f"{t}.parquet")
     batch = catalogue.apply_comment_changes(spark, odd, f"{store}/batch")
-    streamed = stream_comment_changes(spark, str(d), f"{store}/stream")
+    streamed = stream_comment_changes(spark, str(d), f"{store}/stream", files_per_batch=1)
     assert spark_rows(streamed) == spark_rows(batch)
 
 
@@ -72,7 +73,7 @@ def test_stream_ingest_archives(spark, sf001, tmp_path, store):
     d = tmp_path / "arch"
     d.mkdir()
     _split_copy(spark, sf001, str(d), "feed_archives", 2, "path")
-    status = {r["path"]: r for r in stream_ingest_archives(spark, str(d), store).collect()}
+    status = {r["path"]: r for r in stream_ingest_archives(spark, str(d), store, files_per_batch=1).collect()}
     lines = ingest.archive_lines(spark, sf001).where(~F.col("entry").endswith(".md5"))
     per_path = {r["path"]: r["count"] for r in lines.groupBy("path").count().collect()}
     assert set(status) == set(r["path"] for r in spark.read.parquet(f"{sf001}/feed_archives.parquet").select("path").collect())
@@ -81,7 +82,7 @@ def test_stream_ingest_archives(spark, sf001, tmp_path, store):
         assert r["kind"] == ("mentions" if ".mentions." in path else "events")
     batch_loaded = ingest.ingest_mention_archives(spark, sf001, store=f"{store}/batch").count()
     assert sum(r["rows_loaded"] for r in status.values() if r["kind"] == "mentions") == batch_loaded
-    again = {r["path"]: tuple(r) for r in stream_ingest_archives(spark, str(d), store).collect()}
+    again = {r["path"]: tuple(r) for r in stream_ingest_archives(spark, str(d), store, files_per_batch=1).collect()}
     assert again == {p: tuple(r) for p, r in status.items()}
 
 
@@ -94,8 +95,33 @@ def test_stream_comment_changes_late_arrivals(spark, odd, tmp_path, store):
     changes.where(F.col("change_id") > cut).write.parquet(f"{d}/comment_changes.parquet/part=1")
     for t in ("movies", "movie_comments"):
         shutil.copy(f"{odd}/{t}.parquet", d / f"{t}.parquet")
-    stream_comment_changes(spark, str(d), f"{store}/stream")
+    stream_comment_changes(spark, str(d), f"{store}/stream", files_per_batch=1)
     changes.where(F.col("change_id") <= cut).write.parquet(f"{d}/comment_changes.parquet/part=2")
-    streamed = stream_comment_changes(spark, str(d), f"{store}/stream")
+    streamed = stream_comment_changes(spark, str(d), f"{store}/stream", files_per_batch=1)
     batch = catalogue.apply_comment_changes(spark, odd, f"{store}/batch")
     assert spark_rows(streamed) == spark_rows(batch)
+
+
+def test_many_micro_batches_are_merged_and_read_from_one_commit(spark, store, monkeypatch):
+    for n in range(11):
+        batch = spark.range(3).selectExpr(f"id + {3 * n} AS value", "IF(id = 0, 'eng', 'translation') AS feed", "201901 AS month")
+        assert tables.commit_batch(batch, store, n, ["feed", "month"], merge_after=4)
+        assert not tables.commit_batch(batch, store, n, ["feed", "month"], merge_after=4)
+    opened, read_text = [], tables._read_text
+    monkeypatch.setattr(tables, "_read_text", lambda spark, path: opened.append(path) or read_text(spark, path))
+    rows = tables.read_batches(spark, store, batch.schema).collect()
+    assert len(opened) == 1
+    assert sorted(r["value"] for r in rows) == list(range(33))
+    assert all((r["feed"] == "eng") == (r["value"] % 3 == 0) and r["month"] == 201901 for r in rows)
+    assert len(read_text(spark, opened[0]).split()) == 5  # two merged folders and three batches
+
+
+def test_a_commit_that_was_not_finished_does_not_count(spark, store, monkeypatch):
+    tables.commit_batch(spark.range(2), store, 0)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(tables, "_commit", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            tables.commit_batch(spark.range(2, 5), store, 1)
+    assert tables.read_batches(spark, store).count() == 2
+    assert tables.commit_batch(spark.range(2, 5), store, 1)
+    assert sorted(r["id"] for r in tables.read_batches(spark, store).collect()) == list(range(5))

@@ -34,12 +34,20 @@ def _stamp() -> str:
     return f"{time.time_ns():020d}-{new_run_id()}"
 
 
-def _commit(spark: SparkSession, folder: str, text: str) -> None:
-    """Adds a new commit file holding ``text`` to ``folder``; nothing is overwritten or deleted."""
+def _commit(spark: SparkSession, folder: str, text: str, name: str | None = None) -> None:
+    """Adds a new commit file holding ``text`` to ``folder``; nothing is overwritten or deleted.
+
+    The file gets its name once it is complete, so a job that stops while
+    writing it has committed nothing.
+    """
     fs, _, jvm = _fs(spark, folder)
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{_stamp()}"), False)
+    name = name or _stamp()
+    draft, final = (jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}") for n in (f".{name}-{new_run_id()}", name))
+    out = fs.create(draft, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not fs.rename(draft, final):
+        raise OSError(f"could not commit {folder}/{name}")
 
 
 def _commit_names(spark: SparkSession, folder: str) -> list[str]:
@@ -265,40 +273,71 @@ def write_clustered(
 
 
 _BATCHES = "_batches"
+# After so many micro-batches their files are merged into fewer, larger ones.
+MERGE_AFTER = 50
+
+
+def _batch_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders that hold the committed micro-batches of the table at ``root``."""
+    return (_latest(spark, f"{root}/{_BATCHES}") or "").split()
+
+
+def _read_folders(spark: SparkSession, root: str, folders: list[str], schema, fmt: str) -> DataFrame:
+    reader = spark.read.format(fmt).option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load([f"{root}/{folder}" for folder in folders]).drop("attempt")
 
 
-def commit_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None, fmt: str = "parquet") -> bool:
+def commit_batch(
+    df: DataFrame,
+    root: str,
+    batch_id: int,
+    partition_by: list[str] | None = None,
+    fmt: str = "parquet",
+    merge_after: int = MERGE_AFTER,
+) -> bool:
     """Adds one streaming micro-batch to the table at ``root`` exactly once.
 
     If ``batch_id`` is already committed (a replay after a restart) nothing is
     written and False is returned.  Otherwise the rows go to a fresh folder
-    and a commit file named by the batch id makes them visible.
+    and a commit file named by the batch id makes them visible.  It lists the
+    folders of all batches so far, so readers open the newest commit only.
+    Whenever ``merge_after`` batches have folders of their own, their rows are
+    written once more, to one folder that takes their place in the list.
+    One stream writes to a table at a time.
     """
     spark = df.sparkSession
     fs, _, jvm = _fs(spark, root)
-    marker = jvm.org.apache.hadoop.fs.Path(f"{root}/{_BATCHES}/{batch_id:020d}")
-    if fs.exists(marker):
+    name = f"{batch_id:020d}"
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{_BATCHES}/{name}")):
         return False
-    attempt = f"attempt={new_run_id()}"
-    writer = df.write.format(fmt).mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(f"{root}/{attempt}")
-    out = fs.create(marker, False)
-    out.write(bytearray(attempt.encode("utf-8")))
-    out.close()
+
+    def write(rows: DataFrame, folder: str) -> str:
+        writer = rows.write.format(fmt).mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(f"{root}/{folder}")
+        return folder
+
+    folders = [*_batch_folders(spark, root), write(df, f"attempt={new_run_id()}")]
+    merged = [folder for folder in folders if folder.startswith("attempt=merged-")]
+    single = folders[len(merged) :]
+    if len(single) >= merge_after:
+        rows = _read_folders(spark, root, single, df.schema, fmt)
+        folders = [*merged, write(rows, f"attempt=merged-{new_run_id()}")]
+    _commit(spark, f"{root}/{_BATCHES}", "\n".join(folders), name)
     return True
 
 
 def read_batches(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
     """All committed micro-batches of a table written by :func:`commit_batch` (None when there are none)."""
-    attempts = _all_commits(spark, f"{root}/{_BATCHES}")
-    if not attempts:
-        return None
-    reader = spark.read.format(fmt).option("basePath", root)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load([f"{root}/{a}" for a in sorted(attempts)]).drop("attempt")
+    folders = _batch_folders(spark, root)
+    return _read_folders(spark, root, folders, schema, fmt) if folders else None
+
+
+# New files that a micro-batch takes at most: each has the cost of a whole job, whatever it holds.
+FILES_PER_BATCH = 100
 
 
 def stream_path(spark: SparkSession, path: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewire.operators.parse import EVENT_OUTPUT, MENTION_OUTPUT, QUARANTINE_COLUMNS, parse_events, parse_mentions
 from tidewire.plans.ingest import archives_of_kind, data_lines
 from tidewire.session import store_root
-from tidewire.sources.tables import commit_batch, read_batches, stream_path
+from tidewire.sources.tables import FILES_PER_BATCH, commit_batch, read_batches, stream_path
 
 STATUS_SCHEMA = "path string, kind string, feed string, rows_loaded bigint, rows_rejected bigint"
 
@@ -57,7 +57,7 @@ def ingest_batch(archives: DataFrame, root: str, batch_id: int) -> None:
         parsed.unpersist()
 
 
-def stream_ingest_archives(spark: SparkSession, data_dir: str, store: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_ingest_archives(spark: SparkSession, data_dir: str, store: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Ingests the archive listing as a stream; returns one status row per archive processed."""
     root = f"{store or store_root(spark, data_dir)}/streams/archives"
     path = f"{data_dir}/feed_archives.parquet"

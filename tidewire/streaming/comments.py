@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidewire.operators import comments as C
 from tidewire.session import store_root
 from tidewire.sources.tables import (
+    FILES_PER_BATCH,
     commit_batch,
     is_published,
     published_tag,
@@ -61,7 +62,7 @@ def apply_stream_batch(
         publish_table(result.movies, f"{root}/movies", tag=f"batch={batch_id}")
 
 
-def stream_comment_changes(spark: SparkSession, data_dir: str, store: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_comment_changes(spark: SparkSession, data_dir: str, store: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Applies a stream of comment changes to the starting snapshot; returns the final movie rows."""
     root = f"{store or store_root(spark, data_dir)}/streams/comment_changes_state"
     changes_path = f"{data_dir}/comment_changes.parquet"

@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from tidewire.operators import questions as Q
 from tidewire.operators.mentions import FIRST_YEAR, weighted_enrichment
 from tidewire.session import store_root
-from tidewire.sources.tables import is_published, published_tag, publish_table, read_published, stream_path
+from tidewire.sources.tables import FILES_PER_BATCH, is_published, published_tag, publish_table, read_published, stream_path
 
 
-def mention_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def mention_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The mention table at ``path`` read as a stream of new files."""
     schema = spark.read.parquet(path).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(stream_path(spark, path))
@@ -79,7 +79,7 @@ def run_merging_stream(
 
 
 def stream_article_volume(
-    spark: SparkSession, data_dir: str, store: str | None = None, year: int = FIRST_YEAR, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, store: str | None = None, year: int = FIRST_YEAR, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Q1 article volume kept current over a stream of mentions; returns the final result table."""
     root = store or store_root(spark, data_dir)
@@ -105,7 +105,7 @@ def stream_article_volume(
 
 
 def stream_actor_tone_counts(
-    spark: SparkSession, data_dir: str, store: str | None = None, year: int = FIRST_YEAR, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, store: str | None = None, year: int = FIRST_YEAR, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Q3 tone counts kept current over a stream of mentions; returns the final result table.
 
