@@ -100,14 +100,26 @@ def test_leaks_also_with_exchanged_values(spark):
     ]
     docs = documents(spark, texts)
     found = {(r["doc_id"], r["item_id"]): r["verbatim"] for r in decontamination.leaks(docs, benchmark).collect()}
-    assert found.pop((1, 1)) is False
-    assert {k for k in found if k != (3, 1)} == {(0, 1), (4, 2), (8, 1), (9, 1)}
+    assert found.pop((1, 1)) is found.pop((2, 1)) is False
+    assert set(found) == {(0, 1), (3, 1), (4, 2), (8, 1), (9, 1)} and all(found.values())
     kept = decontamination.without_leaks(docs, benchmark)
     assert kept.columns == docs.columns
-    assert {5, 6, 7} <= {r["doc_id"] for r in kept.collect()} <= {2, 3, 5, 6, 7}
+    assert {r["doc_id"] for r in kept.collect()} == {5, 6, 7}
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def held(spark, item, texts):
+    """The places in ``texts`` of those that hold ``item``."""
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    return {r["doc_id"] for r in decontamination.leaks(documents(spark, texts), benchmark).collect()}
+
+
+def test_leaks_whose_new_values_coincide(spark):
+    item = "a farmer has 5 cows and 3 goats and sells 5 eggs at the market so how much is left"
+    texts = [item.replace("5", "4").replace("3", "4"), item.replace("5 cows", "6 cows").replace("5 eggs", "9 eggs")]
+    assert held(spark, item, texts) == {0, 1}
+
+
 def test_conversations_are_read_back(spark):
     # Made-up turns that imitate the marks of chat templates.
     rows = [

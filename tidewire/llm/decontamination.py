@@ -1,9 +1,10 @@
 """Benchmark passages in documents, also where numbers, names or units were changed.
 
-Texts become templates: numbers, names and units give way to typed
-placeholders.  Windows of eight template tokens are hashed and joined.  Where a
-document follows a benchmark item, what stands in the item's slots must be
-exchanged consistently: one value for one value throughout the passage.
+Texts become templates: numbers, capitalised words and units give way to typed
+placeholders.  Windows of eight template tokens are hashed and joined, which
+tells where a document may follow a benchmark item.  There the two are compared
+word by word: a number may stand for a number, a name for a name and a unit for
+a unit, if within a window each value is exchanged for one other.
 """
 
 from __future__ import annotations
@@ -21,64 +22,141 @@ SHORTEST = 4
 COVERAGE = 0.5
 # As many benchmark windows (three short columns each) fit into every task.
 BROADCAST_WINDOWS = 1_000_000
+# As many benchmark items with their words do.
+BROADCAST_ITEMS = 100_000
 
 UNITS = (
     "mm cm m km in ft yd mi mile miles mg g kg lb lbs oz ml l mph kmh s sec seconds min minutes h hour hours day days "
     "week weeks month months year years dollar dollars euro euros usd eur cent cents percent degrees"
 ).split()
 
-# Private-use characters: placeholders, and the mark put before a name.
+# Private-use characters: placeholders, and the mark put before a capitalised word.
 _NUMBER, _UNIT, _NAME, _AFTER_NAME = "\ue000", "\ue001", "\ue002", "\ue003"
-_SEPARATOR = "\u001f"
 
+_CAPITALISED = r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})"
+_WITHIN_SENTENCE = r"(?<=[\p{Ll}\p{N},;]\s{1,4})(?=\p{Lu}\p{Ll})"
+_BETWEEN_TOKENS = rf"[^\p{{L}}\p{{M}}\p{{N}}{_NAME}]+"
 
-def tokens(text: Column) -> Column:
-    """The words of a text in lower case; a capitalised word within a sentence begins with a mark."""
-    marked = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})", _NAME)
-    return F.filter(F.split(F.lower(marked), rf"[^\p{{L}}\p{{M}}\p{{N}}{_NAME}]+"), lambda word: word != "")
 
+def tokens(text: Column, marked: str = _CAPITALISED) -> Column:
+    """The words and numbers of a text in lower case; a capitalised word begins with a mark."""
+    return F.filter(F.split(F.lower(F.regexp_replace(text, marked, _NAME)), _BETWEEN_TOKENS), lambda word: word != "")
 
-def _is_slot(token: Column) -> Column:
-    """Whether a token is a number or a name; both are told by their first character."""
-    return token.between("0", ":") | token.between(_NAME, _AFTER_NAME)
+
+def _is_number(token: Column) -> Column:
+    return token.between("0", ":")
+
+
+def _is_marked(token: Column) -> Column:
+    return token.between(_NAME, _AFTER_NAME)
+
+
+def _plain(token: Column) -> Column:
+    """A token without its mark."""
+    return F.ltrim(token, F.lit(_NAME))
+
+
+def _is_unit(words: Column, i: Column) -> Column:
+    return F.get(words, i).isin(UNITS) & F.coalesce(_is_number(F.get(words, i - 1)), F.lit(False))
 
 
 def templates(words: Column) -> Column:
     """The hash of each token, or of the placeholder that stands for it."""
     return F.transform(
         words,
-        lambda word, i: F.when(word.between("0", ":"), F.xxhash64(F.lit(_NUMBER)))
-        .when(word.between(_NAME, _AFTER_NAME), F.xxhash64(F.lit(_NAME)))
-        .when(word.isin(UNITS) & F.get(words, i - 1).between("0", ":"), F.xxhash64(F.lit(_UNIT)))
+        lambda word, i: F.when(_is_number(word), F.xxhash64(F.lit(_NUMBER)))
+        .when(_is_marked(word), F.xxhash64(F.lit(_NAME)))
+        .when(word.isin(UNITS) & _is_number(F.get(words, i - 1)), F.xxhash64(F.lit(_UNIT)))
         .otherwise(F.xxhash64(word)),
     )
 
 
 def _windows(rows: DataFrame, keys: list[str], sizes: list[int]) -> DataFrame:
-    """keys, place, hash, slots and n_windows for each window of ``sizes`` tokens of column ``text``.
-
-    ``slots`` has the value in each slot of the window, null where there is none.
-    """
-    words = rows.select(*keys, tokens(F.col("text")).alias("words"))
-    hashed = words.select(
-        *keys,
-        "words",
-        templates(F.col("words")).alias("hashes"),
-        F.exists("words", _is_slot).alias("has_slots"),
-    ).withColumn("values", F.when(F.col("has_slots"), F.transform("words", lambda w: F.when(_is_slot(w), w).otherwise(""))))
+    """keys, place and hash for each window of ``sizes`` tokens of column ``words``."""
+    hashed = rows.select(*keys, templates(F.col("words")).alias("hashes"))
 
     def of_size(size: int) -> Column:
         def window(i: Column) -> Column:
-            hashes = [F.get("hashes", i + n) for n in range(size)]
-            slots = F.when(F.col("has_slots"), F.array_join(F.slice("values", i + 1, F.lit(size)), _SEPARATOR))
-            return F.struct(i.alias("place"), F.xxhash64(*hashes).alias("hash"), slots.alias("slots"))
+            return F.struct(i.alias("place"), F.xxhash64(*[F.get("hashes", i + n) for n in range(size)]).alias("hash"))
 
-        last = F.size("words") - size
+        last = F.size("hashes") - size
         return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), window))
 
-    windows = [of_size(size) for size in sizes]
-    every = F.concat(*[F.coalesce(w, F.array().cast("array<struct<place:int,hash:bigint,slots:string>>")) for w in windows])
-    return hashed.select(*keys, F.inline(every))
+    none = F.array().cast("array<struct<place:int,hash:bigint>>")
+    return hashed.select(*keys, F.inline(F.concat(*[F.coalesce(of_size(size), none) for size in sizes])))
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    """item_id, item (the hash of its text), n_tokens, size (of its windows), words and slots of each item.
+
+    ``slots`` tells for each word what may stand in its place: a number, a name,
+    a unit or nothing else (null).  A capitalised word is a name if the item has
+    it so within a sentence, or if no item has it in lower case.
+    """
+    texts = benchmark.where("text IS NOT NULL").select(
+        "item_id",
+        F.xxhash64("text").alias("item"),
+        tokens(F.col("text")).alias("words"),
+        F.filter(tokens(F.col("text"), _WITHIN_SENTENCE), _is_marked).alias("names"),
+    )
+    sized = texts.withColumn("n_tokens", F.size("words")).where(F.col("n_tokens") >= SHORTEST)
+    sized = stored(sized.withColumn("size", F.least("n_tokens", F.lit(WINDOW))), "item-words")
+    opening = sized.select("item", F.explode(F.array_distinct(F.filter("words", _is_marked))).alias("word")).distinct()
+    ordinary = sized.select(F.explode("words").alias("word")).where(~_is_marked(F.col("word"))).distinct()
+    rare = opening.join(ordinary, _plain(opening["word"]) == ordinary["word"], "left_anti")
+    rare = rare.groupBy(F.col("item").alias("_item")).agg(F.collect_set("word").alias("rare"))
+    named = sized.join(rare, F.col("item") == F.col("_item"), "left")
+    names = F.transform(F.concat("names", F.coalesce("rare", F.array().cast("array<string>"))), _plain)
+    named = named.withColumn("names", names)
+    slots = F.transform(
+        "words",
+        lambda word, i: F.when(_is_number(word), _NUMBER)
+        .when(F.array_contains("names", _plain(word)), _NAME)
+        .when(_is_unit(F.col("words"), i), _UNIT),
+    )
+    return named.select("item_id", "item", "n_tokens", "size", "words", slots.alias("slots"))
+
+
+def _compared(rows: DataFrame) -> DataFrame:
+    """``rows`` with column ``pairs``: for each word of the item, the word in its place and whether it may stand there.
+
+    Needs ``words`` and ``slots`` of the item, and ``there``, the document's words in their places.
+    """
+
+    def pair(word: Column, i: Column) -> Column:
+        slot, new = F.get("slots", i), F.get("there", i)
+        fits = (
+            F.when(slot == _NUMBER, _is_number(new))
+            .when(slot == _NAME, _is_marked(new))
+            .when(slot == _UNIT, _is_unit(F.col("there"), i))
+        )
+        same = _plain(word) == _plain(new)
+        return F.struct(
+            _plain(word).alias("old"),
+            # Units are not told apart: 'min' and 'm' can stand for several things.
+            F.when(slot == _UNIT, _plain(word)).otherwise(_plain(new)).alias("new"),
+            F.coalesce(same | fits, F.lit(False)).alias("fits"),
+            F.coalesce(same, F.lit(False)).alias("same"),
+        )
+
+    return rows.withColumn("pairs", F.transform("words", pair))
+
+
+def _found(size: Column) -> Column:
+    """The places in the item of the windows of ``size`` words that the document has.
+
+    Within a window, an old value has one new value; two old ones can have the same.
+    """
+
+    def holds(i: Column) -> Column:
+        window = F.slice("pairs", i + 1, size)
+        exchanges = F.array_distinct(F.transform(window, lambda p: F.struct(p["old"], p["new"])))
+        return F.forall(window, lambda p: p["fits"]) & (
+            F.size(exchanges) == F.size(F.array_distinct(F.transform(window, lambda p: p["old"])))
+        )
+
+    places = F.filter(F.sequence(F.lit(0), F.greatest(F.size("pairs") - size, F.lit(0))), holds)
+    return F.when(F.size("pairs") >= size, places).otherwise(F.array().cast("array<int>"))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -86,45 +164,45 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, text_hash (which tells rows with the same or no id apart),
     item_id, coverage (the share of the item's windows found) and verbatim
-    (false if numbers or names were exchanged).  Null and empty texts hold
-    nothing.  Items of fewer than eight tokens must be found whole, and those
-    of fewer than four are left out.  Other columns are ignored.  Eager: the
-    benchmark's windows are stored and counted when called.
+    (false if numbers, names or units were exchanged).  A document holds an item
+    if it has half of its windows.  Null and empty texts hold nothing.  Items of
+    fewer than eight tokens must be found whole, and those of fewer than four
+    are left out.  Other columns are ignored.  Eager: the benchmark's windows and
+    the places where documents share one are stored when called.
     """
-    sized = benchmark.where("text IS NOT NULL").select("item_id", "text", F.size(tokens(F.col("text"))).alias("n_tokens"))
-    sized = sized.where(F.col("n_tokens") >= SHORTEST).withColumn("size", F.least("n_tokens", F.lit(WINDOW)))
-    sizes = [r["size"] for r in sized.select("size").distinct().collect()] or [WINDOW]  # five at most
-    parts = [_windows(sized.where(F.col("size") == size), ["item_id", "n_tokens"], [size]) for size in sizes]
-    items = parts[0]
+    items = stored(_items(benchmark), "items")
+    sizes = [r["size"] for r in items.select("size").distinct().collect()] or [WINDOW]  # five at most
+    # Also with the names as they are, for documents in lower case or capitals.
+    forms = items.select("item", "n_tokens", "size", F.explode(F.array("words", F.transform("words", _plain))).alias("words"))
+    keys = ["item", "n_tokens"]
+    parts = [_windows(forms.where(F.col("size") == size), keys, [size]) for size in sizes]
+    windows = parts[0]
     for part in parts[1:]:
-        items = items.unionByName(part)
-    items = stored(items.select("item_id", "n_tokens", "hash", F.col("place").alias("item_place"), F.col("slots").alias("item_slots")), "items")
+        windows = windows.unionByName(part)
+    windows = stored(windows.select(*keys, "hash", F.col("place").alias("item_place")).distinct(), "item-windows")
 
     rows = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    found = _windows(rows, ["doc_id", "text_hash"], sizes).join(checked_broadcast(items, BROADCAST_WINDOWS), "hash")
+    own = _windows(rows.select("doc_id", "text_hash", tokens(F.col("text")).alias("words")), ["doc_id", "text_hash"], sizes)
     # Windows with the same shift are one passage.
-    passages = found.groupBy("doc_id", "text_hash", "item_id", "n_tokens", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.collect_set("item_place").alias("places"),
-        F.collect_set(F.struct(F.coalesce("item_slots", F.lit("")).alias("item"), F.coalesce("slots", F.lit("")).alias("doc"))).alias("slots"),
-    )
-    values = F.array_distinct(
-        F.flatten(
-            F.transform(
-                "slots", lambda s: F.arrays_zip(F.split(s["item"], _SEPARATOR).alias("item"), F.split(s["doc"], _SEPARATOR).alias("doc"))
-            )
-        )
-    )
-    filled = passages.withColumn("values", F.filter(values, lambda v: F.coalesce(v["item"], F.lit("")) != ""))
-    n_of = lambda side: F.size(F.array_distinct(F.transform("values", lambda v: v[side])))
-    consistent = filled.where((n_of("item") == F.size("values")) & (n_of("doc") == F.size("values")))
-    whole = consistent.groupBy("doc_id", "text_hash", "item_id", "n_tokens").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
-        F.min(F.forall("values", lambda v: v["item"] == v["doc"])).alias("verbatim"),
+    passage = F.struct("item", "n_tokens", (F.col("place") - F.col("item_place")).alias("shift"))
+    shared = own.join(checked_broadcast(windows, BROADCAST_WINDOWS), "hash")
+    shared = shared.groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
+    passages = stored(shared.agg(F.collect_set(passage).alias("passages")), "passages")
+
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
+    read = rows.join(passages, same).select("doc_id", "text_hash", "passages", tokens(F.col("text")).alias("doc_words"))
+    there = lambda p: F.transform(F.sequence(F.lit(0), p["n_tokens"] - 1), lambda i: F.get("doc_words", i + p["shift"]))
+    aligned = read.select("doc_id", "text_hash", F.inline(F.transform("passages", lambda p: F.struct(p["item"].alias("item"), there(p).alias("there")))))
+    compared = _compared(aligned.join(checked_broadcast(items, BROADCAST_ITEMS), "item"))
+    found = compared.withColumn("places", _found(F.col("size"))).where(F.size("places") > 0)
+    unchanged = F.forall("places", lambda i: F.forall(F.slice("pairs", i + 1, F.col("size")), lambda p: p["same"]))
+    whole = found.groupBy("doc_id", "text_hash", "item_id", "item", "n_tokens").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("found"),
+        F.min(unchanged).alias("verbatim"),
     )
     n_windows = F.greatest(F.col("n_tokens") - WINDOW + 1, F.lit(1))
-    return whole.select("doc_id", "text_hash", "item_id", (F.col("found") / n_windows).alias("coverage"), "verbatim").where(
-        F.col("coverage") >= COVERAGE
-    )
+    held = whole.withColumn("coverage", F.col("found") / n_windows).where(F.col("coverage") >= COVERAGE)
+    return held.groupBy("doc_id", "text_hash", "item_id").agg(F.max("coverage").alias("coverage"), F.max("verbatim").alias("verbatim"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
