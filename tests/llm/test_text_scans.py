@@ -114,6 +114,13 @@ def held(spark, item, texts):
     return {r["doc_id"] for r in decontamination.leaks(documents(spark, texts), benchmark).collect()}
 
 
+def test_leaks_with_other_names_and_line_breaks(spark):
+    item = "Tom has 1,200 apples. Tom eats 2.5 of them. How many apples does Tom have?"
+    renamed = item.replace("Tom", "Ben")
+    texts = [renamed, item.lower(), renamed.replace(" ", "\n"), renamed.replace("1,200", "900").replace("2.5", "3"), "Tom has apples. How many?"]
+    assert held(spark, item, texts) == {0, 1, 2, 3}
+
+
 def test_leaks_whose_new_values_coincide(spark):
     item = "a farmer has 5 cows and 3 goats and sells 5 eggs at the market so how much is left"
     texts = [item.replace("5", "4").replace("3", "4"), item.replace("5 cows", "6 cows").replace("5 eggs", "9 eggs")]

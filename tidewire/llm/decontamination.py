@@ -33,9 +33,10 @@ UNITS = (
 # Private-use characters: placeholders, and the mark put before a capitalised word.
 _NUMBER, _UNIT, _NAME, _AFTER_NAME = "\ue000", "\ue001", "\ue002", "\ue003"
 
-_CAPITALISED = r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})"
+_CAPITALISED = r"(?<![\p{L}\p{M}\p{N}])(?=\p{Lu}\p{Ll})"
 _WITHIN_SENTENCE = r"(?<=[\p{Ll}\p{N},;]\s{1,4})(?=\p{Lu}\p{Ll})"
-_BETWEEN_TOKENS = rf"[^\p{{L}}\p{{M}}\p{{N}}{_NAME}]+"
+# Points and commas between digits belong to the number.
+_BETWEEN_TOKENS = rf"(?:[^\p{{L}}\p{{M}}\p{{N}}{_NAME}.,]|(?<!\p{{N}})[.,]|[.,](?!\p{{N}}))+"
 
 
 def tokens(text: Column, marked: str = _CAPITALISED) -> Column:
