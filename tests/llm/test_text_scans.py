@@ -127,6 +127,13 @@ def test_leaks_whose_new_values_coincide(spark):
     assert held(spark, item, texts) == {0, 1}
 
 
+def test_long_excerpts_are_leaks(spark):
+    item = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(200)]
+    numbers = [str(i) for i in range(50)]
+    texts = [" ".join(item[50:150]), "before " + " ".join(item[:13]) + " after", " ".join(item[:12]), " ".join(numbers)]
+    assert held(spark, " ".join(item + numbers), texts) == {0, 1}
+
+
 def test_conversations_are_read_back(spark):
     # Made-up turns that imitate the marks of chat templates.
     rows = [

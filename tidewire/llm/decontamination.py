@@ -20,6 +20,8 @@ WINDOW = 8
 SHORTEST = 4
 # The share of an item's windows that a document must have.
 COVERAGE = 0.5
+# As many words in a row show where a text is from, however long the item is.
+EXCERPT = 13
 # As many benchmark windows (three short columns each) fit into every task.
 BROADCAST_WINDOWS = 1_000_000
 # As many benchmark items with their words do.
@@ -138,6 +140,7 @@ def _compared(rows: DataFrame) -> DataFrame:
             F.when(slot == _UNIT, _plain(word)).otherwise(_plain(new)).alias("new"),
             F.coalesce(same | fits, F.lit(False)).alias("fits"),
             F.coalesce(same, F.lit(False)).alias("same"),
+            slot.isNull().alias("is_word"),
         )
 
     return rows.withColumn("pairs", F.transform("words", pair))
@@ -166,7 +169,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns doc_id, text_hash (which tells rows with the same or no id apart),
     item_id, coverage (the share of the item's windows found) and verbatim
     (false if numbers, names or units were exchanged).  A document holds an item
-    if it has half of its windows.  Null and empty texts hold nothing.  Items of
+    if it has half of its windows or an excerpt of 13 words in a row, most of them no numbers or names.  Null and empty texts hold nothing.  Items of
     fewer than eight tokens must be found whole, and those of fewer than four
     are left out.  Other columns are ignored.  Eager: the benchmark's windows and
     the places where documents share one are stored when called.
@@ -197,12 +200,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     compared = _compared(aligned.join(checked_broadcast(items, BROADCAST_ITEMS), "item"))
     found = compared.withColumn("places", _found(F.col("size"))).where(F.size("places") > 0)
     unchanged = F.forall("places", lambda i: F.forall(F.slice("pairs", i + 1, F.col("size")), lambda p: p["same"]))
+    mostly_words = lambda i: F.size(F.filter(F.slice("pairs", i + 1, EXCERPT), lambda p: p["is_word"])) > EXCERPT // 2
     whole = found.groupBy("doc_id", "text_hash", "item_id", "item", "n_tokens").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("found"),
         F.min(unchanged).alias("verbatim"),
+        F.max(F.exists(_found(F.lit(EXCERPT)), mostly_words)).alias("excerpt"),
     )
     n_windows = F.greatest(F.col("n_tokens") - WINDOW + 1, F.lit(1))
-    held = whole.withColumn("coverage", F.col("found") / n_windows).where(F.col("coverage") >= COVERAGE)
+    held = whole.withColumn("coverage", F.col("found") / n_windows).where((F.col("coverage") >= COVERAGE) | F.col("excerpt"))
     return held.groupBy("doc_id", "text_hash", "item_id").agg(F.max("coverage").alias("coverage"), F.max("verbatim").alias("verbatim"))
 
 
