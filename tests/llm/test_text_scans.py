@@ -69,17 +69,33 @@ def test_licenses(spark):
     assert [r["n_words"] for r in got] == [15, 11, 6, 7, 0, 0, 20_005]
 
     def brute(text):
-        found = set()
-        for line in (text or "").lower().split("\n"):
-            for notice, label in licenses.NOTICES.items():
-                tokens = set(notice.split())
-                share = len(tokens & set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line))) / len(tokens)
-                found |= {(label, round(share, 6))} if share >= licenses.CONTAINMENT else set()
-        return found
+        found = {}
+        every = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+        for notice, label in licenses.NOTICES.items():
+            tokens, length = set(notice.split()), len(notice.split()) + licenses.SPARE_WORDS
+            for i in range(len(every)):
+                shared = tokens & set(every[i : i + length])
+                if len(shared) / len(tokens) >= licenses.CONTAINMENT and tokens & set(licenses.NAMES.get(label, [])) <= shared:
+                    found[notice] = max(found.get(notice, (label, 0)), (label, round(len(shared) / len(tokens), 6)))
+        return set(found.values())
 
     assert [{(n["label"], round(n["containment"], 6)) for n in r["notices"]} for r in got] == [brute(t) for t in texts]
 
 
+def test_licenses_across_lines_and_by_name(spark):
+    texts = [
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy",
+        "Released under the Apache License",
+        "Licensed under CC BY 4.0",
+        "released " + "word " * 30 + "under " + "word " * 30 + "the mit license",
+        "Released under the terms of the MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software",
+    ]
+    got = licenses.license_notices(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[n["label"] for n in r["notices"]] for r in got] == [["bsd"], ["mpl-2.0"], [], [], [], ["mit"], ["mit"]]
+
+
 ITEM = "if Anna buys 12 apples and 7 pears for 30 km of road how many fruits of the 12 apples does Anna have"
 
 

@@ -4,7 +4,8 @@ Tokens are ordered by how many documents of the corpus have them, rarest first.
 A block that holds a required share of a notice's tokens must share one of the
 notice's rarest ones (prefix filter), have enough tokens itself (length filter)
 and enough of them left after the first shared one (positional filter); only
-blocks that pass all three are compared in full.  Blocks are lines.
+blocks that pass all three are compared in full.  Blocks are overlapping runs of
+words, a little longer than the notice, wherever lines end.
 """
 
 from __future__ import annotations
@@ -33,6 +34,17 @@ NOTICES = {
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
 }
 CONTAINMENT = 0.8
+# The words without which a text states another license, or none.
+NAMES = {
+    "apache-2.0": ["apache", "2"],
+    "mit": ["mit"],
+    "gpl-3.0": ["gnu", "3"],
+    "cc-by-nc-4.0": ["nc", "4"],
+    "cc-by-4.0": ["attribution", "4"],
+    "mpl-2.0": ["mozilla", "2"],
+}
+# So many other words may stand between those of a notice.
+SPARE_WORDS = 4
 
 VOCABULARY = sorted({token for notice in NOTICES for token in notice.split()})
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -51,24 +63,23 @@ def token_order(docs: DataFrame) -> list[str]:
 
 
 def _notices(order: list[str]) -> Column:
-    """The notices as an array: label, tokens and prefix in the given order, and how many tokens a block needs."""
+    """The notices as an array: label, tokens and prefix in the given order, how many and which tokens a block needs, its length."""
     rows = []
     for notice, label in NOTICES.items():
         tokens = sorted(set(notice.split()), key=order.index)
         needed = math.ceil(CONTAINMENT * len(tokens))
         fields = {"label": label, "tokens": tokens, "prefix": tokens[: len(tokens) - needed + 1], "needed": needed}
-        rows.append(F.struct(*[F.lit(value).alias(name) for name, value in fields.items()]))
+        fields["length"] = len(notice.split()) + SPARE_WORDS
+        names = [name for name in NAMES.get(label, []) if name in tokens]
+        rows.append(F.struct(*[F.lit(value).alias(name) for name, value in fields.items()], F.lit(names).cast("array<string>").alias("names")))
     return F.array(*rows)
 
 
-def _matches(text: Column, order: list[str]) -> Column:
-    """(label, containment) for each line of ``text`` and notice that meet the threshold."""
-    # The known tokens of a line, in the common order.
-    blocks = F.transform(F.split(text, "\n"), lambda line: F.array_intersect(F.lit(order), words(line)))
-
-    def compared(notice: Column, block: Column) -> Column:
-        shared = F.size(F.array_intersect(block, notice["tokens"]))
-        return F.struct(notice["label"].alias("label"), (shared / F.size(notice["tokens"])).alias("containment"))
+def _matches(order: list[str]) -> Column:
+    """(label, containment) for each notice that a block of column ``words`` meets, by the closest block."""
+    known = F.filter(
+        F.transform("words", lambda word, i: F.struct(word.alias("word"), i.alias("place"))), lambda k: k["word"].isin(VOCABULARY)
+    )
 
     def candidate(notice: Column, block: Column) -> Column:
         first = F.get(F.array_intersect(notice["prefix"], block), F.lit(0))
@@ -77,15 +88,33 @@ def _matches(text: Column, order: list[str]) -> Column:
             (F.size(block) >= notice["needed"])
             & first.isNotNull()
             & (F.least(left(notice["tokens"]), left(block)) >= notice["needed"])
+            & (F.size(F.array_except(notice["names"], block)) == 0)
         )
 
-    pairs = F.flatten(
+    def closest(notice: Column, known: Column) -> Column:
+        """The largest containment of a block; each begins with a token of the notice."""
+
+        def block(own: Column, start: Column, n: Column) -> Column:
+            near = F.filter(F.slice(own, n + 1, notice["length"]), lambda k: k["place"] < start["place"] + notice["length"])
+            return F.array_intersect(notice["tokens"], F.transform(near, lambda k: k["word"]))
+
+        own = F.filter(known, lambda k: F.array_contains(notice["tokens"], k["word"]))
+        # An array of one array gives it a name, so that it is computed once.
+        blocks = F.flatten(F.transform(F.array(own), lambda own: F.transform(own, lambda start, n: block(own, start, n))))
+        met = F.filter(blocks, lambda b: candidate(notice, b))
+        return F.array_max(F.transform(met, lambda b: F.size(b) / F.size(notice["tokens"])))
+
+    # No block can pass if the whole text doesn't.
+    possible = F.filter(_notices(order), lambda notice: candidate(notice, F.array_intersect(notice["tokens"], F.col("words"))))
+    compared = F.flatten(
         F.transform(
-            _notices(order),
-            lambda notice: F.transform(F.filter(blocks, lambda b: candidate(notice, b)), lambda b: compared(notice, b)),
+            F.array(known),
+            lambda known: F.transform(
+                possible, lambda notice: F.struct(notice["label"].alias("label"), closest(notice, known).alias("containment"))
+            ),
         )
     )
-    return F.filter(pairs, lambda m: m["containment"] >= CONTAINMENT)
+    return F.filter(compared, lambda m: m["containment"] >= CONTAINMENT)
 
 
 def _places(phrase: str) -> Column:
@@ -101,8 +130,8 @@ def license_notices(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, phrases and notices of each row of ``docs`` (doc_id, text).
 
     ``phrases`` has (label, place) for each place of a known phrase, counted in
-    words from 0; ``notices`` has (label, containment) for each line that holds
-    at least four fifths of a notice's tokens.  A null text is an empty one;
+    words from 0; ``notices`` has (label, containment) for each notice of which
+    some block holds at least four fifths of the tokens and those that name the license.  A null text is an empty one;
     other columns are ignored.  Eager: token frequencies over all documents are
     counted when called.
     """
@@ -115,9 +144,9 @@ def license_notices(docs: DataFrame) -> DataFrame:
         ]
     )
     none = F.expr("cast(array() as array<struct<label: string, containment: double>>)")
-    # No line can pass the prefix filter if the whole text doesn't.
+    # No block can pass the prefix filter if the whole text doesn't.
     prefixes = F.array_distinct(F.flatten(F.transform(_notices(order), lambda notice: notice["prefix"])))
-    notices = F.when(F.arrays_overlap("words", prefixes), _matches(F.col("text"), order)).otherwise(none)
+    notices = F.when(F.arrays_overlap("words", prefixes), _matches(order)).otherwise(none)
     return texts.select("doc_id", F.size("words").alias("n_words"), phrases.alias("phrases"), notices.alias("notices"))
 
 
