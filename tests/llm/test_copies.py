@@ -135,6 +135,25 @@ def test_a_passage_within_a_paragraph_is_found():
     assert all(len(windows[0] & other) >= 3 for other in windows)
 
 
+def shared_windows(passage, beginnings):
+    """How many windows a text with each beginning shares with the passage alone, at least."""
+    alone = set(repeated_lines.window_hashes(passage))
+    return min(len(alone & set(repeated_lines.window_hashes(start + passage))) for start in beginnings)
+
+
+def test_a_passage_without_sentence_ends_is_found():
+    words = " ".join(f"item{i * i}" for i in range(80))
+    assert shared_windows(words, [" ".join(["other"] * n) + " " for n in range(1, 30)]) > 0
+    quoted = " ".join('"' + " ".join(f"s{i}w{j}" for j in range(9)) + '."' for i in range(7))
+    assert shared_windows(quoted, ["A word ", "Some five words stand here "]) > 0
+
+
+def test_a_passage_without_blanks_is_found():
+    random.seed(7)
+    characters = "".join(chr(random.randint(0x4E00, 0x5E00)) for _ in range(150)) + "\u3002"
+    assert shared_windows(characters, [chr(0x6000 + n) * n for n in range(1, 40)]) > 0
+
+
 def test_lines_make_up_the_text():
     random.seed(5)
     for _ in range(500):

@@ -2,15 +2,16 @@
 
 Every three consecutive lines are hashed, the first place of each hash in the
 corpus is kept, and lines covered by the other places are removed.  A long line
-counts as several: each ends at the first sentence end after seven words, or
-after 17 words.  So a paragraph of over 50 words is at least one window even
-where it is a single line, and the lines of a passage are the same soon after
-its beginning, whatever stands before it in its paragraph.
+counts as several: it is cut at sentence ends, and where none comes for long, at
+words chosen by their hash among their neighbours.  So the lines of a passage are
+the same soon after its beginning, whatever stands before it in its paragraph.
+Text without blanks is cut between characters in the same way.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,17 +27,52 @@ from tidewire.session import input_table
 WINDOW = 3
 # A line of more words than the first is cut at a sentence end, one of more than the second anywhere.
 SENTENCE_WORDS, MOST_WORDS = 7, 17
+# A cut has the smallest hash among so many words, or characters, on each side.
+WORD_REACH, CHARACTER_REACH = 5, 10
+# Longer strings without a blank count by characters.
+LONGEST_WORD = 40
 
 # The blanks before a line, its words (the last may end a sentence) and its line end.
+_STOPS, _CLOSING = ".?!\u2026\u3002\uff0e\uff1f\uff01", "\"')\\]}\u00bb\u201c\u201d\u2019\u300d\u300f\uff09"
 _LINE = re.compile(
-    r"[ \n]*+(?:[^ \n]++ ++){0,%d}(?:[^ \n]++(?<![.?!]) ++){0,%d}[^ \n]++ *+(?:[ \n]*+\Z|\n*+)"
-    % (SENTENCE_WORDS, MOST_WORDS - SENTENCE_WORDS - 1)
+    rf"[ \n]*+(?:[^ \n]++ ++){{0,{SENTENCE_WORDS}}}"
+    rf"(?:[^ \n]++(?<![{_STOPS}])(?<![{_STOPS}][{_CLOSING}])(?<![{_STOPS}][{_CLOSING}][{_CLOSING}]) ++)*"
+    r"[^ \n]++ *+(?:[ \n]*+\Z|\n*+)"
 )
+_WORD = re.compile(r"[ \n]*+[^ \n]++[ \n]*+")
+
+
+def _cut(line: str) -> list[str]:
+    """The parts of a long line, cut by content."""
+    units = _WORD.findall(line)
+    reach, most = WORD_REACH, MOST_WORDS
+    if max(map(len, units)) > LONGEST_WORD:
+        units = [part for word in units for part in (word if len(word) > LONGEST_WORD else [word])]
+        reach, most = CHARACTER_REACH, 2 * MOST_WORDS
+        hashed = ["".join(units[i : i + 3]) for i in range(len(units))]
+    else:
+        hashed = units
+    if len(units) <= most:
+        return [line]
+    hashes = [zlib.crc32(unit.strip().encode("utf-8", "surrogatepass")) for unit in hashed]
+    parts, start = [], 0
+    for i in range(reach, len(units) - reach):
+        smallest = hashes[i] == min(hashes[i - reach : i + reach + 1]) and hashes[i] not in hashes[i - reach : i]
+        if smallest or i - start >= most:
+            parts.append("".join(units[start:i]))
+            start = i
+    return [*parts, "".join(units[start:])]
 
 
 def lines(text: str) -> list[str]:
     """The lines of ``text``; joined, they are the text again unless it is blank."""
-    return _LINE.findall(text)
+    found = []
+    for line in _LINE.findall(text):
+        if line.count(" ") >= MOST_WORDS or len(line) > 2 * MOST_WORDS and max(map(len, line.split(" "))) > LONGEST_WORD:
+            found += _cut(line)
+        else:
+            found.append(line)
+    return found
 
 
 def window_hashes(text: str) -> list[int]:
