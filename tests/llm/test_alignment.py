@@ -85,7 +85,8 @@ def test_documents_match_a_walk_over_their_bytes(spark, tokenizers):
     found, counts = alignment.token_alignment(docs.repartition(5), read_ranks(), alignment.read_model(), block_links=500)
     columns = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "n_links", "n_best", "count_sum"]
     assert sorted(repr(tuple(r[c] for c in columns)) for r in found.collect()) == expected(rows, tokenizers)
-    assert counts.where("count > best").count() == 0
+    pairs = Counter((a[-1], b[-1]) for _, text in rows for a, b in walked(text, tokenizers)[2])
+    assert {(r["id_a"], r["id_b"]): r["count"] for r in counts.collect()} == pairs
 
 
 @pytest.fixture(scope="module")
@@ -99,7 +100,7 @@ def test_any_texts_align(tokenizers, aligner, texts):
     for text, (n_a, n_b, n_groups, _, links) in zip(texts, aligner(texts)):
         ids_a, ids_b, groups = walked(text, tokenizers)
         assert (n_a, n_b, n_groups) == (len(ids_a), len(ids_b), len(groups))
-        assert links.tolist() == [[a[-1], b[-1]] for a, b in groups]
+        assert links.tolist() == [a[-1] * 32000 + b[-1] for a, b in groups]
 
 
 def test_no_documents(spark):

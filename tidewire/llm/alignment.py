@@ -32,7 +32,7 @@ from tidewire.llm.storage import stored
 from tidewire.session import input_table
 
 PIECE_FILE = "piece_bpe_32k.model"
-BATCH_CHARACTERS = 2_000_000
+BATCH_CHARACTERS = 1_000_000
 BLOCK_LINKS = 2_000_000
 
 _ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links binary, block bigint"
@@ -84,6 +84,11 @@ def group_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.n
         successor = farther
 
 
+def pair_kind(n_a: int, n_b: int) -> str:
+    """The type that holds a pair of ids as one number, the id of A times ``n_b`` and the id of B."""
+    return "<u4" if n_a * n_b <= 1 << 32 else "<i8"
+
+
 def _runs(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)])
 
@@ -94,6 +99,7 @@ class Aligner:
     def __init__(self, a: Tokenizer, b: Tokenizer):
         self.a, self.b = a, b
         self.sizes = [np.array([len(t) for t in x.tokens]) for x in (a, b)]
+        self.pair_kind = pair_kind(len(a.tokens), len(b.tokens))
         # What is written for an id that continues its side, that begins B's side, and that begins a group.
         numbers = [str(i) for i in range(max(len(a.tokens), len(b.tokens)))]
         self.written = [mark + n for mark in (",", "|", ";") for n in numbers]
@@ -104,7 +110,7 @@ class Aligner:
 
     def __call__(self, texts: list[str]) -> list[tuple[int, int, int, str, np.ndarray]]:
         """(tokens of A, tokens of B, groups, digest of the groups, links) of each text."""
-        none = (0, 0, 0, "", np.empty((0, 2), np.int64))
+        none = (0, 0, 0, "", np.empty(0, self.pair_kind))
         results = [none] * len(texts)
         encoded = [(i, a, b) for i, (a, b) in enumerate(zip(self.a.encode(texts), self.b.encode(texts))) if texts[i]]
         encoded = [x for x in encoded if self._usable(texts[x[0]], x[1], self.a) and self._usable(texts[x[0]], x[2], self.b)]
@@ -115,7 +121,8 @@ class Aligner:
         last_a, last_b = group_ends(ends_a, ends_b)
         closing = np.flatnonzero(last_b == np.arange(len(ids_b)))
         group_a, group_b = np.searchsorted(closing, last_a), np.searchsorted(closing, last_b)
-        links = np.stack([ids_a[np.searchsorted(ends_a, ends_b[closing])], ids_b[closing]], axis=1)
+        links = ids_a[np.searchsorted(ends_a, ends_b[closing])] * len(self.b.tokens) + ids_b[closing]
+        links = links.astype(self.pair_kind)
 
         # Each group is written as its ids of A, then those of B.
         before_b, before_a = np.searchsorted(group_b, group_a), np.searchsorted(group_a, group_b, "right")
@@ -136,8 +143,7 @@ class Aligner:
 def aligned(docs: DataFrame, ranks: bytes, model: bytes, block_links: int = BLOCK_LINKS) -> DataFrame:
     """The alignment of each row of ``docs`` (doc_id, text): counts, a digest of the groups, and the links.
 
-    ``links`` holds a 64-bit number for each: the id of A times 2^32, and the id
-    of B.  ``block`` deals the documents of a task into blocks of some
+    ``links`` holds a number for each (see :func:`pair_kind`).  ``block`` deals the documents of a task into blocks of some
     ``block_links`` links; a longer document is a block of its own.
     """
     files = docs.sparkSession.sparkContext.broadcast((ranks, model))
@@ -150,7 +156,7 @@ def aligned(docs: DataFrame, ranks: bytes, model: bytes, block_links: int = BLOC
             nonlocal links
             rows = []
             for doc_id, (n_a, n_b, n_groups, digest, found) in zip(ids, align(texts)):
-                rows.append((doc_id, n_a, n_b, n_groups, digest, (found[:, 0] << 32 | found[:, 1]).tobytes(), links // block_links))
+                rows.append((doc_id, n_a, n_b, n_groups, digest, found.tobytes(), links // block_links))
                 links += len(found)
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
@@ -173,12 +179,12 @@ def aligned(docs: DataFrame, ranks: bytes, model: bytes, block_links: int = BLOC
     return texts.mapInArrow(work, _ALIGNED).withColumn("block", per_task + F.col("block"))
 
 
-def _distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_pairs(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
     """(block, pair, n): how many links of each block hold each pair, counted block by block."""
 
     def counted(block: int, parts: list[bytes]) -> pa.RecordBatch:
-        pairs, n = np.unique(np.frombuffer(b"".join(parts), np.int64), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), block)), pa.array(pairs), pa.array(n)], ["block", "pair", "n"])
+        pairs, n = np.unique(np.frombuffer(b"".join(parts), kind), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), block)), pa.array(pairs.astype(np.int64)), pa.array(n)], ["block", "pair", "n"])
 
     current, parts, size = None, [], 0
     for batch in batches:
@@ -193,7 +199,7 @@ def _distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield counted(current, parts)
 
 
-def _with_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_counts(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
     """Adds up the counts of each document's links.  A block's counts come before its documents."""
     names = [part.split()[0] for part in _COUNTED.split(", ")]
     current, found, table = None, [], None
@@ -213,8 +219,8 @@ def _with_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if table is None:
                 columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 3
                 order = np.argsort(columns[0])
-                table = [c[order] for c in columns]
-            links = [np.searchsorted(table[0], np.frombuffer(x, np.int64)) for x in docs.column("links").to_pylist()]
+                table = [columns[0][order].astype(kind), *[c[order] for c in columns[1:]]]
+            links = [np.searchsorted(table[0], np.frombuffer(x, kind)) for x in docs.column("links").to_pylist()]
             sums = [[len(x) for x in links], [int((table[1][x] == table[2][x]).sum()) for x in links], [int(table[1][x].sum()) for x in links]]
             kept = [docs.column(c) for c in names[:5]]
             yield pa.RecordBatch.from_arrays([*kept, *[pa.array(s, pa.int64()) for s in sums]], names)
@@ -235,24 +241,28 @@ def token_alignment(
     First: for each row of ``docs`` (doc_id, text) doc_id, the numbers of tokens
     ``n_a`` and ``n_b``, of groups and links, ``n_best`` (links whose pair is the
     most frequent one of its B id, ties included), ``count_sum`` (the counts of
-    its links' pairs added up) and a digest of its groups.  Second: pair (the id
-    of A times 2^32, and the id of B), count and the B id's best count.
+    its links' pairs added up) and a digest of its groups.  Second: id_a,
+    id_b, their count and the best count of id_b.
 
     A text that is null, empty or not given back byte by byte by both tokenizers
     has no tokens.  Rows with equal or null ids are documents of their own, and
     other columns are ignored.  Eager: alignments are stored when called.
     """
+    n_a, n_b = len(byte_level_tokenizer(ranks).tokens), len(piece_tokenizer(model).tokens)
+    kind = pair_kind(n_a, n_b)
     rows = stored(aligned(docs, ranks, model, block_links), "aligned")
-    per_block = stored(rows.where("n_groups > 0").select("block", "links").mapInArrow(_distinct_pairs, "block bigint, pair bigint, n bigint"), "pairs")
-    counts = per_block.groupBy("pair").agg(F.sum("n").alias("count")).withColumn("id_b", F.col("pair").bitwiseAND((1 << 32) - 1))
+    linked = rows.where("n_groups > 0").select("block", "links")
+    per_block = stored(linked.mapInArrow(lambda batches: _distinct_pairs(batches, kind), "block bigint, pair bigint, n bigint"), "pairs")
+    counts = per_block.groupBy("pair").agg(F.sum("n").alias("count")).withColumn("id_b", F.col("pair") % n_b)
     counts = stored(counts, "counts")
     best = counts.groupBy("id_b").agg(F.max("count").alias("best"))
-    counts = counts.join(best, "id_b").select("pair", "count", "best")
+    counts = counts.join(best, "id_b")
 
-    asked = per_block.select("block", "pair").join(counts, "pair").withColumn("is_doc", F.lit(False))
+    asked = per_block.select("block", "pair").join(counts.drop("id_b"), "pair").withColumn("is_doc", F.lit(False))
     both = asked.unionByName(rows.withColumn("is_doc", F.lit(True)), allowMissingColumns=True)
     dealt = both.repartition("block").sortWithinPartitions("block", "is_doc")
-    return dealt.mapInArrow(_with_counts, _COUNTED), counts
+    found = dealt.mapInArrow(lambda batches: _with_counts(batches, kind), _COUNTED)
+    return found, counts.select(F.expr(f"pair div {n_b}").alias("id_a"), "id_b", "count", "best")
 
 
 def read_model(folder: str | None = None) -> bytes:

@@ -45,7 +45,7 @@ def leaf_digest(values: dict[str, Column]) -> Column:
 class Manifest:
     """A stored tree.
 
-    ``leaves``: the columns given, ``leaf``, and the place: ``tree`` (rank of the source) and ``rank`` in it.
+    ``leaves``: the columns given and the place: ``tree`` (rank of the source), ``rank`` in it and the ``last`` rank there.
     ``subroots``: source, tree, subroot and the ``level`` it is on (0: the source has one leaf).
     ``records``: digest and its children, each digest once.
     ``levels``: how many levels lie between the root and the subroots.
@@ -59,7 +59,7 @@ class Manifest:
 
 
 def _ranked(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """Adds ``rank`` (from 0) of each row within ``group`` by ``order``, nulls first.
+    """Adds ``rank`` (from 0) of each row within ``group`` by ``order``, nulls first, and the group's ``last`` rank.
 
     Rows are sorted over all tasks and numbered from counts for each task, so
     one group may hold most rows.
@@ -72,31 +72,31 @@ def _ranked(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     # One row for each group that a task holds.
     held = placed.groupBy("_part", F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
     earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = held.select("_part", "_group", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    last = (F.sum("_n").over(Window.partitionBy("_group")) - 1).alias("last")
+    offsets = held.select("_part", "_group", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), last)
     same = (placed["_part"] == offsets["_part"]) & placed[group].eqNullSafe(offsets["_group"])
     ranked = placed.join(offsets, same).withColumn("rank", F.col("_at") - F.col("_first") + F.col("_before"))
-    return ranked.select(*rows.columns, "rank")
+    return ranked.select(*rows.columns, "rank", "last")
 
 
 def _digested(nodes: DataFrame) -> tuple[DataFrame, DataFrame | None, int]:
-    """Digests ``nodes`` (tree, rank, digest) up to one node for each tree.
+    """Digests ``nodes`` (tree, rank, last rank of the tree, digest) up to one node for each tree.
 
     Returns the last nodes (tree, digest, level), the records of all levels, and the number of levels.
     """
     tops, records, level = None, None, 0
     while True:
-        sizes = nodes.groupBy("tree").agg(F.max("rank").alias("last"))
-        single = nodes.join(sizes.where("last = 0"), "tree", "left_semi").select("tree", "digest", F.lit(level).alias("level"))
+        single = nodes.where("last = 0").select("tree", "digest", F.lit(level).alias("level"))
         tops = single if tops is None else tops.unionByName(single)
-        nodes = nodes.join(sizes.where("last > 0"), "tree", "left_semi")
+        nodes = nodes.where("last > 0")
         if nodes.isEmpty():
             return tops, records, level
-        run = nodes.groupBy("tree", F.shiftright("rank", DIGIT_BITS).alias("rank"))
+        run = nodes.groupBy("tree", *[F.shiftright(c, DIGIT_BITS).alias(c) for c in ("rank", "last")])
         children = run.agg(F.array_sort(F.collect_list(F.struct(F.col("rank").alias("at"), "digest"))).getField("digest").alias("children"))
         parents = stored(children.withColumn("digest", digest(F.array_join("children", ""))), "nodes")
         made = parents.select("digest", "children")
         records = made if records is None else records.unionByName(made)
-        nodes, level = parents.select("tree", "rank", "digest"), level + 1
+        nodes, level = parents.drop("children"), level + 1
 
 
 def build_manifest(rows: DataFrame) -> Manifest:
@@ -108,13 +108,14 @@ def build_manifest(rows: DataFrame) -> Manifest:
     """
     ranked = _ranked(rows, "source", ["doc_id", "leaf"])
     sources = _ranked(ranked.where("rank = 0").select("source").withColumn("_all", F.lit(0)), "_all", ["source"])
-    trees = stored(sources.select("source", F.col("rank").alias("tree")), "sources")
+    trees = stored(sources.select("source", F.col("rank").alias("tree"), F.col("last").alias("last_tree")), "sources")
     leaves = stored(
-        ranked.join(trees.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source"), "leaves"
+        ranked.join(trees.select(F.col("source").alias("_source"), "tree"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source"), "leaves"
     )
-    tops, records, _ = _digested(leaves.select("tree", "rank", F.col("leaf").alias("digest")))
+    tops, records, _ = _digested(leaves.select("tree", "rank", "last", F.col("leaf").alias("digest")))
     subroots = stored(trees.join(tops.withColumnRenamed("digest", "subroot"), "tree"), "subroots")
-    top, upper, levels = _digested(subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("rank"), F.col("subroot").alias("digest")))
+    upper_leaves = subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("rank"), F.col("last_tree").alias("last"), F.col("subroot").alias("digest"))
+    top, upper, levels = _digested(upper_leaves)
     root = top.select("digest").first()
     empty = leaves.select(F.col("leaf").alias("digest"), F.array("leaf").alias("children")).limit(0)
     for found in (records, upper):
