@@ -84,24 +84,13 @@ def test_number_rows_matches_sorted_positions(spark):
     assert sorted(got) == [(i + 1, r[1]) for i, r in enumerate(expected)]
 
 
-def test_equality_presence_and_month_pruning(spark, tmp_path):
+def test_equality_and_presence(spark):
     from tidewire.operators.movies import where_equal, where_present
-    from tidewire.sources.tables import load_partitions, read_loaded, read_months
 
     # Made-up trip rows for the test; the field name has a space, as in the trip logs.
     trips = spark.createDataFrame([(1, 7, "x"), (1, 8, "null"), (2, 7, None)], "`start station id` int, bikeid int, tag string")
     assert where_equal(trips, {"start station id": 1, "bikeid": 7}).count() == 1
     assert where_present(trips, "tag", ["null"]).count() == 1
-    rows = spark.createDataFrame([(1, "eng", 201801), (2, "eng", 201802), (3, "translation", 201802)], "x int, feed string, batch_month int")
-    load_partitions(rows, str(tmp_path / "feeds"), ["feed", "batch_month"])
-    load_partitions(rows, str(tmp_path / "feeds"), ["feed", "batch_month"])
-    picked = read_months(spark, str(tmp_path / "feeds"), [201802], ["eng"])
-    assert [r["x"] for r in picked.collect()] == [2]
-    assert len(picked.inputFiles()) == 1 and "feed=eng/batch_month=201802" in picked.inputFiles()[0]
-    root = str(tmp_path / "loads")
-    load_partitions(rows, root, ["feed", "batch_month"])
-    load_partitions(rows.where("batch_month = 201802").withColumn("x", F.col("x") * 10), root, ["feed", "batch_month"])
-    assert sorted(r["x"] for r in read_loaded(spark, root).collect()) == [1, 20, 30]
 
 
 def test_salted_join_equals_plain_join(spark):

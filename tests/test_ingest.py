@@ -2,7 +2,9 @@
 
 import datetime
 import io
+import re
 import zipfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from conftest import assert_same_rows, duck, spark_rows
 from tidewire.plans import ingest
 from tidewire.sources.archives import archive_lines
 from tidewire.sources.manifest import fetch_files, read_manifest, select_files
-from tidewire.sources.tables import read_loaded, read_months
+from tidewire.sources.months import read_months
 
 
 def _zip(entries):
@@ -133,7 +135,7 @@ def test_event_parsing(spark, store):
 def test_ingest_rerun_keeps_one_copy(spark, sf001, store):
     first = ingest.ingest_mention_archives(spark, sf001, store=store).count()
     second = ingest.ingest_mention_archives(spark, sf001, store=store).count()
-    stored = read_loaded(spark, f"{store}/feeds/news_mentions")
+    stored = read_months(spark, f"{store}/feeds/news_mentions", ingest.ingest_mention_archives(spark, sf001, store=store).schema)
     assert first == second == stored.count() > 0
     assert set(stored.columns) >= {"feed", "batch_month", "GlobalEventID"}
 
@@ -175,13 +177,54 @@ def test_a_reload_replaces_what_it_covers(spark, store):
     good, bad = mention_line(1), b"x1\tcut short"
     ingest.ingest(_archives(spark, [mention_archive("20190101000000", [good, bad])]), "mentions", store)
     ingest.ingest(_archives(spark, [mention_archive("20190201000000", [good])]), "mentions", store)
-    rows = lambda kind: sorted(r["batch_month"] for r in read_loaded(spark, f"{store}/{kind}/news_mentions", "batch_month int").collect())
+    rows = lambda kind: sorted(r["batch_month"] for r in read_months(spark, f"{store}/{kind}/news_mentions", "batch_month int").collect())
     assert (rows("feeds"), rows("quarantine")) == ([201901, 201902], [201901])
     ingest.ingest(_archives(spark, [mention_archive("20190101000000", [good, good])]), "mentions", store)
     assert (rows("feeds"), rows("quarantine")) == ([201901, 201901, 201902], [])
     ingest.ingest(_archives(spark, [mention_archive("20190101000000", [])]), "mentions", store)
     assert rows("feeds") == [201902]
-    assert [r["batch_month"] for r in read_months(spark, f"{store}/feeds/news_mentions", [201902]).collect()] == [201902]
+
+
+def brute_bundles(sf_dir):
+    """What stands in the feeds after the bundles: rows, distinct ids, rejected lines and whether there was a bundle."""
+    accepted, rejected, covered = {}, Counter(), set()
+    for path, content in duck(sf_dir).sql("SELECT path, content FROM monthly_bundles").fetchall():
+        name = path.rsplit("/", 1)[-1]
+        feed = "translation" if ".translation." in name else "eng"
+        table = "news_mentions" if ".mentions." in name else "news_events"
+        key = (table, feed, int(name[:6]))
+        covered.add(key)
+        with zipfile.ZipFile(io.BytesIO(content)) as z:
+            lines = [line for n in z.namelist() if not n.endswith(".md5") for line in z.read(n).decode().split("\n")[:-1]]
+        for line in lines:
+            fields = line.rstrip("\t").split("\t")
+            fields += [None] * (61 - len(fields))
+            dates = all(f and re.fullmatch(r"\d{14}", f) for f in fields[1:3])
+            if table == "news_events":
+                good = all(f and re.fullmatch(r"-?\d+", f) for f in fields[:4])
+            elif feed == "translation":
+                good = bool(fields[0] and re.fullmatch(r"\d+", fields[0])) and dates
+            else:
+                numbers = [fields[i] for i in (0, 3, 6, 7, 8, 9, 11, 12)]
+                good = dates and all(f and re.fullmatch(r"-?\d+", f) for f in numbers) and None not in (fields[4], fields[5], fields[10])
+            if good:
+                accepted.setdefault(key, []).append(int(fields[0]))
+            else:
+                rejected[key] += 1
+    for table, column in (("news_events", "EventId"), ("news_mentions", "GlobalEventID")):
+        for feed, month, event in duck(sf_dir).sql(f"SELECT feed, batch_month, {column} FROM {table}").fetchall():
+            if (table, feed, month) not in covered:
+                accepted.setdefault((table, feed, month), []).append(event)
+    keys = covered | set(accepted)
+    return sorted((*k, len(accepted.get(k, [])), len(set(accepted.get(k, []))), rejected[k], k in covered) for k in keys)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_monthly_bundles_replace_their_months(spark, request, folder, store):
+    tables = request.getfixturevalue(folder)
+    expected = brute_bundles(tables)
+    for _ in range(2):  # loading the same bundles again changes nothing
+        assert sorted(map(tuple, ingest.reload_monthly_bundles(spark, tables, store).collect())) == expected
 
 
 def test_damaged_archives_and_odd_lines(spark, store):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import spark_rows
 from tidewire.plans import catalogue, ingest, news
-from tidewire.sources import tables
+from tidewire.sources import months
 from tidewire.streaming.archives import stream_ingest_archives
 from tidewire.streaming.comments import stream_comment_changes
 from tidewire.streaming.mentions import stream_actor_tone_counts, stream_article_volume
@@ -102,26 +102,21 @@ def test_stream_comment_changes_late_arrivals(spark, odd, tmp_path, store):
     assert spark_rows(streamed) == spark_rows(batch)
 
 
-def test_many_micro_batches_are_merged_and_read_from_one_commit(spark, store, monkeypatch):
-    for n in range(11):
-        batch = spark.range(3).selectExpr(f"id + {3 * n} AS value", "IF(id = 0, 'eng', 'translation') AS feed", "201901 AS month")
-        assert tables.commit_batch(batch, store, n, ["feed", "month"], merge_after=4)
-        assert not tables.commit_batch(batch, store, n, ["feed", "month"], merge_after=4)
-    opened, read_text = [], tables._read_text
-    monkeypatch.setattr(tables, "_read_text", lambda spark, path: opened.append(path) or read_text(spark, path))
-    rows = tables.read_batches(spark, store, batch.schema).collect()
-    assert len(opened) == 1
-    assert sorted(r["value"] for r in rows) == list(range(33))
-    assert all((r["feed"] == "eng") == (r["value"] % 3 == 0) and r["month"] == 201901 for r in rows)
-    assert len(read_text(spark, opened[0]).split()) == 5  # two merged folders and three batches
-
-
-def test_a_commit_that_was_not_finished_does_not_count(spark, store, monkeypatch):
-    tables.commit_batch(spark.range(2), store, 0)
-    with monkeypatch.context() as stopped:
-        stopped.setattr(tables, "_commit", lambda *_: (_ for _ in ()).throw(InterruptedError()))
-        with pytest.raises(InterruptedError):
-            tables.commit_batch(spark.range(2, 5), store, 1)
-    assert tables.read_batches(spark, store).count() == 2
-    assert tables.commit_batch(spark.range(2, 5), store, 1)
-    assert sorted(r["id"] for r in tables.read_batches(spark, store).collect()) == list(range(5))
+def test_archives_that_both_jobs_load_stand_once(spark, sf001, tmp_path, store):
+    d = tmp_path / "arch"
+    d.mkdir()
+    _split_copy(spark, sf001, str(d), "feed_archives", 3, "path")
+    jobs = {"events": ingest.ingest_event_archives, "mentions": ingest.ingest_mention_archives}
+    expected = {kind: spark_rows(job(spark, sf001, store=f"{store}/alone")) for kind, job in jobs.items()}
+
+    def stored(folder):
+        schemas = {kind: job(spark, sf001, store=f"{store}/alone").schema for kind, job in jobs.items()}
+        return {k: spark_rows(months.read_months(spark, f"{folder}/feeds/{ingest.table_of(k)}", s)) for k, s in schemas.items()}
+
+    stream_ingest_archives(spark, str(d), f"{store}/a", files_per_batch=1)
+    assert stored(f"{store}/a") == expected
+    ingest.ingest_mention_archives(spark, sf001, store=f"{store}/a")
+    assert stored(f"{store}/a") == expected
+    ingest.ingest_mention_archives(spark, sf001, store=f"{store}/b")
+    stream_ingest_archives(spark, str(d), f"{store}/b", files_per_batch=2)
+    assert stored(f"{store}/b") == expected

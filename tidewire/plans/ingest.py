@@ -1,7 +1,7 @@
 """Ingestion jobs: raw ZIP archives to typed event and mention rows in the stored feeds.
 
-Accepted rows are stored partitioned by ``feed`` and ``batch_month`` under
-``<store>/feeds/<table>``; loading a month again replaces that month only.
+Accepted rows are stored by feed and load month under ``<store>/feeds/<table>``
+(:mod:`tidewire.sources.months`); loading a month again replaces that month only.
 Rejected lines go, with their archive path, entry and line number, to
 ``<store>/quarantine/<table>``.
 """
@@ -24,7 +24,7 @@ from tidewire.operators.parse import (
 from tidewire.session import input_table, store_root
 from tidewire.sources.archives import archive_lines as unpack_lines
 from tidewire.sources.archives import archive_lines_from_files, read_archives
-from tidewire.sources.tables import load_partitions
+from tidewire.sources.months import Month, in_months, read_months, store_months, stored_months
 
 # Archive kinds by file-name suffix.
 EVENT_SUFFIXES = (".export.CSV.zip",)
@@ -59,44 +59,60 @@ def data_lines(archives: DataFrame) -> DataFrame:
     return unpack_lines(archives).where(~F.col("entry").endswith(".md5"))
 
 
-def covered_partitions(archives: DataFrame) -> list[str]:
-    """The feeds and load months of an archive listing, as partition names."""
+def covered_months(archives: DataFrame) -> set[Month]:
+    """The feeds and load months of an archive listing."""
     name = F.substring_index(F.col("path"), "/", -1)
     found = archives.select(feed_of(name).alias("feed"), batch_month_of(name).alias("batch_month")).where("batch_month IS NOT NULL")
-    return sorted(f"feed={r['feed']}/batch_month={r['batch_month']}" for r in found.distinct().collect())
+    return {(r["feed"], r["batch_month"]) for r in found.distinct().collect()}
 
 
-def ingest(archives: DataFrame, kind: str, store: str, lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def parse(lines: DataFrame, kind: str) -> DataFrame:
+    """Archive lines of one kind with typed fields and ``accepted``."""
+    return parse_events(lines) if kind == "events" else parse_mentions(lines)
+
+
+def table_of(kind: str) -> str:
+    return "news_events" if kind == "events" else "news_mentions"
+
+
+def stored_rows(parsed: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """What is stored of parsed lines: the accepted rows with their ``archive``, and the lines to look at.
+
+    Those are the rejected lines, and accepted ones with bytes that are not UTF-8.
+    """
+    output = EVENT_OUTPUT if kind == "events" else MENTION_OUTPUT
+    unclear = F.col("line").contains("\ufffd")  # what bytes that are not UTF-8 became
+    good = parsed.where("accepted").select(F.col("path").alias("archive"), *output)
+    return good, parsed.where(~F.col("accepted") | unclear).select(*QUARANTINE_COLUMNS, "accepted", "feed", "batch_month")
+
+
+def ingest(
+    archives: DataFrame, kind: str, store: str, lines: DataFrame | None = None, covers: set[Month] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Parses archives of one kind and stores accepted rows and quarantined lines.
 
     ``archives`` lists what is loaded, with contents unless their unpacked
-    ``lines`` are given.  The load replaces every feed and month that an archive
-    stands for, also where no line of it is accepted or rejected.  Lines with
-    bytes that are not UTF-8 are listed with the rejected ones even if they
-    parse.  Returns (accepted rows of this load, rejected
-    lines of this load), both read back from storage.  The parsed lines are
-    persisted while both are written, so each archive is unpacked once.
+    ``lines`` are given.  The load replaces every feed and month in ``covers``, by
+    default those that an archive stands for, also where no line of it is accepted
+    or rejected.  Returns (accepted rows of this load, quarantined lines of this
+    load), both read back from storage.  The parsed lines are persisted while both
+    are written, so each archive is unpacked once.
     """
     if lines is None:
         lines = data_lines(archives)
     else:
         lines = lines.where(~F.col("entry").endswith(".md5"))
-    spark = lines.sparkSession
-    table = "news_events" if kind == "events" else "news_mentions"
-    parsed = (parse_events(lines) if kind == "events" else parse_mentions(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    covers = covered_months(archives) if covers is None else covers
+    parsed = parse(lines, kind).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        output = EVENT_OUTPUT if kind == "events" else MENTION_OUTPUT
-        good = parsed.where(F.col("accepted")).select(*output)
-        unclear = F.col("line").contains("\ufffd")  # what bytes that are not UTF-8 became
-        bad = parsed.where(~F.col("accepted") | unclear).select(*QUARANTINE_COLUMNS, "feed", "batch_month")
-        keys, covers = ["feed", "batch_month"], covered_partitions(archives)
-        accepted_path = load_partitions(good, f"{store}/feeds/{table}", keys, covers=covers)
-        rejected_path = load_partitions(bad, f"{store}/quarantine/{table}", keys, covers=covers)
+        loaded = []
+        for part, rows in zip(("feeds", "quarantine"), stored_rows(parsed, kind)):
+            root = f"{store}/{part}/{table_of(kind)}"
+            store_months(rows, root, covers)
+            loaded.append(read_months(lines.sparkSession, root, rows.schema).where(in_months(covers)))
     finally:
         parsed.unpersist()
-    accepted = spark.read.schema(good.schema).option("basePath", accepted_path).parquet(accepted_path)
-    rejected = spark.read.schema(bad.schema).option("basePath", rejected_path).parquet(rejected_path)
-    return accepted.select(*output), rejected
+    return loaded[0].drop("archive"), loaded[1]
 
 
 def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,10 +158,34 @@ def monthly_refresh(spark: SparkSession, data_dir: str, month: int = 201901, sto
     refreshed month stands in place of the input tables' rows for it.  Returns
     ``(name, rows)`` per published question.
     """
-    from tidewire.plans.news import publish_stored
+    from tidewire.plans.news import FEEDS, publish_stored
 
     root = _store(spark, data_dir, store, "monthly_refresh")
     archives = feed_archives(spark, data_dir)
     for kind in ("events", "mentions"):
-        ingest(archives_of_kind(archives, kind, month), kind, root)
+        ingest(archives_of_kind(archives, kind, month), kind, root, covers={(feed, month) for feed in FEEDS})
     return publish_stored(spark, data_dir, root)
+
+
+def reload_monthly_bundles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Replaces past months of the stored feeds with what monthly bundles hold, and tells what is stored then.
+
+    A bundle is one archive with all files of a month and feed; bundles of the
+    same month add up.  Returns for each table, feed and month its rows, distinct
+    event ids, rejected lines and whether it was reloaded.
+    """
+    root = _store(spark, data_dir, store, "monthly_bundles")
+    bundles = input_table(spark, data_dir, "monthly_bundles")
+    reports = []
+    for kind, event_id in (("events", "EventId"), ("mentions", "GlobalEventID")):
+        table, chosen = table_of(kind), archives_of_kind(bundles, kind)
+        covers, rows = covered_months(chosen), input_table(spark, data_dir, table_of(kind))
+        store_months(rows.where(~in_months(covers)), f"{root}/feeds/{table}")
+        _, quarantined = ingest(chosen, kind, root, covers=covers)
+        stored = read_months(spark, f"{root}/feeds/{table}", f"{event_id} bigint, feed string, batch_month int")
+        counts = stored.groupBy("feed", "batch_month").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(event_id).alias("event_ids"))
+        rejected = quarantined.groupBy("feed", "batch_month").agg(F.count_if(~F.col("accepted")).alias("rejected"))
+        months = spark.createDataFrame(sorted(stored_months(spark, f"{root}/feeds/{table}")), "feed string, batch_month int")
+        report = months.join(counts, ["feed", "batch_month"], "left").join(rejected, ["feed", "batch_month"], "left")
+        reports.append(report.withColumn("reloaded", in_months(covers)).fillna(0).select(F.lit(table).alias("table"), "*"))
+    return reports[0].unionByName(reports[1])

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewire.operators import questions as Q
 from tidewire.operators import reports as R
@@ -22,15 +23,12 @@ from tidewire.operators.mentions import normalize_mentions as align_mentions
 from tidewire.session import input_table, store_root
 from tidewire.operators.feeds import audit, load_log, stories
 from tidewire.sources.lookups import country_outlines, read_lookup
+from tidewire.sources.months import append_batch, in_months, read_batches, read_months, store_months, stored_months
 from tidewire.sources.tables import (
     content_tag,
-    load_partitions,
-    loaded_partitions,
     publish_table,
     publish_tables,
     published_tag,
-    read_batches,
-    read_loaded,
     read_published,
     write_clustered,
 )
@@ -50,6 +48,7 @@ def _store(spark: SparkSession, data_dir: str, store: str | None, area: str = "q
 
 
 FEED_TABLES = ("news_mentions", "news_events")
+FEEDS = ("eng", "translation")
 
 
 def news_tables(spark: SparkSession, data_dir: str, store: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -63,20 +62,16 @@ def news_tables(spark: SparkSession, data_dir: str, store: str | None = None) ->
     for name in FEED_TABLES:
         rows = input_table(spark, data_dir, name)
         if store:
-            months = {int(part.rsplit("=", 1)[1]) for part in loaded_partitions(spark, f"{store}/feeds/{name}")}
-            streamed = read_batches(spark, f"{store}/streams/archives/feeds/{name}", rows.schema)
-            if months:
-                stored = read_loaded(spark, f"{store}/feeds/{name}", rows.schema)
-                rows = rows.where(~F.col("batch_month").isin(months)).unionByName(stored)
-            if streamed is not None:
-                rows = rows.unionByName(streamed)
+            root = f"{store}/feeds/{name}"
+            loaded = read_months(spark, root, rows.schema)
+            rows = rows.where(~in_months(stored_months(spark, root))).unionByName(loaded)
         tables.append(rows)
     return tables[0], tables[1]
 
 
 def _input_tag(spark: SparkSession, data_dir: str, store: str) -> str:
     """Changes when the tables that :func:`news_tables` reads do."""
-    stored = [f"{store}/{kind}/{name}" for kind in ("feeds", "streams/archives/feeds") for name in FEED_TABLES]
+    stored = [f"{store}/feeds/{name}" for name in FEED_TABLES]
     return content_tag(spark, [*(f"{data_dir.rstrip('/')}/{name}.parquet" for name in FEED_TABLES), *stored])
 
 
@@ -434,14 +429,6 @@ def load_lookup_files(spark: SparkSession, event_codes: str, countries: str, sto
 # --- stored months -----------------------------------------------------------------
 
 
-def load_month(spark: SparkSession, data_dir: str, month: int, root: str) -> None:
-    """Copies one load month of both tables and feeds into ``<root>/feeds``, in place of what was there for it."""
-    covers = [f"feed={feed}/batch_month={month}" for feed in ("eng", "translation")]
-    for table in FEED_TABLES:
-        rows = input_table(spark, data_dir, table).where(F.col("batch_month") == month)
-        load_partitions(rows, f"{root}/feeds/{table}", ["feed", "batch_month"], covers=covers)
-
-
 def load_month_to_store(spark: SparkSession, data_dir: str, month: int = 201806, store: str | None = None) -> DataFrame:
     """Copies one load month of events and mentions, both feeds, into the store that the questions read.
 
@@ -449,25 +436,45 @@ def load_month_to_store(spark: SparkSession, data_dir: str, month: int = 201806,
     rows copied per (table, feed); a month without rows returns none.
     """
     root = _store(spark, data_dir, store, "month_loads")
-    load_month(spark, data_dir, month, root)
     counts = []
     for table in FEED_TABLES:
-        stored = read_loaded(
-            spark, f"{root}/feeds/{table}", input_table(spark, data_dir, table).schema, only=lambda p: p.endswith(f"={month}")
-        )
+        rows = input_table(spark, data_dir, table).where(F.col("batch_month") == month)
+        store_months(rows, f"{root}/feeds/{table}", [(feed, month) for feed in FEEDS])
+        stored = read_months(spark, f"{root}/feeds/{table}", rows.schema).where(F.col("batch_month") == month)
         counts.append(stored.groupBy(F.lit(table).alias("table"), "feed").agg(F.count(F.lit(1)).alias("rows")))
     return counts[0].unionByName(counts[1])
 
 
 def backfill_months(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Loads every month into the store in turn, publishes the questions, and tells what stood there after each load."""
+    """Loads every month into the store, publishes the questions, and tells what stood there after each month.
+
+    A month's load depends on no other, so all are written in one pass over the
+    input; the log gives the figures that loading one after another leads to.
+    """
     root = _store(spark, data_dir, store, "backfill")
-    months = [input_table(spark, data_dir, table).select("batch_month").distinct() for table in FEED_TABLES]
-    for row in months[0].union(months[1]).distinct().orderBy("batch_month").collect():
-        load_month(spark, data_dir, row["batch_month"], root)
+    for table in FEED_TABLES:
+        store_months(input_table(spark, data_dir, table), f"{root}/feeds/{table}")
     publish_stored(spark, data_dir, root)
-    mentions, events = news_tables(spark, data_dir, root)
-    return load_log(mentions, events)
+    return load_log(*news_tables(spark, data_dir, root))
+
+
+def append_enriched_month(mentions: DataFrame, events: DataFrame, month: int, serving: str) -> None:
+    """Adds the mentions of one load month, joined to the events of that month, to the table ``serving``."""
+    loaded = [rows.where(F.col("batch_month") == month) for rows in (mentions, events)]
+    append_batch(enrich_mentions(*loaded), serving, month, key="batch_month")
+
+
+def append_enriched_months(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Adds every load month's enriched mentions to the serving table, month after month, and returns the table.
+
+    A mention whose event was loaded in another month keeps null event columns.
+    """
+    mentions, events = news_tables(spark, data_dir)
+    serving = f"{_store(spark, data_dir, store, 'enriched_months')}/enriched_by_month"
+    for row in mentions.select("batch_month").distinct().orderBy("batch_month").collect():
+        append_enriched_month(mentions, events, row["batch_month"], serving)
+    columns = enrich_mentions(mentions.limit(0), events.limit(0)).schema
+    return read_batches(spark, serving, T.StructType([T.StructField("batch_month", T.IntegerType()), *columns]), key="batch_month")
 
 
 def country_profiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

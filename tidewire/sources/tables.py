@@ -1,4 +1,4 @@
-"""Stored tables: publishing results, appending batches, monthly partitions, clustered layouts.
+"""Stored tables: publishing results and clustered layouts.
 
 Tables are folders of Parquet files (any Spark file format can be chosen
 with ``fmt``).  Writes that replace data go to a fresh folder and are then
@@ -9,9 +9,7 @@ simply writes again, and nothing stored is ever rewritten or deleted.
 
 from __future__ import annotations
 
-import json
 import time
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,11 +78,6 @@ def _latest(spark: SparkSession, folder: str) -> str | None:
     return _read_text(spark, f"{folder}/{names[-1]}") if names else None
 
 
-def _all_commits(spark: SparkSession, folder: str) -> list[str]:
-    """The texts of all commit files in ``folder``, oldest first."""
-    return [_read_text(spark, f"{folder}/{name}") for name in _commit_names(spark, folder)]
-
-
 def is_published(spark: SparkSession, target: str) -> bool:
     """Whether ``target`` has a version to read; a write that stopped before its commit doesn't count."""
     return _latest(spark, f"{target}/{_POINTER}") is not None
@@ -157,90 +150,6 @@ def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> Da
     return spark.read.format(fmt).load(f"{target}/{text.splitlines()[0]}")
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, target, _ = _fs(spark, path)
-    if not fs.exists(target):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(target) if st.isDirectory()]
-
-
-_LOADS = "_loads"
-
-
-def load_partitions(
-    df: DataFrame, root: str, partition_by: list[str], fmt: str = "parquet", covers: list[str] | None = None
-) -> str:
-    """Stores ``df`` partitioned by ``partition_by``, replacing only the partitions it holds or ``covers``.
-
-    ``covers`` names partitions (``feed=eng/batch_month=201901``) that this
-    load stands for even where it has no row for them; those become empty.
-
-    The rows are written once, to a fresh folder ``<root>/load=<run id>``.  A
-    commit added to ``<root>/_loads`` then maps each partition written (for
-    example one feed and month) to that run.  Readers apply the commits in
-    order, so the latest load of a partition wins, partitions this run did not
-    write stay as they were, and two loads of different months at the same
-    time cannot undo each other.  Rerunning a month after a stop
-    therefore leaves exactly one copy of it, and nothing is ever rewritten in
-    place.  Returns the folder of this load (readable on its own, with the
-    partition columns).
-    """
-    spark = df.sparkSession
-    run = f"load={new_run_id()}"
-    df.write.format(fmt).mode("errorifexists").partitionBy(*partition_by).save(f"{root}/{run}")
-    written = [""]
-    for _ in partition_by:
-        written = [
-            f"{prefix}/{child}" if prefix else child
-            for prefix in written
-            for child in _list_dirs(spark, f"{root}/{run}/{prefix}" if prefix else f"{root}/{run}")
-            if "=" in child
-        ]
-    _commit(spark, f"{root}/{_LOADS}", json.dumps(dict.fromkeys(covers or []) | dict.fromkeys(written, run), sort_keys=True))
-    return f"{root}/{run}"
-
-
-def loaded_partitions(spark: SparkSession, root: str) -> dict[str, str | None]:
-    """Each partition ever loaded into ``root`` and the load that holds its rows (None: it is empty)."""
-    current: dict[str, str | None] = {}
-    for text in _all_commits(spark, f"{root}/{_LOADS}"):
-        current.update(json.loads(text))
-    return current
-
-
-def read_loaded(
-    spark: SparkSession, root: str, schema=None, fmt: str = "parquet", only: Callable[[str], bool] | None = None
-) -> DataFrame:
-    """Reads the current partitions of a table written by :func:`load_partitions`.
-
-    Partition columns come back as columns, as with any partitioned table.
-    ``only`` picks partitions by name; the files of others aren't opened.  With
-    a ``schema``, a table without rows is an empty one.
-    """
-    current = loaded_partitions(spark, root)
-    paths = [f"{root}/{run}/{part}" for part, run in sorted(current.items()) if run and (only is None or only(part))]
-    if not paths and schema is not None:
-        return spark.createDataFrame([], schema)
-    if not paths:
-        raise FileNotFoundError(f"no loaded partitions at {root}")
-    reader = spark.read.format(fmt).option("basePath", root)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(paths).drop("load")
-
-
-def read_months(
-    spark: SparkSession, root: str, months: list[int] | None = None, feeds: list[str] | None = None
-) -> DataFrame:
-    """The current rows of a feed table loaded by ``feed`` and ``batch_month``; only the named partitions are read."""
-
-    def chosen(partition: str) -> bool:
-        values = dict(part.split("=", 1) for part in partition.split("/"))
-        return (months is None or int(values["batch_month"]) in months) and (feeds is None or values["feed"] in feeds)
-
-    return read_loaded(spark, root, only=chosen)
-
-
 def write_clustered(
     df: DataFrame,
     target: str,
@@ -272,70 +181,6 @@ def write_clustered(
     return f"{target}/{version}"
 
 
-_BATCHES = "_batches"
-# After so many micro-batches their files are merged into fewer, larger ones.
-MERGE_AFTER = 50
-
-
-def _batch_folders(spark: SparkSession, root: str) -> list[str]:
-    """The folders that hold the committed micro-batches of the table at ``root``."""
-    return (_latest(spark, f"{root}/{_BATCHES}") or "").split()
-
-
-def _read_folders(spark: SparkSession, root: str, folders: list[str], schema, fmt: str) -> DataFrame:
-    reader = spark.read.format(fmt).option("basePath", root)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load([f"{root}/{folder}" for folder in folders]).drop("attempt")
-
-
-def commit_batch(
-    df: DataFrame,
-    root: str,
-    batch_id: int,
-    partition_by: list[str] | None = None,
-    fmt: str = "parquet",
-    merge_after: int = MERGE_AFTER,
-) -> bool:
-    """Adds one streaming micro-batch to the table at ``root`` exactly once.
-
-    If ``batch_id`` is already committed (a replay after a restart) nothing is
-    written and False is returned.  Otherwise the rows go to a fresh folder
-    and a commit file named by the batch id makes them visible.  It lists the
-    folders of all batches so far, so readers open the newest commit only.
-    Whenever ``merge_after`` batches have folders of their own, their rows are
-    written once more, to one folder that takes their place in the list.
-    One stream writes to a table at a time.
-    """
-    spark = df.sparkSession
-    fs, _, jvm = _fs(spark, root)
-    name = f"{batch_id:020d}"
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{_BATCHES}/{name}")):
-        return False
-
-    def write(rows: DataFrame, folder: str) -> str:
-        writer = rows.write.format(fmt).mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(f"{root}/{folder}")
-        return folder
-
-    folders = [*_batch_folders(spark, root), write(df, f"attempt={new_run_id()}")]
-    merged = [folder for folder in folders if folder.startswith("attempt=merged-")]
-    single = folders[len(merged) :]
-    if len(single) >= merge_after:
-        rows = _read_folders(spark, root, single, df.schema, fmt)
-        folders = [*merged, write(rows, f"attempt=merged-{new_run_id()}")]
-    _commit(spark, f"{root}/{_BATCHES}", "\n".join(folders), name)
-    return True
-
-
-def read_batches(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
-    """All committed micro-batches of a table written by :func:`commit_batch` (None when there are none)."""
-    folders = _batch_folders(spark, root)
-    return _read_folders(spark, root, folders, schema, fmt) if folders else None
-
-
 # New files that a micro-batch takes at most: each has the cost of a whole job, whatever it holds.
 FILES_PER_BATCH = 100
 

@@ -1,7 +1,7 @@
 """Applying comment changes continuously as they arrive.
 
 ``comment_changes`` is read as a file stream.  Each micro-batch is added
-exactly once to a change log (keyed by batch id).  The folded state of every
+to a change log as a partition of its own, which a replay overwrites.  The folded state of every
 comment id (present or not, its fields, the effects of its changes) is kept
 as a published table.  A micro-batch refolds only the comment ids it
 touches, from the starting snapshot over their whole logged history, so
@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 
 from tidewire.operators import comments as C
 from tidewire.session import store_root
+from tidewire.sources.months import append_batch, read_batches
 from tidewire.sources.tables import (
     FILES_PER_BATCH,
-    commit_batch,
     is_published,
     published_tag,
     publish_table,
     publish_tables,
-    read_batches,
     read_published,
     stream_path,
 )
@@ -42,7 +41,7 @@ def apply_stream_batch(
 ) -> None:
     """Logs one micro-batch of changes, refolds the ids it touches and republishes the outputs."""
     spark = batch.sparkSession
-    commit_batch(batch, f"{root}/log", batch_id)
+    append_batch(batch, f"{root}/log", batch_id)
     state_path = f"{root}/state"
     done = _batch_of(spark, state_path)
     if batch_id > done:
