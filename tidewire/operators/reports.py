@@ -227,6 +227,10 @@ def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     return distinct.orderBy(key, *cols).limit(n)
 
 
+# Map colours from the most divisive bin to the least.
+MAP_COLORS = ("#b62020", "#cb2424", "#fe2e2e", "#fe5757", "#fe8181")
+
+
 def divisiveness_map(totals: DataFrame, countries: DataFrame, bins: int = 5) -> DataFrame:
     """Q4 totals in ``bins`` equal-width bins between the global minimum and maximum, with names.
 

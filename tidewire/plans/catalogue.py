@@ -15,6 +15,7 @@ from tidewire.operators import comments as C
 from tidewire.operators import movies as M
 from tidewire.operators import people as P
 from tidewire.operators.reports import most_frequent
+from tidewire.operators.searches import run_searches
 from tidewire.functions.documents import comment_id
 from tidewire.session import input_table, store_root
 from tidewire.sources.tables import is_published, publish_table, publish_tables, read_published
@@ -54,6 +55,11 @@ def search_movies(
     return M.search(movies, query or "", genre, page, size)
 
 
+def run_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every saved search finds, with its phrases and excluded words, best match first."""
+    return run_searches(input_table(spark, data_dir, "saved_searches"), _movies(spark, data_dir))
+
+
 def list_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct genre used by any movie."""
     return M.distinct_elements(_movies(spark, data_dir), "genres", "genre")

@@ -18,18 +18,22 @@ from pyspark.sql import types as T
 
 from tidewire.operators import questions as Q
 from tidewire.operators import reports as R
+from tidewire.operators import trends
 from tidewire.operators.mentions import FIRST_YEAR, enrich_mentions, weighted_enrichment
 from tidewire.operators.mentions import normalize_mentions as align_mentions
 from tidewire.session import input_table, store_root
 from tidewire.operators.feeds import audit, load_log, stories
-from tidewire.sources.lookups import country_outlines, read_lookup
+from tidewire.sources.lookups import country_outlines, read_lookup, read_outlines
 from tidewire.sources.months import append_batch, in_months, read_batches, read_months, store_months, stored_months
 from tidewire.sources.tables import (
     content_tag,
+    is_published,
     publish_table,
     publish_tables,
     published_tag,
+    read_bucketed,
     read_published,
+    write_bucketed,
     write_clustered,
 )
 
@@ -49,24 +53,29 @@ def _store(spark: SparkSession, data_dir: str, store: str | None, area: str = "q
 
 FEED_TABLES = ("news_mentions", "news_events")
 FEEDS = ("eng", "translation")
+EVENTS_BY_ID = "events_by_id"
 
 
-def news_tables(spark: SparkSession, data_dir: str, store: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """The mention and event tables of ``data_dir``, with what was loaded into ``store``.
+def feed_table(spark: SparkSession, data_dir: str, name: str, store: str | None = None) -> DataFrame:
+    """An input table of ``data_dir``, with what was loaded into ``store``.
 
     A month loaded there (:func:`load_month_to_store` and the archive jobs)
     stands in place of the input table's; archives that arrived as a stream are
     added.
     """
-    tables = []
-    for name in FEED_TABLES:
-        rows = input_table(spark, data_dir, name)
-        if store:
-            root = f"{store}/feeds/{name}"
-            loaded = read_months(spark, root, rows.schema)
-            rows = rows.where(~in_months(stored_months(spark, root))).unionByName(loaded)
-        tables.append(rows)
-    return tables[0], tables[1]
+    rows = input_table(spark, data_dir, name)
+    if not store:
+        return rows
+    root = f"{store}/feeds/{name}"
+    return rows.where(~in_months(stored_months(spark, root))).unionByName(read_months(spark, root, rows.schema))
+
+
+def news_tables(spark: SparkSession, data_dir: str, store: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The mention and event tables (:func:`feed_table`), the events by id where ``store`` has them so and current."""
+    mentions, target = feed_table(spark, data_dir, "news_mentions", store), f"{store}/{EVENTS_BY_ID}"
+    if store and published_tag(spark, target) == _input_tag(spark, data_dir, store):
+        return mentions, read_bucketed(spark, target)
+    return mentions, feed_table(spark, data_dir, "news_events", store)
 
 
 def _input_tag(spark: SparkSession, data_dir: str, store: str) -> str:
@@ -250,7 +259,7 @@ def q1_daily_series(
     _, events = news_tables(spark, data_dir)
     if location is None:
         location = busiest_value(events, "ActionGeo_CountryCode", exclude=["", "null"])
-    countries = input_table(spark, data_dir, "countries")
+    countries = lookup(spark, data_dir, store, "countries")
     return R.daily_series(_published(spark, data_dir, store, "q1_article_volume", article_volume_rows), countries, language, location)
 
 
@@ -264,7 +273,7 @@ def q2_events_for_actor(
     _, events = news_tables(spark, data_dir)
     if actor is None:
         actor = busiest_value(events, "Actor1Name", exclude=[""])
-    codes = input_table(spark, data_dir, "event_codes")
+    codes = lookup(spark, data_dir, store, "events")
     index = _published(spark, data_dir, store, "q2_actor_event_index", actor_event_index_rows)
     return R.events_for_actor(index, codes, actor)
 
@@ -273,7 +282,7 @@ def q3_top_actors(
     spark: SparkSession, data_dir: str, language: str = "eng", month: int = 1, k: int = 10, store: str | None = None
 ) -> DataFrame:
     """The ``k`` actors with most positive and most negative rows for one language and month."""
-    countries = input_table(spark, data_dir, "countries")
+    countries = lookup(spark, data_dir, store, "countries")
     rows = R.dashboard_rows(_published(spark, data_dir, store, "q3_actor_tone_counts", actor_tone_count_rows), countries)
     return R.top_actors(rows.where((F.col(Q.LANGUAGE) == language) & (F.col("monthmention") == month)), k)
 
@@ -293,7 +302,7 @@ def q3_dashboard_ranks(
     Unset parameters default to the (month, language, location) slice with
     the most dashboard rows.
     """
-    countries = input_table(spark, data_dir, "countries")
+    countries = lookup(spark, data_dir, store, "countries")
     rows = R.dashboard_rows(_published(spark, data_dir, store, "q3_actor_tone_counts", actor_tone_count_rows), countries)
     if month is None or language is None or location is None:
         month, language, location = R.busiest_slice(rows)
@@ -307,7 +316,7 @@ def q3_actor_trend(
     spark: SparkSession, data_dir: str, actor: str | None = None, store: str | None = None
 ) -> DataFrame:
     """Monthly positive and negative totals for one actor (defaults to the actor with most Q3 rows)."""
-    countries = input_table(spark, data_dir, "countries")
+    countries = lookup(spark, data_dir, store, "countries")
     counts = _published(spark, data_dir, store, "q3_actor_tone_counts", actor_tone_count_rows)
     if actor is None:
         actor = busiest_value(counts, "Actor1Code", exclude=["", "null"])
@@ -316,7 +325,7 @@ def q3_actor_trend(
 
 def q3_dashboard_export(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Writes Q3 counts with country names as a headed CSV file and returns it read back."""
-    countries = input_table(spark, data_dir, "countries")
+    countries = lookup(spark, data_dir, store, "countries")
     export = R.dashboard_export(_published(spark, data_dir, store, "q3_actor_tone_counts", actor_tone_count_rows), countries)
     return R.write_and_read_csv(export, f"{_store(spark, data_dir, store)}/exports/q3_dashboard")
 
@@ -333,7 +342,7 @@ def dashboard_sample_rows(spark: SparkSession, data_dir: str, seed: int = 7, n:
 
 def q4_divisiveness_map(spark: SparkSession, data_dir: str, bins: int = 5, store: str | None = None) -> DataFrame:
     """Q4 totals in ``bins`` equal-width bins between the global extremes, with country names."""
-    countries = input_table(spark, data_dir, "countries")
+    countries = lookup(spark, data_dir, store, "countries")
     totals = _published(spark, data_dir, store, "q4_divisiveness", divisiveness_rows)
     return R.divisiveness_map(totals, countries, bins)
 
@@ -398,7 +407,7 @@ def events_for_actor_indexed(
     if published_tag(spark, f"{root}/layouts/actor_index") != _input_tag(spark, data_dir, root):
         actor_index_layout(spark, data_dir, files, root)
     index = lookup_actor(spark, f"{root}/layouts/actor_index", actor)
-    return R.events_for_actor(index, input_table(spark, data_dir, "event_codes"), actor)
+    return R.events_for_actor(index, lookup(spark, data_dir, store, "events"), actor)
 
 
 def bucket_distribution(spark: SparkSession, data_dir: str, buckets: int = 4) -> DataFrame:
@@ -412,20 +421,74 @@ def country_outline_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_outlines(input_table(spark, data_dir, "country_outlines"), input_table(spark, data_dir, "countries"))
 
 
-def load_lookup_files(spark: SparkSession, event_codes: str, countries: str, store: str) -> DataFrame:
-    """Loads the event-code (tabs) and country (semicolons) files as the lookup tables ``lookups/events`` and ``/countries``.
+# The loaded lookups, the tables they stand in place of, and the columns for code and label there.
+LOOKUPS = {
+    "events": ("event_codes", "CAMEOEVENTCODE", "EVENTDESCRIPTION"),
+    "countries": ("countries", "FIPS", "SHORT_NAME"),
+}
+
+
+def load_lookup_files(spark: SparkSession, data_dir: str, event_codes: str, countries: str, store: str | None = None) -> DataFrame:
+    """Loads the event-code (tabs) and country (semicolons) files as the lookup tables that the reports join.
 
     Each replaces the previous one.  Returns every code with its label.
     """
+    root = _store(spark, data_dir, store)
     files = {
         "events": read_lookup(spark, event_codes, {"CAMEOEVENTCODE": "code", "EVENTDESCRIPTION": "label"}),
         "countries": read_lookup(spark, countries, {"FIPS": "code", "SHORT_NAME": "label"}, sep=";"),
     }
-    paths = publish_tables({f"{store}/lookups/{name}": rows for name, rows in files.items()})
-    loaded = [spark.read.parquet(paths[f"{store}/lookups/{name}"]).select(F.lit(name).alias("lookup"), "code", "label") for name in files]
+    paths = publish_tables({f"{root}/lookups/{name}": rows for name, rows in files.items()})
+    loaded = [spark.read.parquet(paths[f"{root}/lookups/{name}"]).select(F.lit(name).alias("lookup"), "code", "label") for name in files]
     return loaded[0].unionByName(loaded[1])
 
 
+def lookup(spark: SparkSession, data_dir: str, store: str | None, name: str) -> DataFrame:
+    """The lookup ``name`` as loaded from its file, or the input table if none was loaded."""
+    table, code, label = LOOKUPS[name]
+    target = f"{_store(spark, data_dir, store)}/lookups/{name}"
+    if is_published(spark, target):
+        return read_published(spark, target).select(F.col("code").alias(code), F.col("label").alias(label))
+    return input_table(spark, data_dir, table).select(code, label)
+
+
+def divisiveness_world_map(spark: SparkSession, data_dir: str, outlines: str, store: str | None = None) -> DataFrame:
+    """The world map of Q4: each country's outline from the GeoJSON file ``outlines``, coloured by how much it divides."""
+    rings = read_outlines(spark, outlines).select(F.col("name").alias("SHORT_NAME"), "x", "y")
+    shaded = q4_divisiveness_map(spark, data_dir, len(R.MAP_COLORS), store).where("totalGoldstein IS NOT NULL")
+    color = F.element_at(F.array(*map(F.lit, R.MAP_COLORS)), F.col("bin") + 1)
+    return shaded.join(rings, "SHORT_NAME").select(
+        F.col("ActionGeo_CountryCode").alias("FIPS"), "SHORT_NAME", "totalGoldstein", "bin", color.alias("color"), "x", "y"
+    )
+
+
+def relation_drivers(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The kind of event that weighed most against each relation of Q5, described in words."""
+    m, e = news_tables(spark, data_dir, _store(spark, data_dir, store))
+    codes = lookup(spark, data_dir, store, "events").toDF("code", "label")
+    return trends.relation_drivers(weighted_enrichment(m, e, columns=trends.DRIVER_EVENT_COLUMNS, keys=["EventId"]), codes)
+
+
+def store_events_by_id(spark: SparkSession, data_dir: str, buckets: int | None = None, store: str | None = None) -> DataFrame:
+    """Stores the events spread by id, so that the joins of the questions leave them in place; returns the table.
+
+    ``buckets`` defaults to the session's shuffle partitions.  A table whose input
+    hasn't changed is used again.
+    """
+    root = _store(spark, data_dir, store)
+    target, tag = f"{root}/{EVENTS_BY_ID}", _input_tag(spark, data_dir, root)
+    if published_tag(spark, target) == tag:
+        return read_bucketed(spark, target)
+    events = feed_table(spark, data_dir, "news_events", root)
+    return write_bucketed(events, target, "EventId", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), tag)
+
+
+def coverage_surges(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Which countries are suddenly in the news: each day's articles beside the four weeks before."""
+    events = store_events_by_id(spark, data_dir, store=store)
+    return trends.coverage_surges(feed_table(spark, data_dir, "news_mentions", _store(spark, data_dir, store)), events)
+
+
 # --- stored months -----------------------------------------------------------------
 
 
@@ -480,7 +543,7 @@ def append_enriched_months(spark: SparkSession, data_dir: str, store: str | None
 def country_profiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """One profile per country from the published volume, tone, divisiveness and relation tables."""
     return R.country_profiles(
-        input_table(spark, data_dir, "countries"),
+        lookup(spark, data_dir, store, "countries"),
         _published(spark, data_dir, store, "q1_article_volume", article_volume_rows),
         _published(spark, data_dir, store, "q3_actor_tone_counts", actor_tone_count_rows),
         _published(spark, data_dir, store, "q4_divisiveness", divisiveness_rows),

@@ -181,6 +181,32 @@ def write_clustered(
     return f"{target}/{version}"
 
 
+def write_bucketed(df: DataFrame, target: str, key: str, buckets: int, tag: str | None = None) -> DataFrame:
+    """Stores ``df`` spread over ``buckets`` buckets by ``key``, so that joins and groupings by it leave the rows in place.
+
+    Each bucket is one file.  Like :func:`publish_table`, each call writes a new
+    version; :func:`read_bucketed` reads the current one.  Returns the table.
+    """
+    run = new_run_id()
+    version = f"{key}={buckets}/v={run}"
+    # Dealt out as buckets are, each task writes one file.
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", f"{target}/{version}")
+    writer.saveAsTable(f"bucketed_{run}")
+    _commit(df.sparkSession, f"{target}/{_POINTER}", version if tag is None else f"{version}\n{tag}")
+    return df.sparkSession.table(f"bucketed_{run}")
+
+
+def read_bucketed(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of a table written by :func:`write_bucketed`, in this or an earlier session."""
+    version = _latest(spark, f"{target}/{_POINTER}").splitlines()[0]
+    (key, buckets), name = version.split("/")[0].split("="), f"bucketed_{version.rsplit('=', 1)[1]}"
+    if not spark.catalog.tableExists(name):
+        columns = spark.read.parquet(f"{target}/{version}")._jdf.schema().toDDL()
+        clause = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {clause} LOCATION '{target}/{version}'")
+    return spark.table(name)
+
+
 # New files that a micro-batch takes at most: each has the cost of a whole job, whatever it holds.
 FILES_PER_BATCH = 100
 
