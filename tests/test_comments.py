@@ -190,3 +190,18 @@ def test_derive_comment_ids(spark, odd):
             derived = f"{c['movie_id']}-{c['name']}-{micros // 1_000_000}.{micros % 1_000_000:06d}"
         expected.append((c["change_id"], derived))
     assert spark_rows(catalogue.derive_comment_ids(spark, odd)) == sorted(expected, key=repr)
+
+
+def test_many_changes_to_one_comment(spark):
+    n = 100_000
+    movies = spark.createDataFrame([("m", 0, [])], "_id string, num_comments int, comments array<struct<_id:string,name:string,email:string,movie_id:string,text:string,date:timestamp_ntz>>")
+    comments = spark.createDataFrame([], "_id string, name string, email string, movie_id string, text string, date timestamp_ntz")
+    changes = spark.range(n).selectExpr(
+        "id AS change_id", "IF(id % 2 = 0, 'insert', 'delete') AS op", "'c' AS comment_id", "'m' AS movie_id", "'n' AS name", "'e' AS email",
+        "string(id) AS text", "timestamp_ntz '2019-01-01' AS date", "timestamp_ntz '2019-01-01' AS changed_at",
+    )
+    result = apply_changes(movies, comments, changes)
+    outcomes = {r["outcome"]: r["count"] for r in result.report.groupBy("outcome").count().collect()}
+    assert outcomes == {"inserted": n // 2, "deleted": n // 2}
+    last = apply_changes(movies, comments, changes.where(f"change_id < {n - 1}"))
+    assert [r["text"] for r in last.comments.collect()] == [str(n - 2)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.documents import comment_date_text, epoch_seconds_text, split_list, word_tokens
 from tidewire.functions.news import article_language, compact_date, date_from_parts, source_language, to_flag
-from tidewire.operators.mentions import all_mentions, where_tone
+from tidewire.operators.mentions import where_tone
 from tidewire.operators.movies import sort_rows, where_element, where_not_equal
 from tidewire.operators.people import where_type
 from tidewire.operators.reports import relation_for_month
@@ -47,9 +47,6 @@ def test_document_functions(spark):
 
 
 def test_small_operators(spark, tmp_path):
-    eng = spark.createDataFrame([(1, "eng")], "GlobalEventID bigint, feed string")
-    tr = spark.createDataFrame([(2, "translation", "srclc:fra;eng:x")], "GlobalEventID bigint, feed string, MentionDocTranslationInfo string")
-    assert all_mentions(eng, tr).count() == 2
     tones = spark.createDataFrame([(1.0,), (0.0,), (None,), (-2.0,)], "AvgTone double")
     assert where_tone(tones, 1).count() == 1 and where_tone(tones, -1).count() == 1
     surveys = spark.createDataFrame(

@@ -7,13 +7,17 @@ both in step with the comment table, one whole batch of changes at a time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidewire.functions.documents import comment_date_text
 from tidewire.operators.ordering import number_rows
+from tidewire.operators.skew import salted_join
 
 COMMENT_FIELDS = ["_id", "name", "email", "movie_id", "text", "date"]
 EMBEDDED = 10
@@ -104,99 +108,85 @@ class ChangeResult:
     report: DataFrame
 
 
-_STATE = (
-    "struct<present:boolean,_id:string,name:string,email:string,movie_id:string,text:string,"
-    "date:timestamp_ntz,effects:array<struct<change_id:bigint,outcome:string,movie_id:string,delta:int>>>"
+# A folded row is either a comment's state (``present`` is set) or what one change did (``change_id`` is set).
+_FOLDED = pa.schema(
+    [(name, pa.timestamp("us") if name == "date" else pa.string()) for name in COMMENT_FIELDS]
+    + [("present", pa.bool_()), ("change_id", pa.int64()), ("outcome", pa.string()), ("delta", pa.int32())]
 )
 
 
-_EFFECTS = "array<struct<change_id:bigint,outcome:string,movie_id:string,delta:int>>"
-
-
-def _change_lists(movies: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per comment id, its changes sorted by (changed_at, change_id), each marked with whether its movie exists."""
-    known = movies.select(F.col("_id").alias("movie_id"), F.lit(True).alias("known"))
-    return (
-        changes.join(known, "movie_id", "left")
-        .select(
-            F.col("comment_id").alias("_id"),
-            F.struct(
-                F.col("changed_at"),
-                F.col("change_id").cast("bigint").alias("change_id"),
-                F.col("op"),
-                F.coalesce(F.col("known"), F.lit(False)).alias("known"),
-                F.col("movie_id"),
-                F.col("name"),
-                F.col("email"),
-                F.col("text"),
-                F.col("date").cast("timestamp_ntz").alias("date"),
-            ).alias("op"),
-        )
-        .groupBy("_id")
-        .agg(F.sort_array(F.collect_list("op")).alias("ops"))
-    )
+def _outcome(op: str, movie_id: str, known: bool, present: bool, current_movie: str | None) -> tuple[str, int]:
+    """What a change does to a comment that is ``present`` or not, and to its movie's counter."""
+    if op == "insert":
+        if not known:
+            return "unknown_movie", 0
+        return ("already_present", 0) if present else ("inserted", 1)
+    return ("deleted", -1) if present and current_movie == movie_id and movie_id is not None else ("not_found", 0)
 
 
-def _step(acc, op):
-    """One change applied to one comment's state (present or not, its fields, the effects so far)."""
-    insert_ok = (op["op"] == "insert") & ~acc["present"] & op["known"]
-    delete_ok = (op["op"] == "delete") & acc["present"] & (acc["movie_id"] == op["movie_id"])
-    outcome = (
-        F.when(insert_ok, F.lit("inserted"))
-        .when(delete_ok, F.lit("deleted"))
-        .when((op["op"] == "insert") & ~op["known"], F.lit("unknown_movie"))
-        .when(op["op"] == "insert", F.lit("already_present"))
-        .otherwise(F.lit("not_found"))
-    )
-    effect = F.struct(
-        op["change_id"].alias("change_id"),
-        outcome.alias("outcome"),
-        F.when(delete_ok, acc["movie_id"]).otherwise(op["movie_id"]).alias("movie_id"),
-        F.when(insert_ok, F.lit(1)).when(delete_ok, F.lit(-1)).otherwise(F.lit(0)).alias("delta"),
-    )
-    effects = F.concat(acc["effects"], F.array(effect))
-    src = {f: F.when(insert_ok, op[f]).otherwise(acc[f]) for f in ("name", "email", "movie_id", "text", "date")}
-    return F.struct(
-        (insert_ok | (acc["present"] & ~delete_ok)).alias("present"),
-        acc["_id"].alias("_id"),
-        *[src[f].alias(f) for f in ("name", "email", "movie_id", "text", "date")],
-        effects.alias("effects"),
-    ).cast(_STATE)
+def _folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Applies changes in their order; each comment's current state, if any, comes before them.
+
+    Only the state of one comment is kept, however many changes it has.
+    """
+    nothing = dict.fromkeys(COMMENT_FIELDS)
+    current, present, state = None, False, nothing
+
+    def folded_batch(rows: list[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(rows, schema=_FOLDED)
+
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            fields = {f: row[f] for f in COMMENT_FIELDS}
+            if row["_id"] != current:
+                if present:
+                    rows.append({**state, "present": True})
+                current, present, state = row["_id"], False, nothing
+            if row["op"] is None:
+                present, state = True, fields
+                continue
+            outcome, delta = _outcome(row["op"], row["movie_id"], row["known"], present, state["movie_id"])
+            rows.append({"_id": current, "movie_id": row["movie_id"], "change_id": row["change_id"], "outcome": outcome, "delta": delta})
+            if delta:
+                present, state = delta > 0, fields if delta > 0 else nothing
+        if rows:
+            yield folded_batch(rows)
+    if present:
+        yield folded_batch([{**state, "present": True}])
 
 
 def fold_changes(movies: DataFrame, comments: DataFrame, changes: DataFrame) -> DataFrame:
-    """The state of every comment id after a batch: present, its fields, and the effects of its changes.
-
-    The current comments (one per id) are full-joined with the per-id change
-    lists; both sides are partitioned by comment id, so the join adds no
-    shuffle of its own.  Ids without changes pass through unchanged; ids with
-    changes are folded in order of ``changed_at``, then ``change_id``, with
-    Spark's ``aggregate`` higher-order function.  Each change only touches its
-    own comment id, so the fold never needs another id's state; the gathered
-    list is as long as the number of changes to one comment.
+    """The comments that stand after a batch, and what each change did.
+
+    Changes take effect in the order of ``changed_at``, then ``change_id``, and
+    touch their own comment id only.  The ids with changes are sorted with their
+    current comments and folded as a stream, in time that grows with the number of
+    changes; all other comments pass through.  Changes of a busy movie are spread
+    over tasks when they are matched with the known movies.
     """
-    current = current_comments(comments).withColumn("_current", F.lit(True))
-    ops = _change_lists(movies, changes)
-    joined = current.join(ops, "_id", "full")
-    start = F.struct(
-        F.coalesce(F.col("_current"), F.lit(False)).alias("present"),
-        F.col("_id"),
-        F.col("name"),
-        F.col("email"),
-        F.col("movie_id"),
-        F.col("text"),
+    current = current_comments(comments).withColumn("date", F.col("date").cast("timestamp_ntz"))
+    touched = changes.select(F.col("comment_id").alias("_id")).distinct()
+    known = movies.select(F.col("_id").alias("movie_id"), F.lit(True).alias("known")).distinct()
+    ops = salted_join(changes, known, "movie_id", spread_by=["change_id"]).select(
+        F.col("comment_id").alias("_id"),
+        *[c for c in COMMENT_FIELDS if c not in ("_id", "date")],
         F.col("date").cast("timestamp_ntz").alias("date"),
-        F.array().cast(_EFFECTS).alias("effects"),
-    ).cast(_STATE)
-    state = F.when(F.col("ops").isNull(), start).otherwise(F.aggregate("ops", start, _step))
-    return joined.select(state.alias("s")).select("s.*")
+        F.coalesce("known", F.lit(False)).alias("known"),
+        "op",
+        "changed_at",
+        F.col("change_id").cast("bigint").alias("change_id"),
+    )
+    before = current.join(touched, "_id", "left_semi")
+    order = ["_id", F.col("op").isNotNull(), "changed_at", "change_id"]
+    dealt = before.unionByName(ops, allowMissingColumns=True).repartition("_id").sortWithinPartitions(*order)
+    unchanged = current.join(touched, "_id", "left_anti").withColumn("present", F.lit(True))
+    return dealt.mapInArrow(_folded, from_arrow_schema(_FOLDED, prefer_timestamp_ntz=True)).unionByName(unchanged, allowMissingColumns=True)
 
 
 def outcome_of(folded: DataFrame, movies: DataFrame) -> ChangeResult:
     """The next comment table, movie snapshot and change report from :func:`fold_changes` output."""
-    report = folded.where(F.size("effects") > 0).select(
-        F.col("_id").alias("comment_id"), F.explode("effects").alias("e")
-    ).select("e.change_id", "comment_id", "e.outcome", "e.movie_id", "e.delta")
+    report = folded.where("change_id IS NOT NULL").select("change_id", F.col("_id").alias("comment_id"), "outcome", "movie_id", "delta")
     next_comments = folded.where(F.col("present")).select(*COMMENT_FIELDS)
     per_movie = (
         report.where(F.col("delta") != 0)

@@ -163,14 +163,15 @@ def weighted_enrichment(
     return mention_summary(mentions, year, keys).join(ev, "EventId", "left")
 
 
-def all_events(english: DataFrame, translated: DataFrame) -> DataFrame:
-    """Both event feeds as one table, keeping duplicates (an id in both feeds stays twice)."""
-    return english.unionByName(translated)
+def event_days(mentions: DataFrame, events: DataFrame, year: int = FIRST_YEAR, columns: list[str] | None = None) -> DataFrame:
+    """Each distinct (EventId, daymonthevent) of the mentions with its event's ``columns``.
 
-
-def all_mentions(english: DataFrame, translated: DataFrame) -> DataFrame:
-    """Both mention feeds as one table; the English feed's missing translation columns become null."""
-    return english.unionByName(translated, allowMissingColumns=True)
+    An event's days (31 at most) are gathered by event id, so that mentions are
+    dealt out once, as the join needs them.
+    """
+    days = mentions_since(mentions, year).groupBy("EventId").agg(F.collect_set("daymonthevent").alias("days"))
+    ev = events.where(F.col("Year") >= year).select("EventId", *(EVENT_COLUMNS if columns is None else columns))
+    return days.join(ev, "EventId", "left").withColumn("daymonthevent", F.explode("days")).drop("days")
 
 
 def where_tone(df: DataFrame, sign: int, column: str = "AvgTone") -> DataFrame:

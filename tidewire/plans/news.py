@@ -19,12 +19,12 @@ from pyspark.sql import types as T
 from tidewire.operators import questions as Q
 from tidewire.operators import reports as R
 from tidewire.operators import trends
-from tidewire.operators.mentions import FIRST_YEAR, enrich_mentions, weighted_enrichment
+from tidewire.operators.mentions import FIRST_YEAR, enrich_mentions, event_days, weighted_enrichment
 from tidewire.operators.mentions import normalize_mentions as align_mentions
 from tidewire.session import input_table, store_root
 from tidewire.operators.feeds import audit, load_log, stories
 from tidewire.sources.lookups import country_outlines, read_lookup, read_outlines
-from tidewire.sources.months import append_batch, in_months, read_batches, read_months, store_months, stored_months
+from tidewire.sources.months import append_batch, in_months, is_stored, read_batches, read_months, store_months, stored_months
 from tidewire.sources.tables import (
     content_tag,
     is_published,
@@ -67,6 +67,8 @@ def feed_table(spark: SparkSession, data_dir: str, name: str, store: str | None
     if not store:
         return rows
     root = f"{store}/feeds/{name}"
+    if not is_stored(spark, root):
+        return rows
     return rows.where(~in_months(stored_months(spark, root))).unionByName(read_months(spark, root, rows.schema))
 
 
@@ -114,7 +116,7 @@ def actor_event_index_rows(
     spark: SparkSession, data_dir: str, year: int = FIRST_YEAR, store: str | None = None
 ) -> DataFrame:
     m, e = news_tables(spark, data_dir, store)
-    return Q.actor_event_index(weighted_enrichment(m, e, year, Q.INDEX_EVENT_COLUMNS))
+    return Q.actor_event_index(event_days(m, e, year, Q.INDEX_EVENT_COLUMNS))
 
 
 def actor_tone_count_rows(

@@ -38,6 +38,11 @@ def _partitions(spark: SparkSession, root: str) -> set[tuple[str, int, str]]:
     return {(feed, int(month), load) for feed, month, load in values}
 
 
+def is_stored(spark: SparkSession, root: str) -> bool:
+    """Whether anything was stored in the table at ``root``."""
+    return bool(_folders(spark, f"{root}/feed=*"))
+
+
 def stored_months(spark: SparkSession, root: str) -> set[Month]:
     """The feeds and months that were loaded as a whole, also those without a row."""
     return {(feed, month) for feed, month, load in _partitions(spark, root) if load == WHOLE_MONTH}
@@ -85,7 +90,7 @@ def read_months(spark: SparkSession, root: str, schema: T.StructType | str) -> D
     load didn't have is null there, and a table that was never written is empty.
     """
     wanted = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if not _folders(spark, f"{root}/feed=*"):
+    if not is_stored(spark, root):
         return spark.createDataFrame([], wanted)
     keys = [T.StructField("feed", T.StringType()), T.StructField("batch_month", T.IntegerType()), T.StructField("load", T.StringType())]
     data = [field for field in wanted if field.name not in {key.name for key in keys}]
