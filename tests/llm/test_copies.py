@@ -104,6 +104,31 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     assert sorted(kept, key=repr) == sorted([(3, long), (3, other), (9, "own words of it"), (None, "")], key=repr)
 
 
+def test_unrelated_functions_keep_their_closing_lines(spark):
+    code = "void {0}() {{\n  if (a{0}) {{\n    while (b{0}) {{\n      run{0}();\n    }}\n  }}\n}}\n"
+    rows = [(i, code.format(f"Name{i}")) for i in range(4)]
+    got = repeated_lines.without_repeated_lines(table(spark, rows)).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == dict(rows)
+
+
+def test_what_is_left_matches_a_plain_walk(spark):
+    random.seed(11)
+    vocabulary = ["alpha one\n", "beta two\n", "gamma three\n", "}\n", "delta four\n", "\n", "a longer line of words\n"]
+    rows = [(i, "".join(random.choices(vocabulary, k=random.randint(0, 12)))) for i in range(120)]
+    seen, expected = set(), {}
+    for doc_id, text in rows:
+        split = repeated_lines.lines(text)
+        windows = [tuple(line.strip() for line in split[i : i + 3]) for i in range(len(split) - 2)]
+        removed = set()
+        for i, window in enumerate(windows):
+            if window in seen:
+                removed |= {i, i + 1, i + 2}
+            seen.add(window)
+        expected[doc_id] = "".join(line for i, line in enumerate(split) if i not in removed) if removed else text
+    got = {r["doc_id"]: r["text"] for r in repeated_lines.without_repeated_lines(table(spark, rows)).collect()}
+    assert got == expected
+
+
 PASSAGE = "first line of a passage\nsecond line of it\nthird line of it\nfourth line\n"
 
 

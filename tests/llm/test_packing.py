@@ -15,9 +15,7 @@ from tidewire.llm import packing
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    made = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    made.encode_special_tokens = True
-    return made
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_ids_are_those_of_the_tokenizer_file(tokenizer):
@@ -29,7 +27,7 @@ def test_ids_are_those_of_the_tokenizer_file(tokenizer):
 
 
 def test_pieces_and_places(spark, tokenizer):
-    texts = [None, "", "short text", "word " * 90, "a b c d e f g", "longer than one sequence " * 40] * 5
+    texts = [None, "", "short <|endoftext|> text", "word " * 90, "a b c d e f g", "longer than one sequence " * 40] * 5
     rows = [(i if i else None, t, "x", 9) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, offset string, length int")
     packed = packing.pack(packing.token_pieces(docs, packing.read_ranks(), capacity=64), capacity=64).collect()

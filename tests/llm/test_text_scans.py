@@ -1,7 +1,9 @@
 """Secrets, licenses, benchmark passages and chat formatting on small tables."""
 
 import math
+import random
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -52,6 +54,25 @@ def test_highest_entropy_is_that_of_the_best_window(spark):
     assert all(abs(r["h"] - brute(r["v"])) < 1e-9 for r in rows)
 
 
+def test_random_letters_are_found_and_names_are_not(spark):
+    names = ["InternationalizationServiceFactoryBuilder", "/usr/share/doc/python/examples/index", "donaudampfschifffahrtsgesellschaft"]
+    texts = [f"x {value} y" for value in ["qWeRtZuKlMnBvCxYaSdFgH", *names]]
+    got = secrets.find_secrets(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [len(r["random"]) for r in got] == [1, 0, 0, 0]
+
+
+def test_long_strings_take_time_by_their_length(spark):
+    random.seed(2)
+    taken = []
+    for n in (2_000, 100_000, 200_000):
+        text = "".join(random.choices(secrets.KEY_CHARACTERS[:64], k=n))
+        docs = documents(spark, [text])
+        begin = time.monotonic()
+        assert len(secrets.find_secrets(docs).first()["random"]) == 1
+        taken.append(time.monotonic() - begin)
+    assert taken[2] < 3 * taken[1] + 1
+
+
 def test_licenses(spark):
     texts = [
         "Some text.\nLicensed under the Apache License, Version 2.0.\nCC-BY and cc by",
@@ -117,7 +138,7 @@ def test_leaks_also_with_exchanged_values(spark):
     docs = documents(spark, texts)
     found = {(r["doc_id"], r["item_id"]): r["verbatim"] for r in decontamination.leaks(docs, benchmark).collect()}
     assert found.pop((1, 1)) is found.pop((2, 1)) is False
-    assert set(found) == {(0, 1), (3, 1), (4, 2), (8, 1), (9, 1)} and all(found.values())
+    assert set(found) == {(0, 1), (3, 1), (4, 2), (4, 3), (8, 1), (9, 1)} and all(found.values())
     kept = decontamination.without_leaks(docs, benchmark)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {5, 6, 7}
@@ -150,6 +171,32 @@ def test_long_excerpts_are_leaks(spark):
     assert held(spark, " ".join(item + numbers), texts) == {0, 1}
 
 
+def test_tables_of_numbers_are_leaks_only_with_their_values(spark):
+    random.seed(4)
+    numbers = lambda n: " ".join(str(random.randrange(1000)) for _ in range(n))
+    items = [f"sort these values {numbers(20)}" for _ in range(20)]
+    benchmark = spark.createDataFrame(list(enumerate([*items, "0 " * 30])), "item_id bigint, text string")
+    texts = [numbers(500), f"{numbers(50)} {items[3]} {numbers(50)}", numbers(100_000), "0 " * 50_000, " ".join(items[5].split()[3:])]
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(1, 3), (3, 20), (4, 5)}
+
+
+def test_questions_with_all_names_and_numbers_changed_are_found(spark):
+    random.seed(5)
+    names, verbs, things = ["Tom", "Ann", "Raj", "Mia", "Leo"], ["buys", "sells", "finds"], ["apples", "books", "coins"]
+    benchmark, texts = [], []
+    for i in range(60):
+        name, other = random.sample(names, 2)
+        pattern = (
+            f"{{0}} {random.choice(verbs)} {{2}} {random.choice(things)} on {random.choice(['Monday', 'Friday'])} and gives {{3}} of them to {{1}}. "
+            f"Then {{1}} {random.choice(verbs)} {{2}} more in town {i}. How many {random.choice(things)} does {{0}} have now?"
+        )
+        benchmark.append((i, pattern.format(name, other, random.randrange(50), random.randrange(50, 99))))
+        texts.append("Some words. " + pattern.format("Olga", "Pedro", random.randrange(50), random.randrange(50, 99)))
+    found = decontamination.leaks(documents(spark, texts), spark.createDataFrame(benchmark, "item_id bigint, text string")).collect()
+    assert len({r["doc_id"] for r in found if r["doc_id"] == r["item_id"]}) >= 54
+
+
 def test_conversations_are_read_back(spark):
     # Made-up turns that imitate the marks of chat templates.
     rows = [

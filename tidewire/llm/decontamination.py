@@ -2,7 +2,9 @@
 
 Texts become templates: numbers, capitalised words and units give way to typed
 placeholders.  Windows of eight template tokens are hashed and joined, which
-tells where a document may follow a benchmark item.  There the two are compared
+tells where a document may follow a benchmark item.  Windows with hardly a word
+keep their values, since any table of numbers has the same template.  Where
+windows meet, the two texts are compared
 word by word: a number may stand for a number, a name for a name and a unit for
 a unit, if within a window each value is exchanged for one other.
 """
@@ -16,8 +18,9 @@ from tidewire.llm.storage import stored
 from tidewire.session import checked_broadcast, input_table
 
 WINDOW = 8
-# Items of fewer tokens are too common to show where a text is from.
-SHORTEST = 4
+# Of so many tokens in a row one at least must be a word for values to be exchanged; a row of numbers or names
+# alone says nothing but with its values unchanged.
+TOKENS_A_WORD = 3
 # The share of an item's windows that a document must have.
 COVERAGE = 0.5
 # As many words in a row show where a text is from, however long the item is.
@@ -64,28 +67,40 @@ def _is_unit(words: Column, i: Column) -> Column:
 
 
 def templates(words: Column) -> Column:
-    """The hash of each token, or of the placeholder that stands for it."""
-    return F.transform(
-        words,
-        lambda word, i: F.when(_is_number(word), F.xxhash64(F.lit(_NUMBER)))
-        .when(_is_marked(word), F.xxhash64(F.lit(_NAME)))
-        .when(word.isin(UNITS) & _is_number(F.get(words, i - 1)), F.xxhash64(F.lit(_UNIT)))
-        .otherwise(F.xxhash64(word)),
-    )
+    """For each token the hash of its ``template``, of itself as it is (``plain``), and whether it is a word."""
+
+    def token(word: Column, i: Column) -> Column:
+        slot = (
+            F.when(_is_number(word), _NUMBER)
+            .when(_is_marked(word), _NAME)
+            .when(word.isin(UNITS) & _is_number(F.get(words, i - 1)), _UNIT)
+        )
+        plain = F.xxhash64(_plain(word))
+        return F.struct(
+            F.when(slot.isNull(), plain).otherwise(F.xxhash64(slot)).alias("template"), plain.alias("plain"), slot.isNull().cast("int").alias("word")
+        )
+
+    return F.transform(words, token)
 
 
 def _windows(rows: DataFrame, keys: list[str], sizes: list[int]) -> DataFrame:
-    """keys, place and hash for each window of ``sizes`` tokens of column ``words``."""
-    hashed = rows.select(*keys, templates(F.col("words")).alias("hashes"))
+    """keys, place, hash and ``exact`` for each window of ``sizes`` tokens of column ``words``.
+
+    An exact window has hardly a word, and its hash is that of its values.
+    """
+    hashed = rows.select(*keys, templates(F.col("words")).alias("tokens"))
 
     def of_size(size: int) -> Column:
         def window(i: Column) -> Column:
-            return F.struct(i.alias("place"), F.xxhash64(*[F.get("hashes", i + n) for n in range(size)]).alias("hash"))
+            at = [F.get("tokens", i + n) for n in range(size)]
+            exact = sum((t["word"] for t in at[1:]), at[0]["word"]) * TOKENS_A_WORD < size
+            hashes = [F.xxhash64(*[t[form] for t in at]) for form in ("plain", "template")]
+            return F.struct(i.alias("place"), F.when(exact, hashes[0]).otherwise(hashes[1]).alias("hash"), exact.alias("exact"))
 
-        last = F.size("hashes") - size
+        last = F.size("tokens") - size
         return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), window))
 
-    none = F.array().cast("array<struct<place:int,hash:bigint>>")
+    none = F.array().cast("array<struct<place:int,hash:bigint,exact:boolean>>")
     return hashed.select(*keys, F.inline(F.concat(*[F.coalesce(of_size(size), none) for size in sizes])))
 
 
@@ -102,7 +117,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
         tokens(F.col("text")).alias("words"),
         F.filter(tokens(F.col("text"), _WITHIN_SENTENCE), _is_marked).alias("names"),
     )
-    sized = texts.withColumn("n_tokens", F.size("words")).where(F.col("n_tokens") >= SHORTEST)
+    sized = texts.withColumn("n_tokens", F.size("words")).where("n_tokens > 0")
     sized = stored(sized.withColumn("size", F.least("n_tokens", F.lit(WINDOW))), "item-words")
     opening = sized.select("item", F.explode(F.array_distinct(F.filter("words", _is_marked))).alias("word")).distinct()
     ordinary = sized.select(F.explode("words").alias("word")).where(~_is_marked(F.col("word"))).distinct()
@@ -150,14 +165,15 @@ def _found(size: Column) -> Column:
     """The places in the item of the windows of ``size`` words that the document has.
 
     Within a window, an old value has one new value; two old ones can have the same.
+    A window with hardly a word has all its values as they were.
     """
 
     def holds(i: Column) -> Column:
         window = F.slice("pairs", i + 1, size)
         exchanges = F.array_distinct(F.transform(window, lambda p: F.struct(p["old"], p["new"])))
-        return F.forall(window, lambda p: p["fits"]) & (
-            F.size(exchanges) == F.size(F.array_distinct(F.transform(window, lambda p: p["old"])))
-        )
+        consistent = F.size(exchanges) == F.size(F.array_distinct(F.transform(window, lambda p: p["old"])))
+        worded = F.size(F.filter(window, lambda p: p["is_word"])) * TOKENS_A_WORD >= size
+        return F.forall(window, lambda p: p["same"]) | (worded & F.forall(window, lambda p: p["fits"]) & consistent)
 
     places = F.filter(F.sequence(F.lit(0), F.greatest(F.size("pairs") - size, F.lit(0))), holds)
     return F.when(F.size("pairs") >= size, places).otherwise(F.array().cast("array<int>"))
@@ -170,8 +186,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_id, coverage (the share of the item's windows found) and verbatim
     (false if numbers, names or units were exchanged).  A document holds an item
     if it has half of its windows or an excerpt of 13 words in a row, most of them no numbers or names.  Null and empty texts hold nothing.  Items of
-    fewer than eight tokens must be found whole, and those of fewer than four
-    are left out.  Other columns are ignored.  Eager: the benchmark's windows and
+    fewer than eight tokens must be found whole; a very short one is found
+    wherever its words stand, so it is better left out of ``benchmark`` if they are common.  Other columns are ignored.  Eager: the benchmark's windows and
     the places where documents share one are stored when called.
     """
     items = stored(_items(benchmark), "items")
@@ -190,6 +206,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Windows with the same shift are one passage.
     passage = F.struct("item", "n_tokens", (F.col("place") - F.col("item_place")).alias("shift"))
     shared = own.join(checked_broadcast(windows, BROADCAST_WINDOWS), "hash")
+    # An exact window is the same wherever it stands: its first place tells as much as all.
+    several = F.when(~F.col("exact"), F.col("place")).alias("one_of_several")
+    shared = shared.groupBy("doc_id", "text_hash", *keys, "item_place", several).agg(F.min("place").alias("place"))
     shared = shared.groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
     passages = stored(shared.agg(F.collect_set(passage).alias("passages")), "passages")
 

@@ -31,6 +31,9 @@ CAPACITY = 2048
 END_OF_TEXT = 0
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# The vocabulary's one special token; where it stands in a text, it is that token.
+SPECIAL_TOKEN = "<|endoftext|>"
+
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 # How the vocabulary's texts are split before byte pairs are merged.
@@ -38,9 +41,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 def byte_pair_encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The encoding of a rank file: lines of a base64 token and its id."""
+    """The encoding of a rank file: lines of a base64 token and its id.  The id after the last one marks the end of a text."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={SPECIAL_TOKEN: len(table)})
 
 
 def token_pieces(
@@ -64,7 +67,7 @@ def token_pieces(
                 rows = batch.slice(at, 256)
                 out: list[tuple] = []
                 for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
-                    ids = encode(text or "", disallowed_special=()).astype("<u4").tobytes() + end
+                    ids = encode(text or "", allowed_special="all").astype("<u4").tobytes() + end
                     n = len(ids) // 4
                     start = 0
                     for piece, stop in enumerate(range((n - 1) % capacity + 1, n + 1, capacity)):

@@ -5,7 +5,9 @@ corpus is kept, and lines covered by the other places are removed.  A long line
 counts as several: it is cut at sentence ends, and where none comes for long, at
 words chosen by their hash among their neighbours.  So the lines of a passage are
 the same soon after its beginning, whatever stands before it in its paragraph.
-Text without blanks is cut between characters in the same way.
+Text without blanks is cut between characters in the same way.  A line with hardly
+a letter, such as a closing bracket, belongs to the line before it, so that source
+code doesn't lose what all code has.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ _LINE = re.compile(
     r"[^ \n]++ *+(?:[ \n]*+\Z|\n*+)"
 )
 _WORD = re.compile(r"[ \n]*+[^ \n]++[ \n]*+")
+# Three letters or digits: a line without them, such as a closing bracket, belongs to the line before it.
+_SPEAKING = re.compile(r"(?:[^\W_][\W_]*+){3}")
 
 
 def _cut(line: str) -> list[str]:
@@ -66,9 +70,11 @@ def _cut(line: str) -> list[str]:
 
 def lines(text: str) -> list[str]:
     """The lines of ``text``; joined, they are the text again unless it is blank."""
-    found = []
+    found: list[str] = []
     for line in _LINE.findall(text):
-        if line.count(" ") >= MOST_WORDS or len(line) > 2 * MOST_WORDS and max(map(len, line.split(" "))) > LONGEST_WORD:
+        if found and not _SPEAKING.search(line):
+            found[-1] += line
+        elif line.count(" ") >= MOST_WORDS or len(line) > 2 * MOST_WORDS and max(map(len, line.split(" "))) > LONGEST_WORD:
             found += _cut(line)
         else:
             found.append(line)

@@ -1,7 +1,8 @@
 """Secrets in texts: known forms, and strings too random to be anything else.
 
-Candidate strings are scanned by a sliding window whose Shannon entropy is
-updated from the counts of the character that enters and the one that leaves.
+Candidate strings are scanned by a sliding window.  Its counts of characters are
+kept from place to place, and its Shannon entropy changes with those of the
+character that enters and the one that leaves.
 A candidate is reported when a window reaches the limit of the string's
 character class, unless an allow-list knows it as harmless.
 """
@@ -9,6 +10,7 @@ character class, unless an allow-list knows it as harmless.
 from __future__ import annotations
 
 import math
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +23,23 @@ KINDS = ("assign", "access", "hex", "entropy")
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{16,}"
-# A whole run of key characters with a digit in it.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+# A whole run of key characters.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+KEY_CHARACTERS = ascii_letters + digits + "+/_=-"
 
 WINDOW = 20
 # Character classes, narrowest first, with the bits a character at which a window counts as random.
-ENTROPY_LIMITS = (("[0-9+/_=-]+", math.inf), ("[0-9a-fA-F]+", 3.0), ("[A-Za-z0-9]+", 3.7), ("[A-Za-z0-9+/_=-]+", 3.8))
+# Strings without a digit are mostly names and paths; only letters of both cases in a mix count.
+ENTROPY_LIMITS = (
+    ("[0-9+/_=-]+", math.inf),
+    ("[A-Za-z]+", 3.8),
+    ("[A-Za-z+/_=-]+", math.inf),
+    ("[0-9a-fA-F]+", 3.0),
+    ("[A-Za-z0-9]+", 3.7),
+    ("[A-Za-z0-9+/_=-]+", 3.8),
+)
+# A random string of letters has about as many capitals as small letters.
+CAPITALS = (0.3, 0.7)
 
 # Identifiers and placeholders that look random but protect nothing.
 ALLOWED = (
@@ -34,6 +47,7 @@ ALLOWED = (
     r"(?i).*(?:example|sample|dummy|placeholder|changeme|xxxx).*",
     r"(?i).*(?:0123456789|abcdefghij).*",
     r"(?:/?[A-Za-z]+[0-9]{0,4})(?:[/_-][A-Za-z]*[0-9]{0,4})+",
+    r"(?:[A-Z]*+[a-z]{3,}+)+[A-Z]*",
 )
 
 
@@ -62,25 +76,30 @@ def highest_entropy(value: Column) -> Column:
     """The highest Shannon entropy, in bits a character, of any window of ``value`` (0 if it is shorter than one).
 
     With counts c of a window's characters the entropy is log2(w) - sum(c log2 c) / w.
-    Only the counts of the leaving and the entering character change the sum.
+    The counts are kept from window to window: one character enters, one leaves.
     """
     weight = F.lit([0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)])
-
-    def step(state: Column, i: Column) -> Column:
-        shared = F.substring(value, F.greatest(i - (WINDOW - 1), F.lit(0)) + 1, F.least(i, F.lit(WINDOW - 1)))
-        count = lambda c: F.char_length(shared) - F.char_length(F.replace(shared, c, F.lit("")))
-        entering = count(F.substring(value, i + 1, F.lit(1)))
-        leaving = count(F.substring(value, i - WINDOW + 1, F.lit(1)))
-        gained = F.get(weight, entering + 1) - F.get(weight, entering)
-        lost = F.when(i >= WINDOW, F.get(weight, leaving + 1) - F.get(weight, leaving)).otherwise(0.0)
-        total = state["sum"] + gained - lost
-        least = F.when(i >= WINDOW - 1, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(total.alias("sum"), least.alias("least"))
+    places = F.lit([KEY_CHARACTERS.find(chr(c)) for c in range(128)])
+    # Each character's place among the key characters, and that of the one it pushes out of the window.
+    entering = F.transform(F.split(value, ""), lambda c: F.get(places, F.ascii(c)))
+    leaving = F.concat(F.array_repeat(F.lit(-1), WINDOW), entering)
+
+    def step(state: Column, moved: Column) -> Column:
+        enters, leaves = moved["entering"], moved["leaving"]
+        more, fewer = F.get(state["counts"], enters), F.get(state["counts"], leaves)
+        changed = F.get(weight, more + 1) - F.get(weight, more) - F.when(leaves >= 0, F.get(weight, fewer) - F.get(weight, fewer - 1)).otherwise(0.0)
+        total = state["sum"] + F.when(enters == leaves, 0.0).otherwise(changed)
+        counts = F.transform(state["counts"], lambda n, at: n + F.when(at == enters, 1).otherwise(0) - F.when(at == leaves, 1).otherwise(0))
+        seen = state["seen"] + 1
+        least = F.when(seen >= WINDOW, F.least(state["least"], total)).otherwise(state["least"])
+        return F.struct(total.alias("sum"), least.alias("least"), seen.alias("seen"), counts.alias("counts"))
 
     all_same = WINDOW * math.log2(WINDOW)
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(all_same).alias("least"))
-    places = F.sequence(F.lit(0), F.char_length(value) - 1)
-    return F.aggregate(places, start, step, lambda s: math.log2(WINDOW) - s["least"] / WINDOW)
+    start = F.struct(
+        F.lit(0.0).alias("sum"), F.lit(all_same).alias("least"), F.lit(0).alias("seen"), F.lit([0] * len(KEY_CHARACTERS)).alias("counts")
+    )
+    moves = F.slice(F.arrays_zip(entering.alias("entering"), leaving.alias("leaving")), F.lit(1), F.char_length(value))
+    return F.aggregate(moves, start, step, lambda s: math.log2(WINDOW) - s["least"] / WINDOW)
 
 
 def is_random(value: Column) -> Column:
@@ -88,8 +107,10 @@ def is_random(value: Column) -> Column:
     limit = F.lit(math.inf)
     for members, bits in reversed(ENTROPY_LIMITS):
         limit = F.when(F.regexp_like(value, F.lit(f"^{members}$")), bits).otherwise(limit)
+    capitals = F.char_length(F.regexp_replace(value, "[^A-Z]", "")) / F.char_length(value)
+    named = F.regexp_like(value, F.lit("^[A-Za-z]+$")) & ~capitals.between(*CAPITALS)
     allowed = F.regexp_like(value, F.lit("^(?:" + "|".join(ALLOWED) + ")$"))
-    return F.when(allowed, False).otherwise(highest_entropy(value) >= limit)
+    return F.when(named | (limit == math.inf) | allowed, False).otherwise(highest_entropy(value) >= limit)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
