@@ -112,9 +112,11 @@ def test_licenses_across_lines_and_by_name(spark):
         "released " + "word " * 30 + "under " + "word " * 30 + "the mit license",
         "Released under the terms of the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software",
+        "# SPDX-License-Identifier: Apache-2.0\n",
+        "This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published",
     ]
     got = licenses.license_notices(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [[n["label"] for n in r["notices"]] for r in got] == [["bsd"], ["mpl-2.0"], [], [], [], ["mit"], ["mit"]]
+    assert [[n["label"] for n in r["notices"]] for r in got] == [["bsd"], ["mpl-2.0"], [], [], [], ["mit"], ["mit"], ["apache-2.0"], ["gpl"]]
 
 
 ITEM = "if Anna buys 12 apples and 7 pears for 30 km of road how many fruits of the 12 apples does Anna have"

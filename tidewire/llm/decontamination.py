@@ -2,7 +2,7 @@
 
 Texts become templates: numbers, capitalised words and units give way to typed
 placeholders.  Windows of eight template tokens are hashed and joined, which
-tells where a document may follow a benchmark item.  Windows with hardly a word
+tells where a document may follow a benchmark item.  Windows without a word
 keep their values, since any table of numbers has the same template.  Where
 windows meet, the two texts are compared
 word by word: a number may stand for a number, a name for a name and a unit for
@@ -18,9 +18,6 @@ from tidewire.llm.storage import stored
 from tidewire.session import checked_broadcast, input_table
 
 WINDOW = 8
-# Of so many tokens in a row one at least must be a word for values to be exchanged; a row of numbers or names
-# alone says nothing but with its values unchanged.
-TOKENS_A_WORD = 3
 # The share of an item's windows that a document must have.
 COVERAGE = 0.5
 # As many words in a row show where a text is from, however long the item is.
@@ -75,10 +72,9 @@ def templates(words: Column) -> Column:
             .when(_is_marked(word), _NAME)
             .when(word.isin(UNITS) & _is_number(F.get(words, i - 1)), _UNIT)
         )
-        plain = F.xxhash64(_plain(word))
-        return F.struct(
-            F.when(slot.isNull(), plain).otherwise(F.xxhash64(slot)).alias("template"), plain.alias("plain"), slot.isNull().cast("int").alias("word")
-        )
+        plain, is_word = F.xxhash64(_plain(word)), slot.isNull()
+        template = F.when(is_word, plain).otherwise(F.xxhash64(slot))
+        return F.struct(template.alias("template"), plain.alias("plain"), is_word.alias("is_word"))
 
     return F.transform(words, token)
 
@@ -86,18 +82,21 @@ def templates(words: Column) -> Column:
 def _windows(rows: DataFrame, keys: list[str], sizes: list[int]) -> DataFrame:
     """keys, place, hash and ``exact`` for each window of ``sizes`` tokens of column ``words``.
 
-    An exact window has hardly a word, and its hash is that of its values.
+    An exact window has no word, and its hash is that of its values.
     """
-    hashed = rows.select(*keys, templates(F.col("words")).alias("tokens"))
+    forms = ["template", "plain", "is_word"]
+    tokenised = rows.select(*keys, templates(F.col("words")).alias("tokens"))
+    hashed = tokenised.select(*keys, *[F.col(f"tokens.{form}").alias(form) for form in forms])
 
     def of_size(size: int) -> Column:
         def window(i: Column) -> Column:
-            at = [F.get("tokens", i + n) for n in range(size)]
-            exact = sum((t["word"] for t in at[1:]), at[0]["word"]) * TOKENS_A_WORD < size
-            hashes = [F.xxhash64(*[t[form] for t in at]) for form in ("plain", "template")]
-            return F.struct(i.alias("place"), F.when(exact, hashes[0]).otherwise(hashes[1]).alias("hash"), exact.alias("exact"))
+            worded = F.get("is_word", i)
+            for n in range(1, size):
+                worded = worded | F.get("is_word", i + n)
+            template, plain = (F.xxhash64(*[F.get(form, i + n) for n in range(size)]) for form in forms[:2])
+            return F.struct(i.alias("place"), F.when(worded, template).otherwise(plain).alias("hash"), (~worded).alias("exact"))
 
-        last = F.size("tokens") - size
+        last = F.size("plain") - size
         return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), window))
 
     none = F.array().cast("array<struct<place:int,hash:bigint,exact:boolean>>")
@@ -165,14 +164,14 @@ def _found(size: Column) -> Column:
     """The places in the item of the windows of ``size`` words that the document has.
 
     Within a window, an old value has one new value; two old ones can have the same.
-    A window with hardly a word has all its values as they were.
+    A window without a word has all its values as they were.
     """
 
     def holds(i: Column) -> Column:
         window = F.slice("pairs", i + 1, size)
         exchanges = F.array_distinct(F.transform(window, lambda p: F.struct(p["old"], p["new"])))
         consistent = F.size(exchanges) == F.size(F.array_distinct(F.transform(window, lambda p: p["old"])))
-        worded = F.size(F.filter(window, lambda p: p["is_word"])) * TOKENS_A_WORD >= size
+        worded = F.exists(window, lambda p: p["is_word"])
         return F.forall(window, lambda p: p["same"]) | (worded & F.forall(window, lambda p: p["fits"]) & consistent)
 
     places = F.filter(F.sequence(F.lit(0), F.greatest(F.size("pairs") - size, F.lit(0))), holds)

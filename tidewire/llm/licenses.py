@@ -2,9 +2,8 @@
 
 Tokens are ordered by how many documents of the corpus have them, rarest first.
 A block that holds a required share of a notice's tokens must share one of the
-notice's rarest ones (prefix filter), have enough tokens itself (length filter)
-and enough of them left after the first shared one (positional filter); only
-blocks that pass all three are compared in full.  Blocks are overlapping runs of
+notice's rarest ones (prefix filter) and have enough tokens itself (length filter), or it isn't compared.
+What then is left after the first shared token must be enough, too (positional filter).  Blocks are overlapping runs of
 words, a little longer than the notice, wherever lines end.
 """
 
@@ -32,16 +31,30 @@ NOTICES = {
     "licensed under the creative commons attribution 4 0 international license": "cc-by-4.0",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "spdx license identifier apache 2 0": "apache-2.0",
+    "spdx license identifier mit": "mit",
+    "spdx license identifier bsd 3 clause": "bsd",
+    "spdx license identifier gpl 3 0": "gpl-3.0",
+    "spdx license identifier mpl 2 0": "mpl-2.0",
 }
 CONTAINMENT = 0.8
 # The words without which a text states another license, or none.
 NAMES = {
     "apache-2.0": ["apache", "2"],
     "mit": ["mit"],
-    "gpl-3.0": ["gnu", "3"],
+    "gpl-3.0": ["gnu", "gpl", "3"],
+    "gpl": ["program", "gnu"],
+    "lgpl": ["library", "lesser"],
+    "isc": ["fee"],
+    "bsd": ["bsd"],
+    "unlicense": ["unencumbered"],
     "cc-by-nc-4.0": ["nc", "4"],
     "cc-by-4.0": ["attribution", "4"],
-    "mpl-2.0": ["mozilla", "2"],
+    "mpl-2.0": ["mozilla", "mpl", "2"],
 }
 # So many other words may stand between those of a notice.
 SPARE_WORDS = 4
@@ -96,11 +109,15 @@ def _matches(order: list[str]) -> Column:
 
         def block(own: Column, start: Column, n: Column) -> Column:
             near = F.filter(F.slice(own, n + 1, notice["length"]), lambda k: k["place"] < start["place"] + notice["length"])
-            return F.array_intersect(notice["tokens"], F.transform(near, lambda k: k["word"]))
+            return F.transform(near, lambda k: k["word"])
+
+        def worth_comparing(block: Column) -> Column:
+            return (F.size(block) >= notice["needed"]) & F.arrays_overlap(notice["prefix"], block)
 
         own = F.filter(known, lambda k: F.array_contains(notice["tokens"], k["word"]))
         # An array of one array gives it a name, so that it is computed once.
         blocks = F.flatten(F.transform(F.array(own), lambda own: F.transform(own, lambda start, n: block(own, start, n))))
+        blocks = F.transform(F.filter(blocks, worth_comparing), lambda b: F.array_intersect(notice["tokens"], b))
         met = F.filter(blocks, lambda b: candidate(notice, b))
         return F.array_max(F.transform(met, lambda b: F.size(b) / F.size(notice["tokens"])))
 
