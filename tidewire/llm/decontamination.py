@@ -11,6 +11,9 @@ a unit, if within a window each value is exchanged for one other.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,42 +67,42 @@ def _is_unit(words: Column, i: Column) -> Column:
 
 
 def templates(words: Column) -> Column:
-    """For each token the hash of its ``template``, of itself as it is (``plain``), and whether it is a word."""
+    """The hash of each token, or of the placeholder that stands for it."""
+    return F.transform(
+        words,
+        lambda word, i: F.when(_is_number(word), F.xxhash64(F.lit(_NUMBER)))
+        .when(_is_marked(word), F.xxhash64(F.lit(_NAME)))
+        .when(word.isin(UNITS) & _is_number(F.get(words, i - 1)), F.xxhash64(F.lit(_UNIT)))
+        .otherwise(F.xxhash64(word)),
+    )
 
-    def token(word: Column, i: Column) -> Column:
-        slot = (
-            F.when(_is_number(word), _NUMBER)
-            .when(_is_marked(word), _NAME)
-            .when(word.isin(UNITS) & _is_number(F.get(words, i - 1)), _UNIT)
-        )
-        plain, is_word = F.xxhash64(_plain(word)), slot.isNull()
-        template = F.when(is_word, plain).otherwise(F.xxhash64(slot))
-        return F.struct(template.alias("template"), plain.alias("plain"), is_word.alias("is_word"))
 
-    return F.transform(words, token)
+def _is_exact(window: Column) -> Column:
+    """Whether a window's hash is that of its values: the last bit tells."""
+    return window.bitwiseAND(1) == 1
 
 
 def _windows(rows: DataFrame, keys: list[str], sizes: list[int]) -> DataFrame:
-    """keys, place, hash and ``exact`` for each window of ``sizes`` tokens of column ``words``.
+    """keys, place and hash for each window of ``sizes`` tokens of column ``words``.
 
-    An exact window has no word, and its hash is that of its values.
+    A window without a word is hashed with its values, any other one as a template.
     """
-    forms = ["template", "plain", "is_word"]
-    tokenised = rows.select(*keys, templates(F.col("words")).alias("tokens"))
-    hashed = tokenised.select(*keys, *[F.col(f"tokens.{form}").alias(form) for form in forms])
+    hashed = rows.select(*keys, "words", templates(F.col("words")).alias("hashes"))
+    placeholders = [F.xxhash64(F.lit(slot)) for slot in (_NUMBER, _NAME, _UNIT)]
 
     def of_size(size: int) -> Column:
         def window(i: Column) -> Column:
-            worded = F.get("is_word", i)
-            for n in range(1, size):
-                worded = worded | F.get("is_word", i + n)
-            template, plain = (F.xxhash64(*[F.get(form, i + n) for n in range(size)]) for form in forms[:2])
-            return F.struct(i.alias("place"), F.when(worded, template).otherwise(plain).alias("hash"), (~worded).alias("exact"))
-
-        last = F.size("plain") - size
+            at = [F.get("hashes", i + n) for n in range(size)]
+            # In most texts the first token or two settle this.
+            worded = reduce(or_, [~token.isin(placeholders) for token in at])
+            values = F.xxhash64(*[_plain(F.get("words", i + n)) for n in range(size)])
+            hashes = F.when(worded, F.shiftleft(F.xxhash64(*at), 1)).otherwise(F.shiftleft(values, 1).bitwiseOR(1))
+            return F.struct(i.alias("place"), hashes.alias("hash"))
+
+        last = F.size("hashes") - size
         return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), window))
 
-    none = F.array().cast("array<struct<place:int,hash:bigint,exact:boolean>>")
+    none = F.array().cast("array<struct<place:int,hash:bigint>>")
     return hashed.select(*keys, F.inline(F.concat(*[F.coalesce(of_size(size), none) for size in sizes])))
 
 
@@ -206,7 +209,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passage = F.struct("item", "n_tokens", (F.col("place") - F.col("item_place")).alias("shift"))
     shared = own.join(checked_broadcast(windows, BROADCAST_WINDOWS), "hash")
     # An exact window is the same wherever it stands: its first place tells as much as all.
-    several = F.when(~F.col("exact"), F.col("place")).alias("one_of_several")
+    several = F.when(~_is_exact(F.col("hash")), F.col("place")).alias("one_of_several")
     shared = shared.groupBy("doc_id", "text_hash", *keys, "item_place", several).agg(F.min("place").alias("place"))
     shared = shared.groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
     passages = stored(shared.agg(F.collect_set(passage).alias("passages")), "passages")
