@@ -45,7 +45,7 @@ def accepted_users(requests: DataFrame, decisions: DataFrame) -> DataFrame:
 def users_by_email(users: DataFrame, emails: DataFrame, column: str = "email") -> DataFrame:
     """Users whose email equals a requested one exactly; a repeated request adds no row."""
     wanted = emails.select(F.col(column).alias("email")).distinct()
-    return users.join(wanted, "email", "left_semi")
+    return users.join(wanted, "email", "left_semi").select(*users.columns)
 
 
 # --- people (Extended JSON) ---------------------------------------------------------
