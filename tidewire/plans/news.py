@@ -10,7 +10,7 @@ never recompute the question.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tidewire.operators import questions as Q
 from tidewire.operators import reports as R
-from tidewire.operators import trends
+from tidewire.operators import network, trends
 from tidewire.operators.mentions import FIRST_YEAR, enrich_mentions, event_days, weighted_enrichment
 from tidewire.operators.mentions import normalize_mentions as align_mentions
 from tidewire.session import input_table, store_root
@@ -75,15 +75,15 @@ def feed_table(spark: SparkSession, data_dir: str, name: str, store: str | None
 def news_tables(spark: SparkSession, data_dir: str, store: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The mention and event tables (:func:`feed_table`), the events by id where ``store`` has them so and current."""
     mentions, target = feed_table(spark, data_dir, "news_mentions", store), f"{store}/{EVENTS_BY_ID}"
-    if store and published_tag(spark, target) == _input_tag(spark, data_dir, store):
+    if store and published_tag(spark, target) == _input_tag(spark, data_dir, store, ["news_events"]):
         return mentions, read_bucketed(spark, target)
     return mentions, feed_table(spark, data_dir, "news_events", store)
 
 
-def _input_tag(spark: SparkSession, data_dir: str, store: str) -> str:
-    """Changes when the tables that :func:`news_tables` reads do."""
-    stored = [f"{store}/feeds/{name}" for name in FEED_TABLES]
-    return content_tag(spark, [*(f"{data_dir.rstrip('/')}/{name}.parquet" for name in FEED_TABLES), *stored])
+def _input_tag(spark: SparkSession, data_dir: str, store: str, tables: Sequence[str] = FEED_TABLES) -> str:
+    """Changes when those of the ``tables`` do that :func:`feed_table` reads."""
+    stored = [f"{store}/feeds/{name}" for name in tables]
+    return content_tag(spark, [*(f"{data_dir.rstrip('/')}/{name}.parquet" for name in tables), *stored])
 
 
 def _publish(spark: SparkSession, data_dir: str, store: str | None, name: str, rows: Callable[..., DataFrame]) -> DataFrame:
@@ -478,7 +478,7 @@ def store_events_by_id(spark: SparkSession, data_dir: str, buckets: int | None =
     hasn't changed is used again.
     """
     root = _store(spark, data_dir, store)
-    target, tag = f"{root}/{EVENTS_BY_ID}", _input_tag(spark, data_dir, root)
+    target, tag = f"{root}/{EVENTS_BY_ID}", _input_tag(spark, data_dir, root, ["news_events"])
     if published_tag(spark, target) == tag:
         return read_bucketed(spark, target)
     events = feed_table(spark, data_dir, "news_events", root)
@@ -491,6 +491,11 @@ def coverage_surges(spark: SparkSession, data_dir: str, store: str | None = None
     return trends.coverage_surges(feed_table(spark, data_dir, "news_mentions", _store(spark, data_dir, store)), events)
 
 
+def actor_influence(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Actors by their place in the network of world events: those count for more on which actors that matter act."""
+    return network.actor_influence(feed_table(spark, data_dir, "news_events", _store(spark, data_dir, store)))
+
+
 # --- stored months -----------------------------------------------------------------
 
 
