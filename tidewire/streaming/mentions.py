@@ -1,7 +1,8 @@
 """Keeping Q1 and Q3 current while mentions arrive.
 
 Mentions are read as a file stream; events are a static table complete
-before the stream starts.  Each micro-batch is handled like a small batch
+before the stream starts.  They are stored by id once, so that no micro-batch
+moves them again.  Each micro-batch is handled like a small batch
 job: its mentions are collapsed per (event, month, day, language) on the map
 side, joined to the events and aggregated to partial results, which are then
 merged by key into the stored running totals.  An event cited by a large
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tidewire.operators import questions as Q
 from tidewire.operators.mentions import FIRST_YEAR, weighted_enrichment
+from tidewire.plans.news import store_events_by_id
 from tidewire.session import store_root
 from tidewire.sources.tables import FILES_PER_BATCH, is_published, published_tag, publish_table, read_published, stream_path
 
@@ -83,7 +85,7 @@ def stream_article_volume(
 ) -> DataFrame:
     """Q1 article volume kept current over a stream of mentions; returns the final result table."""
     root = store or store_root(spark, data_dir)
-    events = spark.read.parquet(f"{data_dir}/news_events.parquet")
+    events = store_events_by_id(spark, data_dir, store=f"{root}/streams")
     stream = mention_stream(spark, f"{data_dir}/news_mentions.parquet", files_per_batch)
 
     def partial(batch: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def stream_actor_tone_counts(
     needs both a negative and a positive row is applied when publishing.
     """
     root = store or store_root(spark, data_dir)
-    events = spark.read.parquet(f"{data_dir}/news_events.parquet")
+    events = store_events_by_id(spark, data_dir, store=f"{root}/streams")
     stream = mention_stream(spark, f"{data_dir}/news_mentions.parquet", files_per_batch)
 
     def partial(batch: DataFrame) -> DataFrame:
