@@ -1,5 +1,7 @@
 """Tables stored by feed and load month, and batch by batch."""
 
+from pathlib import Path
+
 from tidewire.sources.months import append_batch, in_months, read_batches, read_months, store_months, stored_months
 
 SCHEMA = "x int, feed string, batch_month int"
@@ -63,3 +65,20 @@ def test_batches_add_up_and_a_rerun_changes_nothing(spark, tmp_path):
     for batch, n in ((0, 2), (1, 3), (1, 3)):
         append_batch(spark.range(n), root, batch)
     assert sorted(map(tuple, read_batches(spark, root, "id bigint, batch int").collect())) == [(0, 0), (0, 1), (1, 0), (1, 1), (2, 1)]
+
+
+def test_earlier_loads_stay_on_disk_and_unfinished_ones_do_not_count(spark, tmp_path):
+    root = str(tmp_path / "feeds")
+    files = lambda: set(Path(root).rglob("*.parquet"))
+    store_months(rows(spark, (1, "eng", 201801)), root)
+    first, earlier = files(), read_months(spark, root, SCHEMA)
+    store_months(rows(spark, (2, "eng", 201801)), root)
+    store_months(rows(spark), root, covers=[("eng", 201801)], load="stream-0")
+    assert first < files() and found(spark, root) == [2]
+    assert [r["x"] for r in earlier.collect()] == [1]
+    store_months(read_months(spark, root, SCHEMA).selectExpr("x + 1 AS x", "feed", "batch_month"), root)
+    assert found(spark, root) == [3]
+    # A job that stops before its end leaves no marker.
+    newest = max(Path(root).glob("write=*"))
+    (newest / "_SUCCESS").rename(newest / "_stopped")
+    assert found(spark, root) == [2]

@@ -27,7 +27,7 @@ def _fs(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
-def _stamp() -> str:
+def new_stamp() -> str:
     """A name that sorts by creation time and is unique."""
     return f"{time.time_ns():020d}-{new_run_id()}"
 
@@ -39,7 +39,7 @@ def _commit(spark: SparkSession, folder: str, text: str, name: str | None = None
     writing it has committed nothing.
     """
     fs, _, jvm = _fs(spark, folder)
-    name = name or _stamp()
+    name = name or new_stamp()
     draft, final = (jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}") for n in (f".{name}-{new_run_id()}", name))
     out = fs.create(draft, False)
     out.write(bytearray(text.encode("utf-8")))

@@ -2,9 +2,9 @@
 
 The archive listing is read as a file stream.  Each micro-batch of archives is
 unpacked and parsed by the batch rules and stored as a load of its own within the
-months that its archives belong to.  A replay overwrites that load, and archives
-that another load brought are left out, so each archive is stored once, whichever
-job meets it first.
+months that its archives belong to.  A replay stands in place of that load, and
+archives that another load brought are left out, so each archive is read once,
+whichever job meets it first.
 """
 
 from __future__ import annotations

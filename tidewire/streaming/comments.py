@@ -1,7 +1,7 @@
 """Applying comment changes continuously as they arrive.
 
 ``comment_changes`` is read as a file stream.  Each micro-batch is added
-to a change log as a partition of its own, which a replay overwrites.  The folded state of every
+to a change log as a partition of its own, of which a replay is read once.  The folded state of every
 comment id (its fields, if present, and what its changes did) is kept
 as a published table.  A micro-batch refolds only the comment ids it
 touches, from the starting snapshot over their whole logged history, so
