@@ -1,15 +1,18 @@
 """Streaming jobs end equal to their batch versions, over several micro-batches and restarts."""
 
+import datetime
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import spark_rows
 from tidewire.plans import catalogue, ingest, news
 from tidewire.sources import months
 from tidewire.streaming.archives import stream_ingest_archives
-from tidewire.streaming.comments import stream_comment_changes
+from tidewire.sources.tables import read_published
+from tidewire.streaming.comments import apply_stream_batch, comment_table, movie_snapshot, stream_comment_changes
 from tidewire.streaming.mentions import stream_actor_tone_counts, stream_article_volume
 
 
@@ -67,6 +70,32 @@ def test_stream_comment_changes_equals_batch(spark, odd, tmp_path, store):
     batch = catalogue.apply_comment_changes(spark, odd, f"{store}/batch")
     streamed = stream_comment_changes(spark, str(d), f"{store}/stream", files_per_batch=1)
     assert spark_rows(streamed) == spark_rows(batch)
+    table = comment_table(spark, f"{store}/stream/streams/comment_changes", spark.read.parquet(f"{odd}/movie_comments.parquet"))
+    assert spark_rows(table) == spark_rows(read_published(spark, f"{store}/batch/comments/all/comments"))
+
+
+def test_a_batch_of_comment_changes_adds_only_what_it_changes(spark, tmp_path):
+    # Movies, commenters and emails below are made up for the test.
+    fields = "name string, email string, movie_id string, text string, date timestamp_ntz"
+    movies = spark.createDataFrame(
+        [(f"m{i}", 1, None) for i in range(50)], f"_id string, num_comments int, comments array<struct<_id:string,{fields.replace(' ', ':').replace(',:', ',')}>>"
+    )
+    comments = spark.createDataFrame([(f"c{i}", "Ann", "a@x", f"m{i}", "hi", None) for i in range(50)], f"_id string, {fields}")
+    schema = f"change_id bigint, op string, comment_id string, {fields}, changed_at timestamp_ntz"
+    root, day = str(tmp_path / "changes"), lambda n: datetime.datetime(2019, 1, n)
+
+    def apply(batch_id, *changes):
+        rows = [(n, op, comment, "Bob", "b@x", movie, "new", None, day(n)) for n, op, comment, movie in changes]
+        apply_stream_batch(spark.createDataFrame(rows, schema), batch_id, movies, comments, root, T.StructType.fromDDL(schema))
+        counts = {r["_id"]: r["num_comments"] for r in movie_snapshot(spark, root, movies).where("num_comments <> 1").collect()}
+        return counts, spark.read.parquet(f"{root}/movies/batch={batch_id}").select("_id").distinct().count()
+
+    assert apply(0, (5, "insert", "new", "m1")) == ({"m1": 2}, 1)
+    assert apply(0, (5, "insert", "new", "m1")) == ({"m1": 2}, 1)  # a replay
+    # An earlier insert that arrives late takes the id for another movie, so the first one gets its stored state back.
+    assert apply(1, (3, "insert", "new", "m2"), (4, "delete", "c7", "m7")) == ({"m2": 2, "m7": 0}, 3)
+    assert movie_snapshot(spark, root, movies).count() == 50
+    assert comment_table(spark, root, comments).count() == 50
 
 
 def test_stream_ingest_archives(spark, sf001, tmp_path, store):

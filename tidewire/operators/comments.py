@@ -113,6 +113,7 @@ _FOLDED = pa.schema(
     [(name, pa.timestamp("us") if name == "date" else pa.string()) for name in COMMENT_FIELDS]
     + [("present", pa.bool_()), ("change_id", pa.int64()), ("outcome", pa.string()), ("delta", pa.int32())]
 )
+FOLDED_SCHEMA = from_arrow_schema(_FOLDED, prefer_timestamp_ntz=True)
 
 
 def _outcome(op: str, movie_id: str, known: bool, present: bool, current_movie: str | None) -> tuple[str, int]:
@@ -181,7 +182,7 @@ def fold_changes(movies: DataFrame, comments: DataFrame, changes: DataFrame) ->
     order = ["_id", F.col("op").isNotNull(), "changed_at", "change_id"]
     dealt = before.unionByName(ops, allowMissingColumns=True).repartition("_id").sortWithinPartitions(*order)
     unchanged = current.join(touched, "_id", "left_anti").withColumn("present", F.lit(True))
-    return dealt.mapInArrow(_folded, from_arrow_schema(_FOLDED, prefer_timestamp_ntz=True)).unionByName(unchanged, allowMissingColumns=True)
+    return dealt.mapInArrow(_folded, FOLDED_SCHEMA).unionByName(unchanged, allowMissingColumns=True)
 
 
 def outcome_of(folded: DataFrame, movies: DataFrame) -> ChangeResult:

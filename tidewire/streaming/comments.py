@@ -1,69 +1,81 @@
 """Applying comment changes continuously as they arrive.
 
-``comment_changes`` is read as a file stream.  Each micro-batch is added
-to a change log as a partition of its own, of which a replay is read once.  The folded state of every
-comment id (its fields, if present, and what its changes did) is kept
-as a published table.  A micro-batch refolds only the comment ids it
-touches, from the starting snapshot over their whole logged history, so
-changes take effect in order of ``changed_at`` and ``change_id`` whatever
-order they arrive in; every other id keeps its stored state.  The next
-comment table, change report and movie snapshot are then derived from the
-state.  Commits record the batch they cover, so a restart resumes from the
-last committed batch and applies no change twice.
+``comment_changes`` is read as a file stream, and each micro-batch adds what it
+changes, no more:
+
+- ``log``: its changes;
+- ``folds``: the comments it touches, folded from the starting snapshot over their
+  whole logged history, so changes take effect in order of ``changed_at`` and
+  ``change_id`` whatever order they arrive in;
+- ``movies``: the movies whose comments changed by that.
+
+The last batch that has a comment or movie tells how it stands, and all others stand
+as in the starting snapshot (:func:`comment_table`, :func:`movie_snapshot`).  A
+replayed batch is read once, so no change is applied twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewire.operators import comments as C
 from tidewire.session import store_root
 from tidewire.sources.months import append_batch, read_batches
-from tidewire.sources.tables import (
-    FILES_PER_BATCH,
-    is_published,
-    published_tag,
-    publish_table,
-    publish_tables,
-    read_published,
-    stream_path,
-)
-
-
-def _batch_of(spark: SparkSession, target: str) -> int:
-    tag = published_tag(spark, target) if is_published(spark, target) else None
-    return -1 if tag is None else int(tag.split("=", 1)[1])
-
-
-def apply_stream_batch(
-    batch: DataFrame, batch_id: int, movies: DataFrame, comments: DataFrame, root: str, schema
-) -> None:
-    """Logs one micro-batch of changes, refolds the ids it touches and republishes the outputs."""
+from tidewire.sources.tables import FILES_PER_BATCH, stream_path
+
+_BATCH = T.StructField("batch", T.IntegerType())
+
+
+def _last_of_each(rows: DataFrame) -> DataFrame:
+    """Of each ``_id`` the rows of the last batch that has it."""
+    last = rows.groupBy("_id").agg(F.max("batch").alias("batch"))
+    return rows.join(last, ["_id", "batch"], "left_semi").drop("batch")
+
+
+def _folds(spark: SparkSession, root: str) -> DataFrame:
+    return read_batches(spark, f"{root}/folds", T.StructType([*C.FOLDED_SCHEMA, _BATCH]))
+
+
+def _standing(folds: DataFrame, comments: DataFrame) -> DataFrame:
+    """How comments stand: the last fold of those with changes, and the others of ``comments``."""
+    others = C.current_comments(comments.join(folds.select("_id").distinct(), "_id", "left_anti"))
+    others = others.withColumn("date", F.col("date").cast("timestamp_ntz")).withColumn("present", F.lit(True))
+    return _last_of_each(folds).unionByName(others, allowMissingColumns=True)
+
+
+def comment_table(spark: SparkSession, root: str, comments: DataFrame) -> DataFrame:
+    """The comment table after all batches under ``root``, with ``comments`` as the starting snapshot."""
+    return _standing(_folds(spark, root), comments).where("present").select(*C.COMMENT_FIELDS)
+
+
+def movie_snapshot(spark: SparkSession, root: str, movies: DataFrame) -> DataFrame:
+    """The movies after all batches under ``root``, with ``movies`` as the starting snapshot."""
+    changed = read_batches(spark, f"{root}/movies", T.StructType([*movies.schema, _BATCH]))
+    return movies.join(changed.select("_id").distinct(), "_id", "left_anti").unionByName(_last_of_each(changed))
+
+
+def apply_stream_batch(batch: DataFrame, batch_id: int, movies: DataFrame, comments: DataFrame, root: str, schema: T.StructType) -> None:
+    """Logs one micro-batch of changes, folds the comments it touches and adds the movies that this changes."""
     spark = batch.sparkSession
     append_batch(batch, f"{root}/log", batch_id)
-    state_path = f"{root}/state"
-    done = _batch_of(spark, state_path)
-    if batch_id > done:
-        log = read_batches(spark, f"{root}/log", schema)
-        if done < 0:
-            folded = C.fold_changes(movies, comments, log)
-        else:
-            touched = batch.select(F.col("comment_id").alias("_id")).distinct()
-            history = log.join(touched.withColumnRenamed("_id", "comment_id"), "comment_id", "left_semi")
-            base = comments.join(touched, "_id", "left_semi")
-            kept = read_published(spark, state_path).join(touched, "_id", "left_anti")
-            folded = kept.unionByName(C.fold_changes(movies, base, history))
-        publish_table(folded, state_path, tag=f"batch={batch_id}")
-    if _batch_of(spark, f"{root}/movies") < batch_id:
-        result = C.outcome_of(read_published(spark, state_path), movies)
-        publish_tables({f"{root}/comments": result.comments, f"{root}/report": result.report})
-        publish_table(result.movies, f"{root}/movies", tag=f"batch={batch_id}")
+    touched = batch.select("comment_id").distinct()
+    history = read_batches(spark, f"{root}/log", schema).join(touched, "comment_id", "left_semi")
+    touched = touched.withColumnRenamed("comment_id", "_id")
+    append_batch(C.fold_changes(movies, comments.join(touched, "_id", "left_semi"), history), f"{root}/folds", batch_id)
+
+    folds = _folds(spark, root)
+    # Late changes can undo what an earlier fold of the same comment did to a movie, so those movies count, too.
+    changed = folds.join(touched, "_id", "left_semi").where("delta <> 0").select("movie_id").distinct()
+    standing = _standing(folds, comments.join(changed, "movie_id", "left_semi")).join(changed, "movie_id", "left_semi")
+    affected = movies.join(changed.withColumnRenamed("movie_id", "_id"), "_id", "left_semi")
+    append_batch(C.outcome_of(standing, affected).movies, f"{root}/movies", batch_id)
 
 
 def stream_comment_changes(spark: SparkSession, data_dir: str, store: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Applies a stream of comment changes to the starting snapshot; returns the final movie rows."""
-    root = f"{store or store_root(spark, data_dir)}/streams/comment_changes_state"
+    root = f"{store or store_root(spark, data_dir)}/streams/comment_changes"
     changes_path = f"{data_dir}/comment_changes.parquet"
     schema = spark.read.parquet(changes_path).schema
     movies = spark.read.parquet(f"{data_dir}/movies.parquet")
@@ -79,6 +91,4 @@ def stream_comment_changes(spark: SparkSession, data_dir: str, store: str | None
         .start()
     )
     query.awaitTermination()
-    if is_published(spark, f"{root}/movies"):
-        return read_published(spark, f"{root}/movies").select("_id", "num_comments", "comments")
-    return movies.select("_id", "num_comments", "comments")
+    return movie_snapshot(spark, root, movies).select("_id", "num_comments", "comments")
