@@ -292,7 +292,7 @@ def survey_element_match(surveys: DataFrame, product: str = "R", min_score: int
 
 def trip_destinations(trips: DataFrame, station) -> DataFrame:
     """End stations of trips from ``station``, ranked by trip count (ties by station)."""
-    from_station = trips.where(F.col("start_station") == station)
+    from_station = M.where_equal(trips, {"start_station": station})
     ranked = M.sort_by_count(from_station, "end_station")
     return ranked.select(
         F.col("rank").cast("int"), F.col("end_station").cast("bigint"), F.col("count").cast("bigint").alias("trips")
@@ -301,7 +301,7 @@ def trip_destinations(trips: DataFrame, station) -> DataFrame:
 
 def trip_duration_range(trips: DataFrame, station, lo: int = 5000, hi: int = 10000) -> DataFrame:
     """Trips from ``station`` with ``lo <= tripduration < hi``, showing only bike and duration."""
-    from_station = trips.where(F.col("start_station") == station)
+    from_station = M.where_equal(trips, {"start_station": station})
     return M.where_range(from_station, "tripduration", lo, hi).select(
         F.col("trip_id").cast("bigint"), F.col("bikeid").cast("bigint"), F.col("tripduration").cast("bigint")
     )
