@@ -11,6 +11,7 @@ never recompute the question.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,7 @@ def _store(spark: SparkSession, data_dir: str, store: str | None, area: str = "q
 FEED_TABLES = ("news_mentions", "news_events")
 FEEDS = ("eng", "translation")
 EVENTS_BY_ID = "events_by_id"
+MONTHS_AT_ONCE = 4
 
 
 def feed_table(spark: SparkSession, data_dir: str, name: str, store: str | None = None) -> DataFrame:
@@ -535,14 +537,16 @@ def append_enriched_month(mentions: DataFrame, events: DataFrame, month: int, se
 
 
 def append_enriched_months(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Adds every load month's enriched mentions to the serving table, month after month, and returns the table.
+    """Adds every load month's enriched mentions to the serving table, month by month, and returns the table.
 
     A mention whose event was loaded in another month keeps null event columns.
+    No month depends on another, so a few are added side by side.
     """
     mentions, events = news_tables(spark, data_dir)
     serving = f"{_store(spark, data_dir, store, 'enriched_months')}/enriched_by_month"
-    for row in mentions.select("batch_month").distinct().orderBy("batch_month").collect():
-        append_enriched_month(mentions, events, row["batch_month"], serving)
+    months = [row["batch_month"] for row in mentions.select("batch_month").distinct().orderBy("batch_month").collect()]
+    with ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
+        list(pool.map(lambda month: append_enriched_month(mentions, events, month, serving), months))
     columns = enrich_mentions(mentions.limit(0), events.limit(0)).schema
     return read_batches(spark, serving, T.StructType([T.StructField("batch_month", T.IntegerType()), *columns]), key="batch_month")
 
